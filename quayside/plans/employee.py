@@ -224,3 +224,112 @@ def age_band_counts(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF
         F.count("salary").alias("salary_rows"),
         F.avg("salary").alias("avg_salary"),
     )
+
+
+# --- reference SQL -------------------------------------------------------------
+# DuckDB statements over the landing tables (registered as views under their
+# names) that state what the queries above return; the tests compare each
+# query with its statement.
+
+EMPLOYEE_FLAGS_SQL = """
+SELECT file_id, emp_id, emp_name, dob, email, salary,
+       CASE WHEN emp_name IS NULL OR emp_name = '' THEN 0 ELSE 1 END AS emp_name_null_check_flag,
+       CASE WHEN emp_name IS NOT NULL AND NOT regexp_full_match(emp_name, '[a-zA-Z ]+') THEN 0 ELSE 1 END
+           AS emp_name_char_check_flag,
+       CASE WHEN regexp_full_match(dob, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_cast(dob AS DATE) IS NOT NULL
+            THEN 1 ELSE 0 END AS dob_date_check_flag
+FROM emp_lines
+"""
+
+NULL_NAME_FLAG_SQL = f"""
+SELECT file_id, emp_id, emp_name, dob, email, salary, emp_name_null_check_flag FROM ({EMPLOYEE_FLAGS_SQL})
+"""
+
+NAME_PATTERN_FLAG_SQL = f"""
+SELECT file_id, emp_id, emp_name, dob, email, salary, emp_name_char_check_flag FROM ({EMPLOYEE_FLAGS_SQL})
+"""
+
+DOB_FORMAT_FLAG_SQL = f"""
+SELECT file_id, emp_id, emp_name, dob, email, salary, dob_date_check_flag FROM ({EMPLOYEE_FLAGS_SQL})
+"""
+
+ALL_FLAGS_PASS = "emp_name_null_check_flag = 1 AND emp_name_char_check_flag = 1 AND dob_date_check_flag = 1"
+
+VALID_EMPLOYEE_ROWS_SQL = f"""
+SELECT file_id, emp_id, emp_name, dob, email, salary FROM ({EMPLOYEE_FLAGS_SQL}) WHERE {ALL_FLAGS_PASS}
+"""
+
+REJECTED_EMPLOYEE_ROWS_SQL = f"""
+SELECT * FROM ({EMPLOYEE_FLAGS_SQL}) WHERE NOT ({ALL_FLAGS_PASS})
+"""
+
+CURATED_NAMES_SQL = "SELECT emp_id AS employee_id, emp_name AS employee_name FROM emp_lines"
+
+SALARY_NUMBER = (
+    "CASE WHEN regexp_full_match(trim(salary), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+    "THEN CAST(trim(salary) AS DOUBLE) END"
+)
+
+SALARY_VALUE_SQL = f"SELECT file_id, emp_id, {SALARY_NUMBER} AS salary_value FROM emp_lines"
+
+BIRTH_DATE_SQL = f"""
+SELECT file_id, emp_id, dob, CASE WHEN dob_date_check_flag = 1 THEN CAST(dob AS DATE) END AS date_of_birth
+FROM ({EMPLOYEE_FLAGS_SQL})
+"""
+
+PROCESSED_DATE_SQL = f"""
+SELECT file_id, emp_id, DATE '2025-05-26' AS processed_date FROM ({VALID_EMPLOYEE_ROWS_SQL})
+"""
+
+AGE_ON_PROCESSING_DATE_SQL = f"""
+SELECT file_id, emp_id, CAST(dob AS DATE) AS date_of_birth,
+       CAST(trunc(date_diff('day', CAST(dob AS DATE), DATE '2025-05-26') / 365.25) AS INTEGER) AS age
+FROM ({VALID_EMPLOYEE_ROWS_SQL})
+"""
+
+
+def curated_rows_sql(as_of: str = "2025-05-26", valid_rows_sql: str = VALID_EMPLOYEE_ROWS_SQL) -> str:
+    """Curated rows of the given valid employee rows for one processing date."""
+    y, m, d = (int(x) for x in as_of.split("-"))
+    return f"""
+SELECT emp_id AS employee_id, emp_name AS employee_name, CAST(dob AS DATE) AS date_of_birth,
+       {SALARY_NUMBER} AS salary, DATE '{as_of}' AS processed_date,
+       CAST(trunc(date_diff('day', CAST(dob AS DATE), DATE '{as_of}') / 365.25) AS INTEGER) AS age,
+       {y} AS year, {m} AS month, {d} AS day
+FROM ({valid_rows_sql})
+"""
+
+
+CURATED_ROWS_SQL = curated_rows_sql()
+
+ROWS_PER_PARTITION_SQL = f"""
+SELECT year, month, day, count(*) AS rows FROM ({CURATED_ROWS_SQL}) GROUP BY year, month, day
+"""
+
+ROWS_PER_APPENDED_PARTITION_SQL = f"""
+SELECT year, month, day, count(*) AS rows
+FROM ({CURATED_ROWS_SQL} UNION ALL {curated_rows_sql("2025-05-27")}) GROUP BY year, month, day
+"""
+
+QUALITY_COUNTS = """
+count(*) AS rows,
+CAST(sum(CASE WHEN emp_name_null_check_flag = 0 THEN 1 ELSE 0 END) AS BIGINT) AS null_failed,
+CAST(sum(CASE WHEN emp_name_char_check_flag = 0 THEN 1 ELSE 0 END) AS BIGINT) AS char_failed,
+CAST(sum(CASE WHEN dob_date_check_flag = 0 THEN 1 ELSE 0 END) AS BIGINT) AS date_failed,
+CAST(sum(CASE WHEN emp_name_null_check_flag = 1 AND emp_name_char_check_flag = 1
+              AND dob_date_check_flag = 1 THEN 1 ELSE 0 END) AS BIGINT) AS valid_rows
+"""
+
+QUALITY_BY_FILE_SQL = f"SELECT file_id, {QUALITY_COUNTS} FROM ({EMPLOYEE_FLAGS_SQL}) GROUP BY file_id"
+
+QUALITY_BY_LANDING_DAY_SQL = f"""
+SELECT CAST(timezone('UTC', l.modified_at) AS DATE) AS landed_date, count(DISTINCT f.file_id) AS files, {QUALITY_COUNTS}
+FROM ({EMPLOYEE_FLAGS_SQL}) f JOIN landed_files l USING (file_id)
+GROUP BY 1
+"""
+
+AGE_BANDS_SQL = f"""
+SELECT CAST(floor(age / 10.0) * 10 AS INTEGER) AS band, count(*) AS rows, count(salary) AS salary_rows,
+       avg(salary) AS avg_salary
+FROM ({CURATED_ROWS_SQL}) GROUP BY 1
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators import incremental as inc
+from quayside.plans.employee import ALL_FLAGS_PASS, EMPLOYEE_FLAGS_SQL, curated_rows_sql
 from quayside.operators import quality as q
 from quayside.session import fresh_dir
 from quayside.sinks.files import write_run
@@ -148,3 +149,41 @@ def emp_curate_incremental(spark: SparkSession, tables_dir: str, as_of: dt.date
     if done.curated_path is None:
         return q.curate(read_table(spark, tables_dir, "emp_lines"), as_of).limit(0)
     return spark.read.parquet(curated_root).where(F.col("run_id") == done.run_id).select(*q.CURATED_COLUMNS)
+
+
+# --- reference SQL -------------------------------------------------------------
+# DuckDB statements over the landing tables that state what the queries above
+# return; the tests compare each query with its statement.
+
+PENDING_FILES_SQL = """
+SELECT file_id, file_path, modified_at FROM landed_files
+WHERE starts_with(file_path, 'landing/emp/')
+  AND NOT starts_with(regexp_extract(file_path, '[^/]*$'), '_')
+  AND NOT starts_with(regexp_extract(file_path, '[^/]*$'), '.')
+  AND file_id NOT IN (SELECT file_id FROM run_files WHERE job_name = 'emp_flag' AND run_state = 'SUCCEEDED')
+"""
+
+RESTART_PENDING_SQL = """
+SELECT file_id, max(run_id) AS last_run_id, arg_max(run_state, run_id) AS last_state,
+       count(DISTINCT run_id) AS attempts
+FROM run_files WHERE job_name = 'emp_flag'
+GROUP BY file_id
+HAVING sum(CASE WHEN run_state = 'SUCCEEDED' THEN 1 ELSE 0 END) = 0
+   AND sum(CASE WHEN run_state IN ('FAILED', 'STOPPED') THEN 1 ELSE 0 END) > 0
+"""
+
+PENDING_BATCH_SIZE_SQL = f"""
+SELECT count(*) AS pending_files, CAST(coalesce(sum(n), 0) AS BIGINT) AS pending_rows,
+       coalesce(sum(n), 0) > 0 AS writes_output
+FROM ({PENDING_FILES_SQL}) p
+LEFT JOIN (SELECT file_id, count(*) AS n FROM emp_lines GROUP BY file_id) e USING (file_id)
+"""
+
+PENDING_FLAGGED_ROWS_SQL = f"""
+SELECT * FROM ({EMPLOYEE_FLAGS_SQL}) WHERE file_id IN (SELECT file_id FROM ({PENDING_FILES_SQL}))
+"""
+
+PENDING_CURATED_ROWS_SQL = curated_rows_sql(
+    "2025-05-26",
+    f"SELECT file_id, emp_id, emp_name, dob, email, salary FROM ({PENDING_FLAGGED_ROWS_SQL}) WHERE {ALL_FLAGS_PASS}",
+)

@@ -164,3 +164,80 @@ def curated_latest_per_employee(spark: SparkSession, tables_dir: str) -> DataFra
     )
     table = fresh_dir(spark, "current_employees")
     return merge_latest(spark, table, updates)
+
+
+# --- reference SQL -------------------------------------------------------------
+# DuckDB statements over the landing tables that state what the queries above
+# return; the tests compare each query with its statement.
+
+REPEATED_ROW_FILES_SQL = """
+SELECT file_id, max(c) > 1 AS duplicate_row,
+       CASE WHEN max(c) > 1 THEN 'Duplicate row detected' ELSE '' END AS message
+FROM (SELECT file_id, count(*) AS c FROM emp_lines GROUP BY file_id, emp_id, emp_name, dob, email, salary)
+GROUP BY file_id
+"""
+
+REPEATED_KEY_FILES_SQL = """
+SELECT file_id, max(c) > 1 AS duplicate_key,
+       CASE WHEN max(c) > 1 THEN 'Duplicate emp_id detected' ELSE '' END AS message
+FROM (SELECT file_id, count(*) AS c FROM emp_lines GROUP BY file_id, emp_id)
+GROUP BY file_id
+"""
+
+REPEATED_ROWS_SQL = """
+SELECT file_id, emp_id, emp_name, dob, email, salary, count(*) AS copies
+FROM emp_lines GROUP BY file_id, emp_id, emp_name, dob, email, salary HAVING count(*) >= 2
+"""
+
+REPEATED_KEYS_SQL = """
+SELECT file_id, emp_id, CAST(sum(c) AS BIGINT) AS rows, count(*) AS distinct_rows
+FROM (SELECT file_id, emp_id, count(*) AS c FROM emp_lines GROUP BY file_id, emp_id, emp_name, dob, email, salary)
+GROUP BY file_id, emp_id HAVING sum(c) >= 2
+"""
+
+TOP_IDS_SQL = """
+SELECT emp_id, rows, files, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT emp_id, count(*) AS rows, count(DISTINCT file_id) AS files,
+         row_number() OVER (ORDER BY count(*) DESC, emp_id ASC) AS rank
+  FROM emp_lines WHERE emp_id IS NOT NULL GROUP BY emp_id)
+WHERE rank <= 10
+"""
+
+SHARED_ADDRESSES_SQL = """
+SELECT lower(email) AS email_key, count(DISTINCT emp_id) AS ids, count(*) AS rows
+FROM emp_lines WHERE email IS NOT NULL AND emp_id IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT emp_id) >= 2
+"""
+
+ATTRIBUTE_DRIFT_SQL = """
+SELECT emp_id, count(DISTINCT emp_name) AS names, count(DISTINCT dob) AS dobs, count(DISTINCT file_id) AS deliveries
+FROM emp_lines WHERE emp_id IS NOT NULL GROUP BY emp_id
+HAVING count(DISTINCT emp_name) >= 2 OR count(DISTINCT dob) >= 2
+"""
+
+LATE_DELIVERIES_SQL = """
+WITH named AS (
+  SELECT file_id, CAST(timezone('UTC', modified_at) AS DATE) AS landed_date,
+         try_strptime(regexp_extract(regexp_extract(file_path, '[^/]*$'), '^emp-data-([0-9]{8})', 1), '%Y%m%d') AS ts
+  FROM landed_files)
+SELECT file_id, CAST(ts AS DATE) AS name_date, landed_date,
+       CAST(date_diff('day', CAST(ts AS DATE), landed_date) AS INTEGER) AS days_late
+FROM named WHERE ts IS NOT NULL AND date_diff('day', CAST(ts AS DATE), landed_date) >= 2
+"""
+
+REPEATED_NAMES_SQL = """
+SELECT regexp_extract(file_path, '[^/]*$') AS file_name, count(*) AS copies,
+       min(modified_at) AS first_landed_at, max(modified_at) AS last_landed_at
+FROM landed_files GROUP BY 1 HAVING count(*) >= 2
+"""
+
+ZERO_BYTE_OBJECTS_SQL = """
+SELECT file_id, file_path, 'File size is 0 bytes' AS message FROM landed_files WHERE size_bytes = 0
+"""
+
+FIRST_FOLDER_SQL = """
+SELECT file_id,
+       CASE WHEN strpos(substr(file_path, 13), '/') > 0 THEN split_part(substr(file_path, 13), '/', 1) END
+           AS partition_0
+FROM landed_files WHERE starts_with(file_path, 'landing/emp/')
+"""

@@ -345,3 +345,134 @@ def write_vendor_output_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     annotated = vr.annotate(v.bound_accepted())
     written = _write_annotated(annotated, v.rules, root, ("file_id", "line_no"))
     return _read_annotated(spark, written, ("file_id", "line_no"), ("bigint", "int"))
+
+
+# --- reference SQL -------------------------------------------------------------
+# DuckDB statements over the landing tables that state what the queries above
+# return; the tests compare each query with its statement.
+
+RULE_SET_SQL = """
+SELECT priority, vendor, file_name_pattern, expected_headers, primary_key, mandatory_fields,
+       list_transform(date_columns, lambda d: d['column']) AS date_column_names,
+       coalesce(compression, 'none') AS compression
+FROM vendor_rules
+"""
+
+ROUTED_OBJECTS_SQL = """
+SELECT l.file_id, min(r.priority) AS priority, arg_min(r.vendor, r.priority) AS vendor
+FROM landed_files l
+LEFT JOIN vendor_rules r
+  ON regexp_matches(regexp_extract(l.file_path, '[^/]*$'), '^(?:' || r.file_name_pattern || ')')
+GROUP BY l.file_id
+"""
+
+ABSENT_REQUESTED_PATHS_SQL = """
+SELECT input_path, count(*) AS requests, min(requested_at) AS first_requested_at,
+       'File does not exist: ' || input_path AS message
+FROM intake_requests WHERE input_path NOT IN (SELECT file_path FROM landed_files)
+GROUP BY input_path
+"""
+
+# Per landed object: name, whether the name says gzip, the header line, why
+# it cannot be read (NULL when readable) and its header names.
+FILE_FACTS_SQL = """
+WITH facts AS (
+  SELECT l.file_id, l.file_path, l.size_bytes, l.stored_codec, l.modified_at,
+         regexp_extract(l.file_path, '[^/]*$') AS name,
+         ends_with(regexp_extract(l.file_path, '[^/]*$'), '.gz') AS gz,
+         h.line AS header_line
+  FROM landed_files l LEFT JOIN (SELECT file_id, line FROM vendor_lines WHERE line_no = 1) h USING (file_id))
+SELECT *,
+  CASE WHEN size_bytes <= 0 THEN NULL
+       WHEN gz AND stored_codec = 'none' THEN 'not in gzip format'
+       WHEN gz AND stored_codec = 'gzip_corrupt' THEN 'unexpected end of gzip stream'
+       WHEN gz AND stored_codec <> 'gzip' THEN 'not in gzip format'
+       WHEN header_line IS NULL AND NOT (NOT gz AND starts_with(stored_codec, 'gzip')) THEN 'no lines'
+  END AS unreadable_reason,
+  CASE WHEN header_line IS NOT NULL AND NOT (NOT gz AND starts_with(stored_codec, 'gzip'))
+       THEN string_split(CASE WHEN starts_with(header_line, chr(65279)) THEN substr(header_line, 2)
+                              ELSE header_line END, ',')
+       ELSE CAST([] AS VARCHAR[]) END AS names
+FROM facts
+"""
+
+UNREADABLE_DELIVERIES_SQL = f"""
+SELECT file_id, file_path FROM ({FILE_FACTS_SQL})
+WHERE starts_with(file_path, 'landing/vendor/') AND size_bytes > 0 AND unreadable_reason IS NOT NULL
+"""
+
+_READABLE_ROUTED = f"""
+SELECT f.*, r.priority, r.expected_headers,
+       list_filter(r.expected_headers, lambda h: NOT list_contains(f.names, h)) AS missing,
+       list_filter(f.names, lambda h: NOT list_contains(r.expected_headers, h)) AS unexpected
+FROM ({FILE_FACTS_SQL}) f JOIN ({ROUTED_OBJECTS_SQL}) ro USING (file_id) JOIN vendor_rules r ON r.priority = ro.priority
+WHERE starts_with(f.file_path, 'landing/vendor/') AND f.size_bytes > 0 AND f.unreadable_reason IS NULL
+"""
+
+ABSENT_HEADERS_SQL = f"SELECT file_id, priority, missing FROM ({_READABLE_ROUTED}) WHERE len(missing) > 0"
+
+EXTRA_HEADERS_SQL = f"SELECT file_id, priority, unexpected FROM ({_READABLE_ROUTED}) WHERE len(unexpected) > 0"
+
+CODEC_MISMATCH_SQL = f"""
+SELECT file_id, expected, found, 'Compression mismatch. Expected: ' || expected || ', Found: ' || found AS message
+FROM (
+  SELECT l.file_id, coalesce(r.compression, 'none') AS expected,
+         CASE WHEN ends_with(l.file_path, '.gz') THEN 'gzip' ELSE 'none' END AS found
+  FROM landed_files l JOIN ({ROUTED_OBJECTS_SQL}) ro USING (file_id) JOIN vendor_rules r ON r.priority = ro.priority
+  WHERE starts_with(l.file_path, 'landing/vendor/'))
+WHERE expected <> found
+"""
+
+
+def _py_list(col: str) -> str:
+    return f"'[' || array_to_string(list_transform({col}, lambda x: '''' || x || ''''), ', ') || ']'"
+
+
+def gate_sql(paths_sql: str, path_col: str, keep: str = "") -> str:
+    """First file-level error per requested path (path compared exactly)."""
+    return f"""
+WITH paths AS ({paths_sql}),
+routed AS (
+  SELECT p.*, regexp_extract(p.{path_col}, '[^/]*$') AS req_name, r.priority AS rule_priority
+  FROM paths p LEFT JOIN (
+    SELECT p2.{path_col} AS rp, min(r2.priority) AS priority FROM (SELECT DISTINCT {path_col} FROM paths) p2
+    LEFT JOIN vendor_rules r2
+      ON regexp_matches(regexp_extract(p2.{path_col}, '[^/]*$'), '^(?:' || r2.file_name_pattern || ')')
+    GROUP BY p2.{path_col}) r ON r.rp = p.{path_col}),
+joined AS (
+  SELECT routed.*, r.expected_headers, coalesce(r.compression, 'none') AS compression,
+         f.file_id AS listed_id, f.size_bytes, f.unreadable_reason, f.names,
+         list_filter(r.expected_headers, lambda h: NOT list_contains(f.names, h)) AS missing,
+         list_filter(f.names, lambda h: NOT list_contains(r.expected_headers, h)) AS unexpected
+  FROM routed LEFT JOIN vendor_rules r ON r.priority = routed.rule_priority
+  LEFT JOIN ({FILE_FACTS_SQL}) f ON f.file_path = routed.{path_col})
+SELECT {keep} {path_col} AS file_path,
+  CASE WHEN rule_priority IS NULL THEN 'No matching vendor config for file: ' || req_name
+       WHEN listed_id IS NULL THEN 'File does not exist: ' || {path_col}
+       WHEN size_bytes = 0 THEN 'File size is 0 bytes'
+       WHEN unreadable_reason IS NOT NULL THEN 'Failed to read file: ' || unreadable_reason
+       WHEN len(missing) > 0 THEN 'Missing headers: ' || {_py_list('missing')}
+       WHEN len(unexpected) > 0 THEN 'Unexpected columns: ' || {_py_list('unexpected')}
+       WHEN compression <> CASE WHEN ends_with(req_name, '.gz') THEN 'gzip' ELSE 'none' END
+         THEN 'Compression mismatch. Expected: ' || compression || ', Found: '
+              || CASE WHEN ends_with(req_name, '.gz') THEN 'gzip' ELSE 'none' END
+       ELSE '' END AS errors
+FROM joined
+"""
+
+
+PATH_VERDICTS_SQL = gate_sql("SELECT DISTINCT input_path FROM intake_requests", "input_path")
+
+REQUEST_LOG_SQL = gate_sql("SELECT request_id, input_path FROM intake_requests", "input_path", "request_id,")
+
+FOLDER_NAME_CHECK_SQL = """
+WITH first_rule AS (
+  SELECT vendor, arg_min(file_name_pattern, priority) AS pattern FROM vendor_rules GROUP BY vendor),
+files AS (
+  SELECT file_id, regexp_extract(file_path, '^landing/vendor/([^/]+)/', 1) AS vendor,
+         regexp_extract(file_path, '[^/]*$') AS name FROM landed_files)
+SELECT f.file_id, f.vendor,
+       CASE WHEN regexp_matches(f.name, '^(?:' || r.pattern || ')') THEN ''
+            ELSE 'Invalid file name. Expected pattern: ' || r.pattern END AS error
+FROM files f JOIN first_rule r USING (vendor)
+"""
