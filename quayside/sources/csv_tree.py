@@ -67,12 +67,13 @@ def read_csv_tree(
     a quoted empty field stays '' and only an empty field is NULL.
     """
     paths = list(paths)
-    if not paths:
+    groups: dict[str, list[str]] = {}
+    if paths:
+        for row in first_lines(spark, paths).collect():
+            groups.setdefault(row["header"], []).append(row["path"])
+    if not groups:
         cols = list(columns or [])
         return spark.createDataFrame([], ", ".join([f"`{c}` string" for c in cols] + ["source_path string"]))
-    groups: dict[str, list[str]] = {}
-    for row in first_lines(spark, paths).collect():
-        groups.setdefault(row["header"], []).append(row["path"])
     parts = []
     names_seen: list[str] = []
     for header, files in sorted(groups.items()):
