@@ -65,9 +65,47 @@ def approx_distinct_per_group(
     """
     present = df.where(F.col(value).isNotNull())
     est = present.groupBy(group).agg(F.approx_count_distinct(value, rsd).alias("est"))
+    return _exact_when_small(present, est, group, value, exact_below)
+
+
+def _exact_when_small(present: DataFrame, est: DataFrame, group: str, value: str, exact_below: int) -> DataFrame:
     small = est.where(F.col("est") < 2 * exact_below).select(group)
     exact = (
-        present.join(small, group, "left_semi")
+        present.join(F.broadcast(small), group, "left_semi")
+        .groupBy(group, value)
+        .agg(F.lit(1).alias("one"))
+        .groupBy(group)
+        .agg(F.count(F.lit(1)).alias("exact"))
+    )
+    return est.join(exact, group, "left").select(
+        group, F.coalesce(F.col("exact"), F.col("est")).cast("bigint").alias("est_ids")
+    )
+
+
+# log2 of the sketch's bucket count: relative standard error about 0.8%.
+SKETCH_LG_K = 14
+
+
+def approx_distinct_via_files(
+    rows: DataFrame, file_groups: DataFrame, value: str, group: str, exact_below: int = 100
+) -> DataFrame:
+    """Distinct ``value`` per ``group`` where each file belongs to one group.
+
+    Rows are reduced to one mergeable HLL sketch per file (map-side partial
+    sketches, so a file holding a large share of the rows is spread over many
+    tasks), the per-file sketches are joined to the file listing and unioned
+    per group. Raw rows are never joined to the listing. Groups estimated
+    under ``2 * exact_below`` are recounted exactly over their own files.
+    """
+    present = rows.where(F.col(value).isNotNull())
+    per_file = present.groupBy("file_id").agg(F.hll_sketch_agg(value, SKETCH_LG_K).alias("sk"))
+    per_group = per_file.join(file_groups, "file_id").groupBy(group).agg(F.hll_union_agg("sk").alias("sk"))
+    est = per_group.select(group, F.hll_sketch_estimate("sk").alias("est"))
+    small_files = file_groups.join(
+        F.broadcast(est.where(F.col("est") < 2 * exact_below).select(group)), group, "left_semi"
+    )
+    exact = (
+        present.join(F.broadcast(small_files), "file_id")
         .groupBy(group, value)
         .agg(F.lit(1).alias("one"))
         .groupBy(group)

@@ -9,7 +9,8 @@ fields (rule order). The duplicate messages are file-wide verdicts.
 The two duplicate verdicts come from one whole-row aggregate per file: the
 (file, row) counts are reduced on the map side, then folded per key and per
 file. A hot file or key is never gathered in a single task, and the verdict
-table (one row per file) is joined back to the lines.
+table (one row per file) is joined back to the lines by a size-checked
+broadcast, as is the accepted-file table the lines are bound with.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.dates import castable_datetime, matches_format
 from quayside.operators.duplicates import DUPLICATE_ROW_MESSAGE
+from quayside.operators.joins import bounded_broadcast
 
 
 def bind_lines(lines: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -26,7 +28,7 @@ def bind_lines(lines: DataFrame, accepted: DataFrame) -> DataFrame:
     position (NULL for an empty or missing field). ``accepted`` holds one row
     per file with ``names`` and the rule columns."""
     data = lines.where(F.col("line_no") >= 2).select("file_id", "line_no", "line")
-    joined = data.join(accepted, "file_id")
+    joined = data.join(bounded_broadcast(accepted), "file_id")
     raw = F.split(F.col("line"), ",", -1)
     vals = F.transform(
         F.sequence(F.lit(1), F.greatest(F.size("names"), F.lit(1))),
@@ -43,8 +45,11 @@ def field(name: Column) -> Column:
 
 def file_duplicate_verdicts(bound: DataFrame) -> DataFrame:
     """(file_id, dup_row, dup_key) from one whole-row aggregate per file."""
+    # The key is a function of the row within a file, so grouping by it too
+    # leaves the groups unchanged and keeps a pure count buffer (hash
+    # aggregation rather than a sort-based fallback).
     key = field(F.col("primary_key"))
-    rows = bound.groupBy("file_id", "vals").agg(F.count(F.lit(1)).alias("n"), F.first(key).alias("key"))
+    rows = bound.groupBy("file_id", "vals", key.alias("key")).agg(F.count(F.lit(1)).alias("n"))
     per_key = rows.groupBy("file_id", "key").agg(
         F.sum("n").alias("key_rows"), F.max("n").alias("max_row_copies")
     )
@@ -83,7 +88,7 @@ def exception_text(messages: Column) -> Column:
 
 def annotate(bound: DataFrame) -> DataFrame:
     """Add ``exception`` to every bound line; no line is dropped."""
-    verdicts = file_duplicate_verdicts(bound)
+    verdicts = bounded_broadcast(file_duplicate_verdicts(bound))
     with_verdicts = bound.join(verdicts, "file_id", "left")
     dup_row = F.when(F.col("dup_row"), F.lit(DUPLICATE_ROW_MESSAGE))
     dup_key = F.when(F.col("dup_key"), F.concat(F.lit("Duplicate "), F.col("primary_key"), F.lit(" detected")))

@@ -82,8 +82,8 @@ def approx_distinct_emp_per_day(spark: SparkSession, tables_dir: str) -> DataFra
     days = read_table(spark, tables_dir, "landed_files").select(
         "file_id", utc_date(F.col("modified_at")).alias("landed_date")
     )
-    rows = _rows(spark, tables_dir).select("file_id", "emp_id").join(days, "file_id")
-    return profiling.approx_distinct_per_group(rows, "landed_date", "emp_id")
+    rows = _rows(spark, tables_dir).select("file_id", "emp_id")
+    return profiling.approx_distinct_via_files(rows, days, "emp_id", "landed_date")
 
 
 def _curated(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
