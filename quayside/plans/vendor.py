@@ -14,6 +14,7 @@ from quayside.functions.dates import castable_datetime, utc_date
 from quayside.functions.text import file_name
 from quayside.operators import files as fc
 from quayside.operators import vendor_rows as vr
+from quayside.operators.joins import bounded_broadcast
 from quayside.session import fresh_dir
 from quayside.sinks.files import read_csv, write_csv
 from quayside.sources.rules import collect_rules, read_rules_table
@@ -288,8 +289,8 @@ def vendor_intake_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     accepted = gated.where(F.col("errors") == "")
     files = accepted.drop("request_id", "input_path", "requested_at", "errors").dropDuplicates(["file_id"])
     annotated = vr.annotate(vr.bind_lines(v.lines, files))
-    per_request = accepted.select("request_id", "file_id").join(
-        annotated.select("file_id", "line_no", "names", "vals", "priority", "exception"), "file_id"
+    per_request = annotated.select("file_id", "line_no", "names", "vals", "priority", "exception").join(
+        bounded_broadcast(accepted.select("request_id", "file_id")), "file_id"
     )
     written = _write_annotated(per_request, v.rules, f"{root}/rows", ("request_id", "line_no"))
     return _read_annotated(spark, written, ("request_id", "line_no"), ("bigint", "int"))

@@ -31,3 +31,34 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the shared root for one job run."""
     return f"{shared_root(spark)}/quayside/{purpose}/{uuid.uuid4().hex}"
+
+
+# Target bytes per scan split and per post-shuffle partition.
+PARTITION_BYTES = 256 * 1024 * 1024
+# Upper bound on shuffle partitions; AQE coalesces small ones at run time.
+MAX_SHUFFLE_PARTITIONS = 100_000
+
+
+def scale_settings(input_bytes: int, total_cores: int) -> dict[str, str]:
+    """Runtime SQL settings sized for an input of ``input_bytes`` on
+    ``total_cores`` executor cores: ~256 MB scan splits, as many initial
+    shuffle partitions as the input needs at that size (at least two per
+    core), adaptive coalescing and skew-join splitting."""
+    partitions = max(2 * total_cores, -(-input_bytes // PARTITION_BYTES))
+    partitions = min(partitions, MAX_SHUFFLE_PARTITIONS)
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
+    }
+
+
+def apply_scale_settings(spark: SparkSession, input_bytes: int, total_cores: int) -> dict[str, str]:
+    """Set :func:`scale_settings` on the session and return them."""
+    settings = scale_settings(input_bytes, total_cores)
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    return settings

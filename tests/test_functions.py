@@ -65,3 +65,13 @@ def test_format_to_regex_and_strict_match(spark):
     for value, fmt, expected in cases:
         df = spark.createDataFrame([(value,)], "v string")
         assert df.select(matches_format(F.col("v"), fmt)).first()[0] is expected, (value, fmt)
+
+
+def test_scale_settings_bound_partitions():
+    from quayside.session import scale_settings
+
+    small = scale_settings(10 * 1024 * 1024, 8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    huge = scale_settings(100 * 1024 ** 4, 8000)
+    assert huge["spark.sql.shuffle.partitions"] == "100000"
+    assert huge["spark.sql.adaptive.skewJoin.enabled"] == "true"
