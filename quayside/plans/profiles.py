@@ -241,3 +241,37 @@ SELECT file_id,
            AS partition_0
 FROM landed_files WHERE starts_with(file_path, 'landing/emp/')
 """
+
+
+def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employee deliveries whose rows repeat an earlier delivery's rows.
+
+    Each delivery gets an order-independent fingerprint: its row count and
+    two sums of per-row hashes (rows rendered as JSON so NULL positions
+    count). Deliveries sharing a fingerprint are copies; each later one is
+    reported with the earliest landed delivery of its group (ties by file id).
+    The fingerprint is a partial aggregate per file, so only one row per
+    file is shuffled after the map side.
+    """
+    rows = _rows(spark, tables_dir)
+    row_json = F.to_json(F.struct(*[F.col(c) for c in VALUE_COLUMNS]))
+    per_file = rows.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.xxhash64(row_json).cast("decimal(38,0)")).alias("h1"),
+        F.sum(F.hash(row_json).cast("decimal(38,0)")).alias("h2"),
+    )
+    landed = read_table(spark, tables_dir, "landed_files").select("file_id", "file_path", "modified_at")
+    files = per_file.join(landed, "file_id")
+    originals = files.groupBy("rows", "h1", "h2").agg(
+        F.min(F.struct("modified_at", "file_id")).alias("first"), F.count(F.lit(1)).alias("copies")
+    ).where(F.col("copies") >= 2)
+    return (
+        files.join(originals, ["rows", "h1", "h2"])
+        .where(F.col("file_id") != F.col("first.file_id"))
+        .select(
+            "file_id",
+            "file_path",
+            F.col("first.file_id").alias("original_file_id"),
+            F.col("rows").cast("bigint"),
+        )
+    )

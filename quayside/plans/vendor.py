@@ -477,3 +477,35 @@ SELECT f.file_id, f.vendor,
             ELSE 'Invalid file name. Expected pattern: ' || r.pattern END AS error
 FROM files f JOIN first_rule r USING (vendor)
 """
+
+
+def vendor_exception_counts_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row-level quality of accepted vendor deliveries per landing day and
+    vendor: data lines, lines with any exception, and lines carrying each
+    kind of message. Lines are reduced per file first, so only one partial
+    row per file meets the file listing."""
+    v = VendorInputs(spark, tables_dir)
+    annotated = vr.annotate(v.bound_accepted())
+    exc = F.col("exception")
+
+    def lines_with(pattern: str):
+        return F.sum(F.when(exc.rlike(pattern), 1).otherwise(0)).cast("bigint")
+
+    per_file = annotated.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("data_rows"),
+        F.sum(F.when(exc != "", 1).otherwise(0)).cast("bigint").alias("flagged_rows"),
+        lines_with(": Invalid date format\\. Expected ").alias("invalid_date_rows"),
+        lines_with(": Failed to parse date").alias("absent_date_rows"),
+        lines_with("; Duplicate row detected").alias("duplicate_row_rows"),
+        lines_with("; Duplicate (?!row detected)[^;]* detected").alias("duplicate_key_rows"),
+        lines_with(": Mandatory field is null").alias("mandatory_null_rows"),
+    )
+    files = v.accepted_zone_files().select(
+        "file_id", "vendor", utc_date(F.col("modified_at")).alias("landed_date")
+    )
+    counts = ["data_rows", "flagged_rows", "invalid_date_rows", "absent_date_rows",
+              "duplicate_row_rows", "duplicate_key_rows", "mandatory_null_rows"]
+    return files.join(per_file, "file_id", "left").groupBy("landed_date", "vendor").agg(
+        F.count(F.lit(1)).alias("files"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
+    )

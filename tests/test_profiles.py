@@ -109,3 +109,20 @@ def test_top_ids_ranks_hot_key_first(spark, data_dir):
     rows = profiles.top_emp_ids_by_rows(spark, os.path.join(data_dir, "sf0.01")).orderBy("rank").collect()
     assert [r.rank for r in rows] == list(range(1, 11))
     assert rows[0].emp_id == "1"
+
+
+def test_duplicate_deliveries_finds_copies_in_any_order(spark, scratch):
+    # Made-up deliveries: file 3 re-sends file 1's rows in another order,
+    # file 2 differs only by where a NULL sits, file 4 is a one-row subset.
+    rows = [(1, "1", "A", None, "x", None), (1, "2", "B", "d", None, "5"),
+            (2, "1", None, "A", "x", None), (2, "2", "B", "d", None, "5"),
+            (3, "2", "B", "d", None, "5"), (3, "1", "A", None, "x", None),
+            (4, "1", "A", None, "x", None)]
+    spark.createDataFrame(rows, "file_id bigint, emp_id string, emp_name string, dob string, email string, salary string") \
+        .write.parquet(f"{scratch}/emp_lines.parquet")
+    t = dt.datetime(2025, 1, 1)
+    landed = [(i, f"landing/emp/f{i}.csv", 10, t + dt.timedelta(days=i), "none") for i in (1, 2, 3, 4)]
+    spark.createDataFrame(landed, "file_id bigint, file_path string, size_bytes bigint, modified_at timestamp, stored_codec string") \
+        .write.parquet(f"{scratch}/landed_files.parquet")
+    got = [(r.file_id, r.original_file_id, r.rows) for r in profiles.duplicate_deliveries(spark, scratch).collect()]
+    assert got == [(3, 1, 2)]

@@ -99,3 +99,14 @@ def test_rules_json_positions_become_priorities(spark, scratch):
     rows = read_rules_json(spark, path).orderBy("priority").collect()
     assert [(r.priority, r.vendor, r.compression, r.date_column_names) for r in rows] == [
         (1, "a", "none", []), (2, "b", "gzip", [])]
+
+
+def test_exception_counts_by_day(spark, tables):
+    rows = vendor.vendor_exception_counts_by_day(spark, tables).collect()
+    assert sum(r.files for r in rows) == 5
+    assert sum(r.data_rows for r in rows) == 6 + 3 + 3 + 2
+    assert sum(r.invalid_date_rows for r in rows) == 1
+    assert sum(r.duplicate_row_rows for r in rows) == 3
+    assert sum(r.duplicate_key_rows for r in rows) == 6
+    assert sum(r.mandatory_null_rows for r in rows) == 1
+    assert sum(r.flagged_rows for r in rows) == 2 + 3 + 3
