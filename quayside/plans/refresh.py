@@ -12,9 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators import quality as q
-from quayside.plans.employee import run_curate_job
+from quayside.plans.employee import curate_new_runs
 from quayside.sources import catalog
-from quayside.sources.runs import read_parquet_or_none
 from quayside.streaming.employee import FlagStream
 
 
@@ -61,26 +60,15 @@ def refresh_employees(
         spark, layout.landing_root, layout.zone, listing, f"{layout.state_root}/flag_checkpoint", layout.processed_root
     )
     stage("flag", flag.run)
-    stage("curate", lambda: _curate_new_runs(spark, layout, as_of))
+    stage(
+        "curate",
+        lambda: curate_new_runs(
+            spark, layout.processed_root, layout.curated_root, f"{layout.state_root}/curated_runs", as_of
+        ),
+    )
     stage(
         "register curated zone",
         lambda: catalog.register_parquet_zone(spark, layout.curated_table, layout.curated_root, ("year", "month", "day")),
     )
     return spark.table(layout.curated_table).select(*q.CURATED_COLUMNS)
 
-
-def _curate_new_runs(spark: SparkSession, layout: RefreshLayout, as_of: dt.date) -> None:
-    done_path = f"{layout.state_root}/curated_runs"
-    processed = read_parquet_or_none(spark, layout.processed_root)
-    if processed is None:
-        return
-    runs = {r["run_id"] for r in processed.select("run_id").distinct().collect()}
-    done = read_parquet_or_none(spark, done_path)
-    taken = set() if done is None else {r["run_id"] for r in done.collect()}
-    new = sorted(runs - taken)
-    if not new:
-        return
-    paths = [f"{layout.processed_root}/run_id={r}" for r in new]
-    run_curate_job(spark, layout.processed_root, layout.curated_root, as_of, run_paths=paths)
-    spark.createDataFrame([(int(r),) for r in new], "run_id bigint").write.mode("append").parquet(done_path)
-

@@ -17,7 +17,7 @@ PAIRS = [
     (employee.flag_null_emp_name, employee.NULL_NAME_FLAG_SQL),
     (employee.flag_pattern_emp_name, employee.NAME_PATTERN_FLAG_SQL),
     (employee.flag_date_dob, employee.DOB_FORMAT_FLAG_SQL),
-    (employee.emp_flag_job, employee.EMPLOYEE_FLAGS_SQL),
+    (employee.flag_delivered_rows, employee.EMPLOYEE_FLAGS_SQL),
     (employee.write_processed_run, employee.EMPLOYEE_FLAGS_SQL),
     (employee.filter_valid_emp, employee.VALID_EMPLOYEE_ROWS_SQL),
     (employee.rejected_emp_rows, employee.REJECTED_EMPLOYEE_ROWS_SQL),
