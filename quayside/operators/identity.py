@@ -1,11 +1,12 @@
 """Linking employee ids that share mail addresses into clusters.
 
 Connected components of the bipartite (id, address) graph by iterated
-minimum-label propagation: every id starts labelled by itself; each round an
-address takes the least label of its ids and each id the least label of its
-addresses. Rounds stop when no label changes. Each round is two partial
-aggregates and two joins, and the label table is checkpointed to the shared
-checkpoint folder so lineage stays one round deep.
+minimum-label propagation with pointer jumping: every id starts labelled by
+itself; each round an address takes the least label of its ids, each id the
+least label of its addresses and then its label's label. Rounds stop when no
+label changes. Each round is two partial aggregates and three joins (a
+large cluster's skewed join keys are split by AQE), and the label table is
+checkpointed to the shared checkpoint folder so lineage stays one round deep.
 """
 
 from __future__ import annotations
@@ -25,19 +26,25 @@ def link_edges(df: DataFrame, node: str, via: str) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, node: str, via: str) -> DataFrame:
-    """(node, label) where label is the least node of its component."""
+    """(node, label) where label is the least node of its component.
+
+    Each round: an address takes the least label of its nodes, each node the
+    least label of its addresses, then every node also takes its label's
+    own label (pointer jumping), which shortens long chains by half per
+    round instead of one step.
+    """
     edges = edges.select(F.col(node).alias("node"), F.col(via).alias("via")).checkpoint()
     labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
     for _ in range(MAX_ROUNDS):
-        via_label = (
-            edges.join(labels, "node").groupBy("via").agg(F.min("label").alias("label"))
-        )
-        proposed = (
-            edges.join(via_label, "via").groupBy("node").agg(F.min("label").alias("proposed"))
+        via_label = edges.join(labels, "node").groupBy("via").agg(F.min("label").alias("label"))
+        proposed = edges.join(via_label, "via").groupBy("node").agg(F.min("label").alias("proposed"))
+        stepped = labels.join(proposed, "node", "left").select(
+            "node", F.least("label", F.coalesce("proposed", "label")).alias("label")
         )
+        parent = stepped.select(F.col("node").alias("label"), F.col("label").alias("parent_label"))
         nxt = (
-            labels.join(proposed, "node", "left")
-            .select("node", F.least("label", F.coalesce("proposed", "label")).alias("label"))
+            stepped.join(parent, "label", "left")
+            .select("node", F.least("label", F.coalesce("parent_label", "label")).alias("label"))
             .checkpoint()
         )
         changed = nxt.join(labels.withColumnRenamed("label", "old"), "node").where(
