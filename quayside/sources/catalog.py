@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.sources.csv_tree import _split_header, first_lines, list_files, relative_path
+from quayside.sources.csv_tree import split_header, first_lines, list_files, relative_path
 
 
 def _quote(name: str) -> str:
@@ -62,7 +62,7 @@ def discover_csv_zone(spark: SparkSession, root: str) -> DataFrame:
     ordered = headers.join(files, "path").orderBy("modificationTime", "path").select("header").collect()
     names: list[str] = []
     for row in ordered:
-        for n in _split_header(row["header"]):
+        for n in split_header(row["header"]):
             if n not in names:
                 names.append(n)
     rows = [(n, "string", False, i + 1) for i, n in enumerate(names)]

@@ -34,11 +34,12 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     return listing.where(~name.startswith("_") & ~name.startswith("."))
 
 
-def first_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """(path, header) for every file with a non-blank line.
+def first_lines_by_scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """(path, header) for every file with a non-blank line, by text scan.
 
     Only the first split of each file (block start 0) is considered, and
-    within it the line with the least row id, which is the first line.
+    within it the line with the least row id, which is the first line. This
+    reads whole splits; :func:`first_lines` reads only file heads.
     """
     text = spark.read.text(list(paths)).select(
         "value",
@@ -50,7 +51,76 @@ def first_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return firsts.groupBy("path").agg(F.min_by("value", "rid").alias("header"))
 
 
-def _split_header(header: str) -> list[str]:
+def _head_reader(sample_bytes: int, max_bytes: int):
+    """Per-partition function for mapInPandas: the first non-blank line of
+    each file, reading only the head of the file. Self-contained, so it
+    pickles by value and needs nothing but pandas and pyarrow on executors."""
+
+    def heads(batches):
+        import gzip
+        import re
+
+        import pandas as pd
+        import pyarrow.fs as pafs
+
+        def open_stream(path):
+            if path.startswith("file:"):
+                return pafs.LocalFileSystem().open_input_stream(re.sub(r"^file:(//)?", "", path))
+            uri = re.sub(r"^s3[an]://", "s3://", path)
+            fs, inner = pafs.FileSystem.from_uri(uri)
+            return fs.open_input_stream(inner)
+
+        def first_line(path):
+            with open_stream(path) as raw:
+                stream = gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else raw
+                data = b""
+                while len(data) < max_bytes:
+                    chunk = stream.read(sample_bytes)
+                    if not chunk:
+                        break
+                    data += chunk
+                    lines = re.split(rb"\r\n|\r|\n", data)
+                    for line in lines[:-1]:
+                        if line.strip(b" \t"):
+                            return line.decode("utf-8", "replace")
+                tail = re.split(rb"\r\n|\r|\n", data)[-1] if data else b""
+                return tail.decode("utf-8", "replace") if tail.strip(b" \t") else None
+
+        for batch in batches:
+            out = {"path": [], "header": [], "error": []}
+            for path in batch["path"]:
+                try:
+                    header, error = first_line(path), None
+                except Exception as e:
+                    header, error = None, f"{type(e).__name__}: {e}"
+                out["path"].append(path)
+                out["header"].append(header)
+                out["error"].append(error)
+            yield pd.DataFrame(out)
+
+    return heads
+
+
+def first_lines(spark: SparkSession, paths: Sequence[str], sample_bytes: int = 65_536) -> DataFrame:
+    """(path, header) for every file with a non-blank line.
+
+    Files are spread over tasks and each task reads only the head of its
+    files, so finding headers costs a few kilobytes per file, not a second
+    pass over the data. Files the head reader cannot open fall back to the
+    text scan.
+    """
+    listing = spark.createDataFrame([(p,) for p in paths], "path string")
+    heads = listing.mapInPandas(
+        _head_reader(sample_bytes, 64 * sample_bytes), "path string, header string, error string"
+    ).checkpoint()
+    failed = [r["path"] for r in heads.where(F.col("error").isNotNull()).select("path").collect()]
+    found = heads.where(F.col("header").isNotNull()).select("path", "header")
+    if failed:
+        found = found.unionByName(first_lines_by_scan(spark, failed))
+    return found
+
+
+def split_header(header: str) -> list[str]:
     return [h.strip('"') for h in header.lstrip(BOM).rstrip("\r").split(",")]
 
 
@@ -77,7 +147,7 @@ def read_csv_tree(
     parts = []
     names_seen: list[str] = []
     for header, files in sorted(groups.items()):
-        names = _split_header(header)
+        names = split_header(header)
         for n in names:
             if n not in names_seen:
                 names_seen.append(n)
