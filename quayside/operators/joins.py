@@ -20,7 +20,15 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, known_max_rows: int | None = None) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``limit`` rows.
+
+    ``known_max_rows`` is a proven upper bound (for example the number of
+    files in the zone for a table with one row per file); when it is under
+    the limit no count is needed. Otherwise the table is stored and counted.
+    """
+    if known_max_rows is not None and known_max_rows <= limit:
+        return F.broadcast(df)
     stored = df.checkpoint()
     if stored.count() <= limit:
         return F.broadcast(stored)

@@ -23,12 +23,13 @@ from quayside.operators.duplicates import DUPLICATE_ROW_MESSAGE
 from quayside.operators.joins import bounded_broadcast
 
 
-def bind_lines(lines: DataFrame, accepted: DataFrame) -> DataFrame:
+def bind_lines(lines: DataFrame, accepted: DataFrame, max_files: int | None = None) -> DataFrame:
     """Data lines of accepted files with ``vals``: one value per header
     position (NULL for an empty or missing field). ``accepted`` holds one row
-    per file with ``names`` and the rule columns."""
+    per file with ``names`` and the rule columns; ``max_files`` is an upper
+    bound on its rows when one is known (the zone's file count)."""
     data = lines.where(F.col("line_no") >= 2).select("file_id", "line_no", "line")
-    joined = data.join(bounded_broadcast(accepted), "file_id")
+    joined = data.join(bounded_broadcast(accepted, known_max_rows=max_files), "file_id")
     raw = F.split(F.col("line"), ",", -1)
     vals = F.transform(
         F.sequence(F.lit(1), F.greatest(F.size("names"), F.lit(1))),
@@ -86,9 +87,9 @@ def exception_text(messages: Column) -> Column:
     return F.array_join(F.transform(present, lambda m: F.concat(F.lit("; "), m)), "")
 
 
-def annotate(bound: DataFrame) -> DataFrame:
+def annotate(bound: DataFrame, max_files: int | None = None) -> DataFrame:
     """Add ``exception`` to every bound line; no line is dropped."""
-    verdicts = bounded_broadcast(file_duplicate_verdicts(bound))
+    verdicts = bounded_broadcast(file_duplicate_verdicts(bound), known_max_rows=max_files)
     with_verdicts = bound.join(verdicts, "file_id", "left")
     dup_row = F.when(F.col("dup_row"), F.lit(DUPLICATE_ROW_MESSAGE))
     dup_key = F.when(F.col("dup_key"), F.concat(F.lit("Duplicate "), F.col("primary_key"), F.lit(" detected")))

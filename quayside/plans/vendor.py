@@ -30,6 +30,21 @@ class VendorInputs:
         self.lines = read_table(spark, tables_dir, "vendor_lines")
         self.rules_df = read_rules_table(spark, f"{tables_dir.rstrip('/')}/vendor_rules.parquet")
         self.rules = collect_rules(self.rules_df)
+        self._listed_files: int | None = None
+
+    @property
+    def max_files(self) -> int:
+        """Objects in the landing listing: an upper bound on any table with
+        one row per delivered file (counted once, from the listing only)."""
+        if self._listed_files is None:
+            self._listed_files = self.landed.count()
+        return self._listed_files
+
+    def annotate(self, bound: DataFrame) -> DataFrame:
+        return vr.annotate(bound, self.max_files)
+
+    def bind(self, files: DataFrame) -> DataFrame:
+        return vr.bind_lines(self.lines, files, self.max_files)
 
     def manifest(self) -> DataFrame:
         return fc.manifest(self.landed, self.lines)
@@ -48,7 +63,7 @@ class VendorInputs:
         return self.gate_zone().where(F.col("errors") == "").drop("path", "errors")
 
     def bound_accepted(self) -> DataFrame:
-        return vr.bind_lines(self.lines, self.accepted_zone_files())
+        return self.bind(self.accepted_zone_files())
 
     def data_line_counts(self) -> DataFrame:
         return self.lines.where(F.col("line_no") >= 2).groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"))
@@ -158,9 +173,13 @@ def file_gate_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- row rules over accepted files ---------------------------------------------
 
+def _annotated_zone(v: VendorInputs) -> DataFrame:
+    return v.annotate(v.bound_accepted())
+
+
 def vendor_row_exceptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every data line of an accepted delivery with its exception text."""
-    return vr.annotate(VendorInputs(spark, tables_dir).bound_accepted()).select("file_id", "line_no", "exception")
+    return _annotated_zone(VendorInputs(spark, tables_dir)).select("file_id", "line_no", "exception")
 
 
 def vendor_date_castable(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,7 +231,7 @@ def read_vendor_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = _zone_manifest(v).where(
         F.col("non_empty") & F.col("unreadable_reason").isNull() & F.col("bytes_match_name")
     ).select("file_id", "names")
-    cells = vr.field_cells(vr.bind_lines(v.lines, files))
+    cells = vr.field_cells(v.bind(files))
     return cells.select(
         "file_id", "line_no", F.col("col.n").alias("field_name"), F.col("col.v").alias("field_value")
     )
@@ -288,7 +307,7 @@ def vendor_intake_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     _write_log(gated.select(F.col("input_path").alias("file_path"), "errors"), f"{root}/error_log")
     accepted = gated.where(F.col("errors") == "")
     files = accepted.drop("request_id", "input_path", "requested_at", "errors").dropDuplicates(["file_id"])
-    annotated = vr.annotate(vr.bind_lines(v.lines, files))
+    annotated = v.annotate(v.bind(files))
     per_request = annotated.select("file_id", "line_no", "names", "vals", "priority", "exception").join(
         bounded_broadcast(accepted.select("request_id", "file_id")), "file_id"
     )
@@ -313,7 +332,7 @@ def vendor_intake_manifest_job(spark: SparkSession, tables_dir: str) -> DataFram
     verdicts = _zone_verdicts(v).checkpoint()
     _write_log(verdicts, f"{root}/error_log")
     accepted = verdicts.where(F.col("errors") == "").drop("file_path", "errors", "modified_at", "vendor")
-    annotated = vr.annotate(vr.bind_lines(v.lines, accepted))
+    annotated = v.annotate(v.bind(accepted))
     _write_annotated(annotated, v.rules, f"{root}/rows", ("file_id", "line_no"))
     counts = annotated.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("data_rows"),
@@ -343,7 +362,7 @@ def write_vendor_output_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     exceptions back: '' stays '', surrounding spaces stay."""
     v = VendorInputs(spark, tables_dir)
     root = fresh_dir(spark, "vendor_output")
-    annotated = vr.annotate(v.bound_accepted())
+    annotated = v.annotate(v.bound_accepted())
     written = _write_annotated(annotated, v.rules, root, ("file_id", "line_no"))
     return _read_annotated(spark, written, ("file_id", "line_no"), ("bigint", "int"))
 
@@ -485,7 +504,7 @@ def vendor_exception_counts_by_day(spark: SparkSession, tables_dir: str) -> Data
     kind of message. Lines are reduced per file first, so only one partial
     row per file meets the file listing."""
     v = VendorInputs(spark, tables_dir)
-    annotated = vr.annotate(v.bound_accepted())
+    annotated = v.annotate(v.bound_accepted())
     exc = F.col("exception")
 
     def lines_with(pattern: str):
