@@ -87,10 +87,30 @@ def exception_text(messages: Column) -> Column:
     return F.array_join(F.transform(present, lambda m: F.concat(F.lit("; "), m)), "")
 
 
-def annotate(bound: DataFrame, max_files: int | None = None) -> DataFrame:
-    """Add ``exception`` to every bound line; no line is dropped."""
-    verdicts = bounded_broadcast(file_duplicate_verdicts(bound), known_max_rows=max_files)
-    with_verdicts = bound.join(verdicts, "file_id", "left")
+def row_duplicate_marks(bound: DataFrame) -> DataFrame:
+    """Row scope: (file_id, vals, dup_row, dup_key) per distinct line, true
+    only where that line or its key repeats within the file."""
+    key = field(F.col("primary_key"))
+    rows = bound.groupBy("file_id", "vals", key.alias("key")).agg(F.count(F.lit(1)).alias("n"))
+    keys = rows.groupBy("file_id", "key").agg(F.sum("n").alias("key_rows"))
+    return rows.join(keys, ["file_id", "key"], "left").select(
+        "file_id", "vals", (F.col("n") > 1).alias("dup_row"), (F.col("key_rows") > 1).alias("dup_key")
+    )
+
+
+def annotate(bound: DataFrame, max_files: int | None = None, scope: str = "file") -> DataFrame:
+    """Add ``exception`` to every bound line; no line is dropped.
+
+    ``scope='file'`` (default) marks every line of a file that has a
+    repeated line or key; ``scope='row'`` marks only the repeated lines.
+    """
+    if scope == "row":
+        with_verdicts = bound.join(row_duplicate_marks(bound), ["file_id", "vals"], "left")
+    elif scope == "file":
+        verdicts = bounded_broadcast(file_duplicate_verdicts(bound), known_max_rows=max_files)
+        with_verdicts = bound.join(verdicts, "file_id", "left")
+    else:
+        raise ValueError(f"scope must be 'file' or 'row', not {scope!r}")
     dup_row = F.when(F.col("dup_row"), F.lit(DUPLICATE_ROW_MESSAGE))
     dup_key = F.when(F.col("dup_key"), F.concat(F.lit("Duplicate "), F.col("primary_key"), F.lit(" detected")))
     messages = F.concat(date_messages(), F.array(dup_row, dup_key), mandatory_messages())

@@ -294,17 +294,27 @@ def vendor_intake_error_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored
 
 
-def vendor_intake_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+class FileValidationFailed(RuntimeError):
+    """A delivery failed the file gate and the run was asked to stop."""
+
+
+def vendor_intake_job(spark: SparkSession, tables_dir: str, fail_fast: bool = False) -> DataFrame:
     """Gate each request's delivery, annotate the rows of accepted ones.
 
     Reruns of a path are separate runs but share one annotation of the file:
     rows are annotated per accepted file, then fanned out to its requests.
+    With ``fail_fast`` the run stops after logging, before any row is
+    written, when a delivery failed its gate.
     """
     v = VendorInputs(spark, tables_dir)
     root = fresh_dir(spark, "intake")
     requests = read_table(spark, tables_dir, "intake_requests")
     gated = fc.gate(requests, "input_path", v.manifest(), v.rules_df, v.rules).checkpoint()
     _write_log(gated.select(F.col("input_path").alias("file_path"), "errors"), f"{root}/error_log")
+    if fail_fast:
+        failed = gated.where(F.col("errors") != "").select("errors").first()
+        if failed is not None:
+            raise FileValidationFailed(f"File validation failed: {failed['errors']}")
     accepted = gated.where(F.col("errors") == "")
     files = accepted.drop("request_id", "input_path", "requested_at", "errors").dropDuplicates(["file_id"])
     annotated = v.annotate(v.bind(files))

@@ -110,3 +110,19 @@ def test_exception_counts_by_day(spark, tables):
     assert sum(r.duplicate_key_rows for r in rows) == 6
     assert sum(r.mandatory_null_rows for r in rows) == 1
     assert sum(r.flagged_rows for r in rows) == 2 + 3 + 3
+
+
+def test_row_scope_marks_only_repeated_lines(spark, tables):
+    from quayside.operators import vendor_rows as vr
+
+    v = vendor.VendorInputs(spark, tables)
+    got = {(r.file_id, r.line_no): r.exception for r in vr.annotate(v.bound_accepted(), scope="row").collect()}
+    assert got[(3, 2)] == got[(3, 3)] == "; Duplicate row detected; Duplicate id detected"
+    assert got[(3, 4)] == ""
+    assert got[(2, 2)] == got[(2, 3)] == "; Duplicate id detected" and got[(2, 4)] == ""
+    assert got[(1, 4)] == "; born: Invalid date format. Expected yyyy-MM-dd"
+
+
+def test_fail_fast_stops_before_rows(spark, tables):
+    with pytest.raises(vendor.FileValidationFailed, match="^File validation failed: "):
+        vendor.vendor_intake_job(spark, tables, fail_fast=True)
