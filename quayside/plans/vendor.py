@@ -16,7 +16,7 @@ from quayside.operators import files as fc
 from quayside.operators import vendor_rows as vr
 from quayside.operators.joins import bounded_broadcast
 from quayside.session import fresh_dir
-from quayside.sinks.files import read_csv, write_csv
+from quayside.sinks.files import append_error_log, read_csv, write_csv
 from quayside.sources.rules import collect_rules, read_rules_table
 from quayside.sources.tables import read_table
 
@@ -277,11 +277,6 @@ def _read_annotated(spark: SparkSession, paths: list[str], keys: tuple[str, str]
     return out
 
 
-def _write_log(log: DataFrame, path: str) -> None:
-    """Append headerless (file_path, errors) lines; an accepted file logs ''."""
-    write_csv(log.select("file_path", "errors"), path, header=False)
-
-
 def vendor_intake_error_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One log line per intake request: path as requested and its gate error."""
     v = VendorInputs(spark, tables_dir)
@@ -290,7 +285,7 @@ def vendor_intake_error_log(spark: SparkSession, tables_dir: str) -> DataFrame:
         "request_id", F.col("input_path").alias("file_path"), "errors"
     )
     stored = gated.checkpoint()
-    _write_log(stored, f"{fresh_dir(spark, 'intake')}/error_log")
+    append_error_log(stored, f"{fresh_dir(spark, 'intake')}/error_log")
     return stored
 
 
@@ -310,7 +305,7 @@ def vendor_intake_job(spark: SparkSession, tables_dir: str, fail_fast: bool = Fa
     root = fresh_dir(spark, "intake")
     requests = read_table(spark, tables_dir, "intake_requests")
     gated = fc.gate(requests, "input_path", v.manifest(), v.rules_df, v.rules).checkpoint()
-    _write_log(gated.select(F.col("input_path").alias("file_path"), "errors"), f"{root}/error_log")
+    append_error_log(gated.select(F.col("input_path").alias("file_path"), "errors"), f"{root}/error_log")
     if fail_fast:
         failed = gated.where(F.col("errors") != "").select("errors").first()
         if failed is not None:
@@ -340,7 +335,7 @@ def vendor_intake_manifest_job(spark: SparkSession, tables_dir: str) -> DataFram
     v = VendorInputs(spark, tables_dir)
     root = fresh_dir(spark, "intake_manifest")
     verdicts = _zone_verdicts(v).checkpoint()
-    _write_log(verdicts, f"{root}/error_log")
+    append_error_log(verdicts, f"{root}/error_log")
     accepted = verdicts.where(F.col("errors") == "").drop("file_path", "errors", "modified_at", "vendor")
     annotated = v.annotate(v.bind(accepted))
     _write_annotated(annotated, v.rules, f"{root}/rows", ("file_id", "line_no"))

@@ -53,6 +53,11 @@ def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "append
     )
 
 
+def append_error_log(log: DataFrame, path: str) -> None:
+    """Append headerless (file_path, errors) lines; an accepted file logs ''."""
+    write_csv(log.select("file_path", "errors"), path, header=False)
+
+
 def read_csv(
     spark: SparkSession,
     paths: str | Sequence[str],
