@@ -59,7 +59,7 @@ def file_duplicate_verdicts(bound: DataFrame) -> DataFrame:
     )
 
 
-def date_messages(invalid_messages: bool = True) -> Column:
+def date_messages() -> Column:
     """Per date_columns entry: its message, or NULL when the value passes."""
     def one(dc: Column) -> Column:
         value = field(dc["column"])
@@ -69,7 +69,7 @@ def date_messages(invalid_messages: bool = True) -> Column:
             F.concat(dc["column"], F.lit(": Invalid date format. Expected "), dc["format"]),
         )
         absent = F.concat(dc["column"], F.lit(": Failed to parse date"))
-        return F.when(present, invalid if invalid_messages else F.lit(None).cast("string")).otherwise(absent)
+        return F.when(present, invalid).otherwise(absent)
 
     return F.transform(F.col("date_columns"), one)
 
