@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.operators.joins import bounded_broadcast
+
 
 def top_keys(df: DataFrame, key: str, by: str, k: int = 10) -> DataFrame:
     """The k keys with most rows (ties by key, binary order), with the number
@@ -71,7 +73,7 @@ def approx_distinct_per_group(
 def _exact_when_small(present: DataFrame, est: DataFrame, group: str, value: str, exact_below: int) -> DataFrame:
     small = est.where(F.col("est") < 2 * exact_below).select(group)
     exact = (
-        present.join(F.broadcast(small), group, "left_semi")
+        present.join(bounded_broadcast(small), group, "left_semi")
         .groupBy(group, value)
         .agg(F.lit(1).alias("one"))
         .groupBy(group)
@@ -101,11 +103,10 @@ def approx_distinct_via_files(
     per_file = present.groupBy("file_id").agg(F.hll_sketch_agg(value, SKETCH_LG_K).alias("sk"))
     per_group = per_file.join(file_groups, "file_id").groupBy(group).agg(F.hll_union_agg("sk").alias("sk"))
     est = per_group.select(group, F.hll_sketch_estimate("sk").alias("est"))
-    small_files = file_groups.join(
-        F.broadcast(est.where(F.col("est") < 2 * exact_below).select(group)), group, "left_semi"
-    )
+    small_groups = bounded_broadcast(est.where(F.col("est") < 2 * exact_below).select(group))
+    small_files = file_groups.join(small_groups, group, "left_semi")
     exact = (
-        present.join(F.broadcast(small_files), "file_id")
+        present.join(bounded_broadcast(small_files), "file_id")
         .groupBy(group, value)
         .agg(F.lit(1).alias("one"))
         .groupBy(group)
