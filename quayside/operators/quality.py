@@ -117,14 +117,16 @@ CURATED_COLUMNS = (
 )
 
 
-def curate(df: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+def curate(df: DataFrame, as_of: dt.date | str | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Rename and type valid rows for the curated zone; email is dropped.
 
     Partition values come from the processing date, never from the data.
+    ``keep`` names extra columns to carry through (e.g. a run id).
     """
     day = as_of_literal(as_of)
     dob = iso_date(F.col("dob"))
     return df.select(
+        *[F.col(c) for c in keep],
         F.col("emp_id").cast("string").alias("employee_id"),
         F.col("emp_name").alias("employee_name"),
         dob.alias("date_of_birth"),

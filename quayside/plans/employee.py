@@ -17,7 +17,7 @@ from quayside.functions.dates import iso_date, utc_date
 from quayside.functions.text import parse_decimal
 from quayside.operators import quality as q
 from quayside.session import fresh_dir
-from quayside.sinks.files import append_partitioned, run_path, write_run
+from quayside.sinks.files import append_partitioned, run_path, write_run, write_run_partitions
 from quayside.sources.runs import PROCESSED_COLUMNS, read_parquet_or_none, read_processed_runs
 from quayside.sources.tables import read_table
 
@@ -134,13 +134,15 @@ def run_curate_job(
     run_paths: list[str] | None = None,
 ) -> bool:
     """Read processed runs (all, or the given ones), keep valid rows, curate
-    and append them under the processing date's partition. Returns whether
-    anything was written."""
+    and add them under the processing date's partition, one ``run_id``
+    sub-folder per processed run. Each run's sub-folder is replaced on
+    replay (dynamic partition overwrite) and other runs, of the same day or
+    earlier days, are never touched. Returns whether anything was written."""
     processed = read_processed_runs(spark, processed_root, run_paths)
-    curated = q.curate(q.filter_valid(processed), as_of)
+    curated = q.curate(q.filter_valid(processed), as_of, keep=("run_id",))
     if curated.isEmpty():
         return False
-    append_partitioned(curated, curated_root)
+    write_run_partitions(curated, curated_root)
     return True
 
 

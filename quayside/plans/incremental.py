@@ -19,7 +19,7 @@ from quayside.operators import incremental as inc
 from quayside.plans.employee import ALL_FLAGS_PASS, EMPLOYEE_FLAGS_SQL, curated_rows_sql
 from quayside.operators import quality as q
 from quayside.session import fresh_dir
-from quayside.sinks.files import write_run
+from quayside.sinks.files import write_run, write_run_partitions
 from quayside.sources.runs import PROCESSED_COLUMNS
 from quayside.sources.tables import read_table
 
@@ -108,14 +108,7 @@ class IncrementalFlagJob:
         )
         if curated.isEmpty():
             return None
-        # Dynamic overwrite of this run's own sub-partition: a replay replaces
-        # it, other runs of the same day stay.
-        (
-            curated.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("year", "month", "day", "run_id")
-            .parquet(curated_root)
-        )
+        write_run_partitions(curated, curated_root)
         d = as_of
         return f"{curated_root}/year={d.year}/month={d.month}/day={d.day}/run_id={run_id}"
 

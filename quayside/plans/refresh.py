@@ -68,7 +68,9 @@ def refresh_employees(
     )
     stage(
         "register curated zone",
-        lambda: catalog.register_parquet_zone(spark, layout.curated_table, layout.curated_root, ("year", "month", "day")),
+        lambda: catalog.register_parquet_zone(
+            spark, layout.curated_table, layout.curated_root, ("year", "month", "day", "run_id")
+        ),
     )
     return spark.table(layout.curated_table).select(*q.CURATED_COLUMNS)
 

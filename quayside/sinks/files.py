@@ -40,6 +40,19 @@ def append_partitioned(df: DataFrame, root: str, by: Sequence[str] = ("year", "m
     )
 
 
+def write_run_partitions(df: DataFrame, root: str, by: Sequence[str] = ("year", "month", "day", "run_id")) -> None:
+    """Write under ``year=/month=/day=/run_id=`` folders, replacing only the
+    (day, run) folders present in ``df``: a replayed run overwrites itself,
+    every other run stays."""
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+        .partitionBy(*by)
+        .parquet(root)
+    )
+
+
 def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "append") -> None:
     """Write CSV keeping empty strings (as "") and surrounding spaces."""
     (

@@ -67,3 +67,19 @@ def test_replayed_run_overwrites_its_directory(spark, scratch):
     write_run(df, scratch, 5)
     write_run(df.limit(1), scratch, 6)
     assert spark.read.parquet(scratch).count() == 3
+
+
+def test_curating_a_run_twice_replaces_it(spark, scratch):
+    from quayside.plans.employee import run_curate_job
+
+    flagged = spark.createDataFrame(
+        [(1, "1", "Ann", "2000-01-01", None, None, 1, 1, 1), (1, "2", "Bob", "x", None, None, 1, 1, 0)],
+        "file_id bigint, emp_id string, emp_name string, dob string, email string, salary string, "
+        "emp_name_null_check_flag int, emp_name_char_check_flag int, dob_date_check_flag int",
+    )
+    write_run(flagged, f"{scratch}/processed", 1)
+    write_run(flagged, f"{scratch}/processed", 2)
+    run_curate_job(spark, f"{scratch}/processed", f"{scratch}/curated")
+    run_curate_job(spark, f"{scratch}/processed", f"{scratch}/curated", run_paths=[f"{scratch}/processed/run_id=2"])
+    back = spark.read.parquet(f"{scratch}/curated")
+    assert sorted((r.run_id, r.employee_id) for r in back.collect()) == [(1, "1"), (2, "1")]
