@@ -41,14 +41,21 @@ class VendorIntakeStream:
 
     def _batch(self, batch: DataFrame, batch_id: int) -> None:
         zone = batch.where(F.col("file_path").startswith(fc.VENDOR_ZONE))
-        files = fc.manifest(zone, self.lines)
+        # A micro-batch holds a bounded number of listing records; their ids go
+        # to the line scan as an IN filter, so Parquet statistics can skip
+        # row groups of other files instead of joining the whole table.
+        ids = [r["file_id"] for r in zone.select("file_id").collect()]
+        if not ids:
+            return
+        lines = self.lines.where(F.col("file_id").isin(ids))
+        files = fc.manifest(zone, lines)
         gated = fc.gate(zone.select(F.col("file_path").alias("path")), "path", files, self.rules_df, self.rules)
         verdict_path = run_path(f"{self.out_root}/verdicts", batch_id)
         gated.withColumnRenamed("path", "file_path").write.mode("overwrite").parquet(verdict_path)
         verdicts = self.spark.read.parquet(verdict_path)
         write_csv(verdicts.select("file_path", "errors"), run_path(f"{self.out_root}/error_log", batch_id), header=False, mode="overwrite")
         accepted = verdicts.where(F.col("errors") == "").drop("file_path", "errors", "modified_at", "vendor")
-        annotated = vr.annotate(vr.bind_lines(self.lines, accepted))
+        annotated = vr.annotate(vr.bind_lines(lines, accepted, len(ids)), len(ids))
         annotated.select("file_id", "line_no", "priority", "exception").write.mode("overwrite").parquet(
             run_path(f"{self.out_root}/rows", batch_id)
         )
