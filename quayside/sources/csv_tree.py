@@ -74,7 +74,7 @@ def _head_reader(sample_bytes: int, max_bytes: int):
             with open_stream(path) as raw:
                 stream = gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else raw
                 data = b""
-                while len(data) < max_bytes:
+                while True:
                     chunk = stream.read(sample_bytes)
                     if not chunk:
                         break
@@ -83,6 +83,9 @@ def _head_reader(sample_bytes: int, max_bytes: int):
                     for line in lines[:-1]:
                         if line.strip(b" \t"):
                             return line.decode("utf-8", "replace")
+                    if len(data) >= max_bytes:
+                        # Leave very long heads to the text scan.
+                        raise ValueError(f"no line break in the first {max_bytes} bytes")
                 tail = re.split(rb"\r\n|\r|\n", data)[-1] if data else b""
                 return tail.decode("utf-8", "replace") if tail.strip(b" \t") else None
 

@@ -119,3 +119,14 @@ def test_refresh_curates_and_registers(spark, scratch):
     assert sorted(r.employee_id for r in first.collect()) == ["1", "3", "5"]
     again = refresh_employees(spark, layout, _listing(spark))
     assert again.count() == 3, "a rerun with no new file curates nothing new"
+
+
+def test_long_first_line_falls_back_to_scan(spark, scratch):
+    from quayside.sources.csv_tree import first_lines
+
+    path = os.path.join(scratch, "wide.csv")
+    header = ",".join(f"c{i}" for i in range(2000))
+    with open(path, "w") as fh:
+        fh.write("\n\n" + header + "\n1,2\n")
+    got = {r.path.rsplit("/", 1)[-1]: r.header for r in first_lines(spark, [path], sample_bytes=64).collect()}
+    assert got == {"wide.csv": header}

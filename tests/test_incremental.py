@@ -7,6 +7,7 @@ from quayside.plans.incremental import IncrementalFlagJob
 from quayside.sinks.files import write_run
 
 T = dt.datetime(2025, 1, 1)
+# Made-up listing, rows and run history for the tests.
 LANDED = [
     (1, "landing/emp/2025/01/01/emp-data-20250101-1.csv", 10, T, "none"),
     (2, "landing/emp/2025/01/02/emp-data-20250102-2.csv", 10, T, "none"),
