@@ -533,3 +533,23 @@ def vendor_exception_counts_by_day(spark: SparkSession, tables_dir: str) -> Data
         F.count(F.lit(1)).alias("files"),
         *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
     )
+
+
+def vendor_header_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Header variants each vendor has delivered: per routed vendor and
+    distinct header (line 1, byte-order mark dropped, exact text), the files
+    carrying it, first and last landing, and whether it equals the rule's
+    expected header set (any order). Plain-text reads of gzip bytes carry
+    no usable header and are left out."""
+    v = VendorInputs(spark, tables_dir)
+    m = _zone_manifest(v).where(F.col("non_empty") & F.col("unreadable_reason").isNull() & (F.size("names") > 0))
+    routed = fc.with_rule(m, v.rules_df, v.rules, F.col("name")).where(F.col("priority").isNotNull())
+    conforms = (F.size(fc.missing_headers(F.col("names"), F.col("expected_headers"))) == 0) & (
+        F.size(fc.unexpected_columns(F.col("names"), F.col("expected_headers"))) == 0
+    )
+    return routed.groupBy("vendor", F.array_join("names", ",").alias("header")).agg(
+        F.count(F.lit(1)).alias("files"),
+        F.min("modified_at").alias("first_landed_at"),
+        F.max("modified_at").alias("last_landed_at"),
+        F.bool_and(conforms).alias("conforms"),
+    )

@@ -126,3 +126,11 @@ def test_row_scope_marks_only_repeated_lines(spark, tables):
 def test_fail_fast_stops_before_rows(spark, tables):
     with pytest.raises(vendor.FileValidationFailed, match="^File validation failed: "):
         vendor.vendor_intake_job(spark, tables, fail_fast=True)
+
+
+def test_header_drift(spark, tables):
+    got = {r.header: (r.files, r.conforms) for r in vendor.vendor_header_drift(spark, tables).collect()}
+    assert got["id,name,born"][1] is True
+    assert got["name,born,id"] == (1, True)
+    assert got["id,name,extra"] == (1, False)
+    assert got["id,name,born,extra"] == (1, False)
