@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.text import file_name, py_list_repr
+from quayside.operators.joins import bounded_broadcast
 
 VENDOR_ZONE = "landing/vendor/"
 BOM = "\ufeff"  # byte-order mark some writers put before the header
@@ -47,7 +48,7 @@ def header_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") == 1).select("file_id", F.col("line").alias("header_line"))
 
 
-def manifest(landed: DataFrame, lines: DataFrame) -> DataFrame:
+def manifest(landed: DataFrame, lines: DataFrame, max_files: int | None = None) -> DataFrame:
     """One row per landed object with what the file checks need.
 
     read_as_gzip: the name says gzip. unreadable: a gzip read of bytes that
@@ -73,7 +74,7 @@ def manifest(landed: DataFrame, lines: DataFrame) -> DataFrame:
         F.split(F.regexp_replace(F.col("header_line"), f"^{BOM}", ""), ",", -1),
     ).otherwise(F.array().cast("array<string>"))
     return (
-        landed.join(header_lines(lines), "file_id", "left")
+        landed.join(bounded_broadcast(header_lines(lines), known_max_rows=max_files), "file_id", "left")
         .select(
             "file_id", "file_path", "size_bytes", "modified_at", "stored_codec",
             name.alias("name"),
@@ -129,14 +130,23 @@ def gate_error(path: Column, name: Column) -> Column:
     )
 
 
-def gate(paths: DataFrame, path_col: str, files: DataFrame, rules_df: DataFrame, rules: list[dict]) -> DataFrame:
+def gate(
+    paths: DataFrame,
+    path_col: str,
+    files: DataFrame,
+    rules_df: DataFrame,
+    rules: list[dict],
+    max_files: int | None = None,
+) -> DataFrame:
     """Route and check requested paths against the manifest.
 
     Adds ``errors`` (first failure or '') and keeps the manifest and rule
-    columns for later stages. Paths are compared as exact text.
+    columns for later stages. Paths are compared as exact text. The manifest
+    (one row per landed object, at most ``max_files`` when known) is
+    broadcast behind a size check.
     """
     name = file_name(F.col(path_col))
     routed = with_rule(paths.withColumn("_req_name", name), rules_df, rules, F.col("_req_name"))
-    listing = files.drop("name").withColumnRenamed("file_path", "_listed_path")
+    listing = bounded_broadcast(files.drop("name").withColumnRenamed("file_path", "_listed_path"), known_max_rows=max_files)
     joined = routed.join(listing, routed[path_col] == listing["_listed_path"], "left").drop("_listed_path")
     return joined.withColumn("errors", gate_error(F.col(path_col), F.col("_req_name"))).drop("_req_name")

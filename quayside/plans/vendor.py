@@ -47,7 +47,10 @@ class VendorInputs:
         return vr.bind_lines(self.lines, files, self.max_files)
 
     def manifest(self) -> DataFrame:
-        return fc.manifest(self.landed, self.lines)
+        return fc.manifest(self.landed, self.lines, self.max_files)
+
+    def gate(self, paths: DataFrame, path_col: str) -> DataFrame:
+        return fc.gate(paths, path_col, self.manifest(), self.rules_df, self.rules, self.max_files)
 
     def zone_files(self) -> DataFrame:
         """Vendor-zone listing rows."""
@@ -56,7 +59,7 @@ class VendorInputs:
     def gate_zone(self) -> DataFrame:
         """Gate every vendor-zone file by its own path."""
         paths = self.zone_files().select(F.col("file_path").alias("path"))
-        return fc.gate(paths, "path", self.manifest(), self.rules_df, self.rules)
+        return self.gate(paths, "path")
 
     def accepted_zone_files(self) -> DataFrame:
         """One row per accepted vendor-zone file with header names and rule."""
@@ -167,7 +170,7 @@ def file_gate_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First file-level error per distinct requested path ('' = accepted)."""
     v = VendorInputs(spark, tables_dir)
     paths = read_table(spark, tables_dir, "intake_requests").select("input_path").distinct()
-    gated = fc.gate(paths, "input_path", v.manifest(), v.rules_df, v.rules)
+    gated = v.gate(paths, "input_path")
     return gated.select(F.col("input_path").alias("file_path"), "errors")
 
 
@@ -281,7 +284,7 @@ def vendor_intake_error_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One log line per intake request: path as requested and its gate error."""
     v = VendorInputs(spark, tables_dir)
     requests = read_table(spark, tables_dir, "intake_requests")
-    gated = fc.gate(requests, "input_path", v.manifest(), v.rules_df, v.rules).select(
+    gated = v.gate(requests, "input_path").select(
         "request_id", F.col("input_path").alias("file_path"), "errors"
     )
     stored = gated.checkpoint()
@@ -304,7 +307,7 @@ def vendor_intake_job(spark: SparkSession, tables_dir: str, fail_fast: bool = Fa
     v = VendorInputs(spark, tables_dir)
     root = fresh_dir(spark, "intake")
     requests = read_table(spark, tables_dir, "intake_requests")
-    gated = fc.gate(requests, "input_path", v.manifest(), v.rules_df, v.rules).checkpoint()
+    gated = v.gate(requests, "input_path").checkpoint()
     append_error_log(gated.select(F.col("input_path").alias("file_path"), "errors"), f"{root}/error_log")
     if fail_fast:
         failed = gated.where(F.col("errors") != "").select("errors").first()
