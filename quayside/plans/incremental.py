@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators import incremental as inc
-from quayside.plans.employee import ALL_FLAGS_PASS, EMPLOYEE_FLAGS_SQL, curated_rows_sql
 from quayside.operators import quality as q
+from quayside.operators.joins import bounded_broadcast
+from quayside.plans.employee import ALL_FLAGS_PASS, EMPLOYEE_FLAGS_SQL, curated_rows_sql
 from quayside.session import fresh_dir
 from quayside.sinks.files import write_run, write_run_partitions
 from quayside.sources.runs import PROCESSED_COLUMNS
@@ -41,8 +42,9 @@ def restart_pending_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _pending_rows(rows: DataFrame, pending: DataFrame) -> DataFrame:
-    # A semi join keeps every row of a pending file exactly once.
-    return rows.join(pending.select("file_id"), "file_id", "left_semi")
+    # A semi join keeps every row of a pending file exactly once; the pending
+    # list has one row per file, so it is broadcast behind the size check.
+    return rows.join(bounded_broadcast(pending.select("file_id")), "file_id", "left_semi")
 
 
 def empty_batch_guard(spark: SparkSession, tables_dir: str) -> DataFrame:

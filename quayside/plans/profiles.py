@@ -14,6 +14,7 @@ from quayside.functions.text import file_name, parse_decimal
 from quayside.operators import duplicates as dup
 from quayside.operators import identity, profiling
 from quayside.operators import quality as q
+from quayside.operators.joins import bounded_broadcast
 from quayside.operators.merge import merge_latest
 from quayside.plans.employee import AS_OF, flagged_rows
 from quayside.session import fresh_dir
@@ -154,7 +155,7 @@ def curated_latest_per_employee(spark: SparkSession, tables_dir: str) -> DataFra
     landed = read_table(spark, tables_dir, "landed_files").select(
         "file_id", F.col("modified_at").alias("source_modified_at")
     )
-    updates = valid.join(landed, "file_id").select(
+    updates = valid.join(bounded_broadcast(landed), "file_id").select(
         F.col("emp_id").alias("employee_id"),
         F.col("emp_name").alias("employee_name"),
         iso_date(F.col("dob")).alias("date_of_birth"),
