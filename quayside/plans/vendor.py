@@ -17,6 +17,7 @@ from quayside.operators import vendor_rows as vr
 from quayside.operators.joins import bounded_broadcast
 from quayside.session import fresh_dir
 from quayside.sinks.files import append_error_log, read_csv, write_csv
+from quayside.sources.delivery import lines_from_files, probe_deliveries
 from quayside.sources.rules import collect_rules, read_rules_table
 from quayside.sources.tables import read_table
 
@@ -24,13 +25,43 @@ from quayside.sources.tables import read_table
 class VendorInputs:
     """The tables one vendor run reads, with the rule set loaded once."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str | None = None):
         self.spark = spark
-        self.landed = read_table(spark, tables_dir, "landed_files")
-        self.lines = read_table(spark, tables_dir, "vendor_lines")
-        self.rules_df = read_rules_table(spark, f"{tables_dir.rstrip('/')}/vendor_rules.parquet")
-        self.rules = collect_rules(self.rules_df)
         self._listed_files: int | None = None
+        if tables_dir is not None:
+            self.landed = read_table(spark, tables_dir, "landed_files")
+            self.lines = read_table(spark, tables_dir, "vendor_lines")
+            self.rules_df = read_rules_table(spark, f"{tables_dir.rstrip('/')}/vendor_rules.parquet")
+            self.rules = collect_rules(self.rules_df)
+
+    @classmethod
+    def from_frames(cls, spark: SparkSession, landed: DataFrame, lines: DataFrame, rules_df: DataFrame) -> "VendorInputs":
+        """Inputs from frames: a listing with ``stored_codec``, delivered lines
+        and a normalised rule table (e.g. from :func:`from_landing_files`)."""
+        v = cls(spark)
+        v.landed, v.lines, v.rules_df = landed, lines, rules_df
+        v.rules = collect_rules(rules_df)
+        return v
+
+    @classmethod
+    def from_landing_files(
+        cls, spark: SparkSession, landing_root: str, listing: DataFrame, rules_df: DataFrame
+    ) -> "VendorInputs":
+        """Inputs from delivered files below ``landing_root``: ``listing``
+        has (file_id, file_path, size_bytes, modified_at) with paths relative
+        to the root. Each file's codec is probed from its bytes, and lines
+        are read for the files whose bytes match their name's codec."""
+        root = landing_root.rstrip("/")
+        files = listing.withColumn("path", F.concat(F.lit(root + "/"), F.col("file_path")))
+        vendor_files = files.where(F.col("file_path").startswith(fc.VENDOR_ZONE) & (F.col("size_bytes") > 0))
+        codecs = probe_deliveries(vendor_files).checkpoint()
+        landed = listing.join(codecs, "file_id", "left").withColumn(
+            "stored_codec", F.coalesce("stored_codec", F.lit("none"))
+        )
+        matching = vendor_files.join(codecs, "file_id").where(
+            (F.col("stored_codec") == "gzip") == F.col("file_path").endswith(".gz")
+        ).where(F.col("stored_codec") != "gzip_corrupt")
+        return cls.from_frames(spark, landed, lines_from_files(spark, matching), rules_df)
 
     @property
     def max_files(self) -> int:
@@ -335,8 +366,12 @@ def vendor_intake_manifest_job(spark: SparkSession, tables_dir: str) -> DataFram
     One bad file never stops the others: verdicts are rows, not exceptions.
     Row data is read only for accepted files.
     """
-    v = VendorInputs(spark, tables_dir)
-    root = fresh_dir(spark, "intake_manifest")
+    return run_manifest_job(VendorInputs(spark, tables_dir), fresh_dir(spark, "intake_manifest"))
+
+
+def run_manifest_job(v: VendorInputs, root: str) -> DataFrame:
+    """The manifest job over any vendor inputs (tables or delivered files),
+    writing its log and annotated rows below ``root``."""
     verdicts = _zone_verdicts(v).checkpoint()
     append_error_log(verdicts, f"{root}/error_log")
     accepted = verdicts.where(F.col("errors") == "").drop("file_path", "errors", "modified_at", "vendor")

@@ -57,22 +57,22 @@ def _head_reader(sample_bytes: int, max_bytes: int):
     pickles by value and needs nothing but pandas and pyarrow on executors."""
 
     def heads(batches):
-        import gzip
         import re
 
         import pandas as pd
         import pyarrow.fs as pafs
 
         def open_stream(path):
+            # A '.gz' name is decompressed, as Spark's readers do.
+            codec = "gzip" if path.endswith(".gz") else None
             if path.startswith("file:"):
-                return pafs.LocalFileSystem().open_input_stream(re.sub(r"^file:(//)?", "", path))
+                return pafs.LocalFileSystem().open_input_stream(re.sub(r"^file:(//)?", "", path), compression=codec)
             uri = re.sub(r"^s3[an]://", "s3://", path)
             fs, inner = pafs.FileSystem.from_uri(uri)
-            return fs.open_input_stream(inner)
+            return fs.open_input_stream(inner, compression=codec)
 
         def first_line(path):
-            with open_stream(path) as raw:
-                stream = gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else raw
+            with open_stream(path) as stream:
                 data = b""
                 while True:
                     chunk = stream.read(sample_bytes)

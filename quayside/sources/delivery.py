@@ -43,3 +43,77 @@ def read_delivery_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         (F.col("offset") + F.col("rid") - F.col("first_rid") + 1).cast("int").alias("line_no"),
         "line",
     )
+
+
+def _probe_reader(chunk_bytes: int):
+    """Per-partition function for mapInPandas: what each file's bytes are.
+    'gzip' for a gzip stream that decompresses to its end, 'gzip_corrupt'
+    for one that does not, 'none' for anything else. Self-contained so that
+    it pickles by value."""
+
+    def probe(batches):
+        import re
+        import zlib
+
+        import pandas as pd
+        import pyarrow.fs as pafs
+
+        def open_stream(path):
+            # Raw bytes: no decompression by file extension.
+            if path.startswith("file:"):
+                return pafs.LocalFileSystem().open_input_stream(re.sub(r"^file:(//)?", "", path), compression=None)
+            fs, inner = pafs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", path))
+            return fs.open_input_stream(inner, compression=None)
+
+        def codec(path):
+            with open_stream(path) as raw:
+                head = raw.read(chunk_bytes)
+                if not head.startswith(b"\x1f\x8b"):
+                    return "none"
+                inflater = zlib.decompressobj(16 + zlib.MAX_WBITS)
+                data = head
+                try:
+                    while data:
+                        inflater.decompress(data)
+                        while inflater.eof and inflater.unused_data:
+                            rest = inflater.unused_data
+                            inflater = zlib.decompressobj(16 + zlib.MAX_WBITS)
+                            inflater.decompress(rest)
+                        data = raw.read(chunk_bytes)
+                except zlib.error:
+                    return "gzip_corrupt"
+                return "gzip" if inflater.eof else "gzip_corrupt"
+
+        for batch in batches:
+            yield pd.DataFrame(
+                {"file_id": batch["file_id"], "stored_codec": [codec(p) for p in batch["path"]]}
+            )
+
+    return probe
+
+
+def probe_deliveries(files: DataFrame, chunk_bytes: int = 1 << 20) -> DataFrame:
+    """(file_id, stored_codec) for files given as (file_id, path).
+
+    Files are spread over tasks; plain files cost one small read, gzip files
+    are inflated to their end (output discarded) so that a cut stream shows.
+    Empty files are 'none'.
+    """
+    return files.select("file_id", "path").mapInPandas(
+        _probe_reader(chunk_bytes), "file_id bigint, stored_codec string"
+    )
+
+
+def lines_from_files(spark: SparkSession, files: DataFrame) -> DataFrame:
+    """Numbered lines (file_id, line_no, line) of files given as
+    (file_id, path), in the shape of the delivered-lines table. Give only
+    files that read cleanly under their name's codec."""
+    listed = files.select("file_id", "path").collect()
+    if not listed:
+        return spark.createDataFrame([], "file_id bigint, line_no int, line string")
+    ids = spark.createDataFrame([(r["file_id"], r["path"]) for r in listed], "file_id bigint, want string")
+    lines = read_delivery_lines(spark, [r["path"] for r in listed]).withColumn(
+        "want", F.regexp_replace("path", r"^file:(//)?", "")
+    )
+    ids = ids.withColumn("want", F.regexp_replace("want", r"^file:(//)?", ""))
+    return lines.join(bounded_broadcast(ids), "want").select("file_id", "line_no", "line")

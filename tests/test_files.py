@@ -130,3 +130,16 @@ def test_long_first_line_falls_back_to_scan(spark, scratch):
         fh.write("\n\n" + header + "\n1,2\n")
     got = {r.path.rsplit("/", 1)[-1]: r.header for r in first_lines(spark, [path], sample_bytes=64).collect()}
     assert got == {"wide.csv": header}
+
+
+def test_head_reader_reads_gzip_heads_without_falling_back(spark, scratch):
+    import gzip
+
+    from quayside.sources.csv_tree import _head_reader
+
+    path = os.path.join(scratch, "emp.csv.gz")
+    with open(path, "wb") as fh:
+        fh.write(gzip.compress(b"\nemp_id,emp_name\n1,A\n"))
+    df = spark.createDataFrame([(path,)], "path string")
+    row = df.mapInPandas(_head_reader(64, 4096), "path string, header string, error string").first()
+    assert row.error is None and row.header == "emp_id,emp_name"
