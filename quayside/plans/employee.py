@@ -18,8 +18,9 @@ from quayside.functions.text import parse_decimal
 from quayside.operators import quality as q
 from quayside.session import fresh_dir
 from quayside.sinks.files import append_partitioned, run_path, write_run, write_run_partitions
-from quayside.sources.runs import PROCESSED_COLUMNS, read_parquet_or_none, read_processed_runs
+from quayside.sources.runs import PROCESSED_COLUMNS, read_processed_runs
 from quayside.sources.tables import read_table
+from quayside.streaming.employee import CurateStream
 
 AS_OF = q.DEFAULT_AS_OF
 INPUT_COLUMNS = ("file_id",) + q.EMPLOYEE_COLUMNS
@@ -146,30 +147,6 @@ def run_curate_job(
     return True
 
 
-def curate_new_runs(
-    spark: SparkSession,
-    processed_root: str,
-    curated_root: str,
-    done_path: str,
-    as_of: dt.date | str = AS_OF,
-) -> list[int]:
-    """Curate the processed runs not curated before and record them as done
-    only after the append; returns the run ids taken (none: nothing written)."""
-    processed = read_parquet_or_none(spark, processed_root)
-    if processed is None:
-        return []
-    runs = {r["run_id"] for r in processed.select("run_id").distinct().collect()}
-    done = read_parquet_or_none(spark, done_path)
-    taken = set() if done is None else {r["run_id"] for r in done.collect()}
-    new = sorted(runs - taken)
-    if not new:
-        return []
-    paths = [run_path(processed_root, r) for r in new]
-    run_curate_job(spark, processed_root, curated_root, as_of, run_paths=paths)
-    spark.createDataFrame([(int(r),) for r in new], "run_id bigint").write.mode("append").parquet(done_path)
-    return new
-
-
 def flag_delivered_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flag every delivered row as it stands in the table and write the
     result as one processed run (the file-reading job is FlagStream)."""
@@ -191,14 +168,16 @@ def write_processed_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def emp_curate_job(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """Flag into a processed run, then curate the processed runs not yet
-    curated into year/month/day partitions and read the curated zone back."""
+    """Flag into a processed run, then curate the processed zone into
+    year/month/day partitions with the streaming file sink (each processed
+    file taken once, recorded only after its batch commits) and read the
+    curated zone back."""
     work = fresh_dir(spark, "curate_job")
-    processed_root, curated_root = f"{work}/processed", f"{work}/curated"
-    run_flag_job(flagged_rows(spark, tables_dir), processed_root, 1)
-    if not curate_new_runs(spark, processed_root, curated_root, f"{work}/curated_runs", as_of):
-        return q.curate(_valid(spark, tables_dir), as_of).limit(0)
-    return spark.read.parquet(curated_root).select(*q.CURATED_COLUMNS)
+    run_flag_job(flagged_rows(spark, tables_dir), f"{work}/processed", 1)
+    stream = CurateStream(spark, f"{work}/processed", f"{work}/curated", f"{work}/curate_checkpoint", as_of)
+    stream.run()
+    out = stream.output()
+    return out if out is not None else q.curate(_valid(spark, tables_dir), as_of).limit(0)
 
 
 def write_curated_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:

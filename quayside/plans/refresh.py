@@ -12,9 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators import quality as q
-from quayside.plans.employee import curate_new_runs
 from quayside.sources import catalog
-from quayside.streaming.employee import FlagStream
+from quayside.streaming.employee import CurateStream, FlagStream
 
 
 @dataclass
@@ -41,10 +40,10 @@ def refresh_employees(
 ) -> DataFrame:
     """Run all stages and return the curated table.
 
-    ``listing`` maps landed paths to file ids (see FlagStream). The flag
-    stage is an availableNow stream, so only files not taken before are
-    flagged; the curate stage takes only run directories it has not
-    curated yet (recorded after the append).
+    ``listing`` maps landed paths to file ids (see FlagStream). Both the
+    flag and the curate stage are availableNow streams with checkpoints, so
+    each run takes only files not taken before; the curated zone is written
+    by the file sink, whose commit log makes every batch land once.
     """
     raw_root = f"{layout.landing_root.rstrip('/')}/{layout.zone.strip('/')}"
 
@@ -60,17 +59,13 @@ def refresh_employees(
         spark, layout.landing_root, layout.zone, listing, f"{layout.state_root}/flag_checkpoint", layout.processed_root
     )
     stage("flag", flag.run)
-    stage(
-        "curate",
-        lambda: curate_new_runs(
-            spark, layout.processed_root, layout.curated_root, f"{layout.state_root}/curated_runs", as_of
-        ),
+    curate = CurateStream(
+        spark, layout.processed_root, layout.curated_root, f"{layout.state_root}/curate_checkpoint", as_of
     )
+    stage("curate", curate.run)
     stage(
         "register curated zone",
-        lambda: catalog.register_parquet_zone(
-            spark, layout.curated_table, layout.curated_root, ("year", "month", "day", "run_id")
-        ),
+        lambda: catalog.register_parquet_zone(spark, layout.curated_table, layout.curated_root, ("year", "month", "day")),
     )
     return spark.table(layout.curated_table).select(*q.CURATED_COLUMNS)
 

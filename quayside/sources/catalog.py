@@ -31,7 +31,10 @@ def register_parquet_zone(spark: SparkSession, table: str, location: str, partit
     cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
     parts = f" PARTITIONED BY ({', '.join(_quote(c) for c in partition_columns)})" if partition_columns else ""
     spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet{parts} LOCATION {_literal(location)}")
-    if partition_columns:
+    # A zone written by the streaming file sink is registered from its commit
+    # log (readers then see committed files only) and has no catalog
+    # partitions to recover.
+    if any(c.isPartition for c in spark.catalog.listColumns(table)):
         spark.catalog.recoverPartitions(table)
 
 
