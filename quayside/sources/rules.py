@@ -55,7 +55,8 @@ def collect_rules(rules: DataFrame) -> list[dict]:
     """The rules as plain dicts, in priority order, validated.
 
     Raises RuleLoadError on an oversized set, a repeated or missing priority,
-    a pattern Java regex cannot take, or a date format the checks cannot read.
+    a Python-only group in a pattern, or a date format the checks cannot
+    read (patterns are compiled by :func:`check_patterns`).
     """
     rows = rules.orderBy("priority").limit(MAX_RULES + 1).collect()
     if len(rows) > MAX_RULES:
@@ -79,11 +80,18 @@ def collect_rules(rules: DataFrame) -> list[dict]:
     return out
 
 
+def check_patterns(rules: DataFrame) -> None:
+    """Compile every file-name pattern with Java's regex engine (the one
+    routing uses), so a bad pattern fails the load, not a later job."""
+    rules.select(F.expr("'' rlike concat('^(?:', file_name_pattern, ')')")).collect()
+
+
 def read_rules_table(spark: SparkSession, path: str) -> DataFrame:
     """A rule table stored as Parquet, normalised; fails the whole load on error."""
     try:
         rules = normalise_rules(spark.read.parquet(path))
         collect_rules(rules)
+        check_patterns(rules)
         return rules
     except RuleLoadError:
         raise
@@ -107,6 +115,7 @@ def read_rules_json(spark: SparkSession, path: str) -> DataFrame:
         )
         rules = normalise_rules(exploded)
         collect_rules(rules)
+        check_patterns(rules)
         return rules
     except RuleLoadError:
         raise

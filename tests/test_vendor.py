@@ -134,3 +134,19 @@ def test_header_drift(spark, tables):
     assert got["name,born,id"] == (1, True)
     assert got["id,name,extra"] == (1, False)
     assert got["id,name,born,extra"] == (1, False)
+
+
+def test_rule_table_that_cannot_be_read_fails_the_load(spark, scratch):
+    from quayside.sources.rules import read_rules_table
+
+    with pytest.raises(RuleLoadError, match="^Failed to load config from "):
+        read_rules_table(spark, f"{scratch}/no_such_rules.parquet")
+
+
+def test_rule_with_a_bad_pattern_fails_the_load(spark, scratch):
+    path = f"{scratch}/rules.json"
+    with open(path, "w") as fh:
+        fh.write('[{"vendor": "a", "file_name_pattern": "a_(\\\\d+", "expected_headers": ["id"], "primary_key": "id",'
+                 ' "mandatory_fields": []}]')
+    with pytest.raises(RuleLoadError):
+        read_rules_json(spark, path)
