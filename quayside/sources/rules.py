@@ -21,12 +21,6 @@ RULE_ELEMENT = (
     "date_columns:array<struct<column:string,format:string>>,compression:string>"
 )
 
-RULE_COLUMNS = (
-    "priority", "vendor", "file_name_pattern", "expected_headers", "primary_key",
-    "mandatory_fields", "date_columns", "date_column_names", "compression",
-)
-
-
 class RuleLoadError(RuntimeError):
     """The rule set could not be read, parsed or validated."""
 
