@@ -84,3 +84,10 @@ def test_flag_plan_has_no_shuffle_or_python(spark):
     plan = _flags(spark)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_name_pattern_covers_the_whole_value(spark):
+    # A final line break must not slip past the end anchor.
+    df = spark.createDataFrame([("1", "Ann\n", "2000-01-01"), ("2", "Ann", "2000-01-01")], "emp_id string, emp_name string, dob string")
+    flags = {r.emp_id: r.emp_name_char_check_flag for r in q.flag_pattern(df, "emp_name", q.NAME_PATTERN).collect()}
+    assert flags == {"1": 0, "2": 1}
