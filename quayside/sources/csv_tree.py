@@ -172,3 +172,10 @@ def relative_path(path_col, base: str):
     cleaned = F.regexp_replace(path_col, r"^file:(//)?", "")
     base = base.rstrip("/") + "/"
     return F.when(cleaned.startswith(base), F.substring(cleaned, len(base) + 1, 1 << 20)).otherwise(cleaned)
+
+
+def with_path_partition(rows: DataFrame, root: str, column: str = "partition_0") -> DataFrame:
+    """Add the first sub-folder below ``root`` of each row's source file as
+    ``partition_0`` (NULL for files directly under the root)."""
+    rel = relative_path(F.col("source_path"), root.replace("file:", ""))
+    return rows.withColumn(column, F.when(F.instr(rel, "/") > 0, F.substring_index(rel, "/", 1)))

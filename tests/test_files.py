@@ -143,3 +143,14 @@ def test_head_reader_reads_gzip_heads_without_falling_back(spark, scratch):
     df = spark.createDataFrame([(path,)], "path string")
     row = df.mapInPandas(_head_reader(64, 4096), "path string, header string, error string").first()
     assert row.error is None and row.header == "emp_id,emp_name"
+
+
+def test_path_partition_from_source_files(spark, scratch):
+    from quayside.sources.csv_tree import with_path_partition
+
+    _write(scratch, FILES)
+    zone = f"{scratch}/{ZONE}"
+    paths = [r.path for r in list_files(spark, zone).collect()]
+    rows = with_path_partition(read_csv_tree(spark, paths, columns=q.EMPLOYEE_COLUMNS), zone)
+    got = {r.emp_id: r.partition_0 for r in rows.collect()}
+    assert got == {"1": "2024", "2": "2024", "3": "2024", "4": "2024", "5": "resend"}

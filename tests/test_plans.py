@@ -46,3 +46,11 @@ def test_shuffle_path_beyond_the_broadcast_bound_gives_same_rows(spark, scratch,
     got = {(r.file_id, r.line_no): r.exception for r in vr.annotate(bound).collect()}
     for key, expected in EXPECTED_EXCEPTIONS.items():
         assert got[key] == expected
+
+
+def test_curation_never_shuffles(spark, data_dir):
+    from quayside.operators import quality as q
+
+    path = os.path.join(data_dir, "sf0.001")
+    plan = _plan(q.curate(q.filter_valid(employee.flagged_rows(spark, path)), "2025-05-26"))
+    assert "Exchange" not in plan
