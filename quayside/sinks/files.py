@@ -77,6 +77,7 @@ def read_csv(
     schema: str | None = None,
     header: bool = True,
     keep_empty_strings: bool = True,
+    recursive: bool = False,
 ) -> DataFrame:
     """Read CSV as written by :func:`write_csv` (all text unless a schema is given).
 
@@ -91,6 +92,8 @@ def read_csv(
     )
     if keep_empty_strings:
         reader = reader.option("nullValue", CSV_NULL_MARKER)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", True)
     if schema is not None:
         reader = reader.schema(schema)
     if isinstance(paths, str):

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.sources.csv_tree import split_header, first_lines, list_files, relative_path
+from quayside.sources.csv_tree import file_heads, list_files, relative_path, split_header
 
 
 def _quote(name: str) -> str:
@@ -61,8 +61,16 @@ def discover_csv_zone(spark: SparkSession, root: str) -> DataFrame:
     then ``partition_0``, the first sub-folder below the root.
     """
     files = list_files(spark, root)
-    headers = first_lines(spark, [r["path"] for r in files.select("path").collect()])
-    ordered = headers.join(files, "path").orderBy("modificationTime", "path").select("header").collect()
+    heads = file_heads(spark, files.select("path")).join(files, "path")
+    # One row per distinct header with its earliest file: only header texts
+    # reach the driver, never the file list.
+    ordered = (
+        heads.groupBy("header")
+        .agg(F.min(F.struct("modificationTime", "path")).alias("first"))
+        .orderBy("first")
+        .select("header")
+        .collect()
+    )
     names: list[str] = []
     for row in ordered:
         for n in split_header(row["header"]):

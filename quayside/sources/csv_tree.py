@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.text import file_name
+from quayside.operators.joins import bounded_broadcast
 from quayside.sinks.files import read_csv
 
 BOM = "\ufeff"  # byte-order mark some writers put before the header
@@ -104,16 +105,16 @@ def _head_reader(sample_bytes: int, max_bytes: int):
     return heads
 
 
-def first_lines(spark: SparkSession, paths: Sequence[str], sample_bytes: int = 65_536) -> DataFrame:
-    """(path, header) for every file with a non-blank line.
+def file_heads(spark: SparkSession, files: DataFrame, sample_bytes: int = 65_536) -> DataFrame:
+    """(path, header) for every file of ``files`` (a ``path`` column) with a
+    non-blank line.
 
     Files are spread over tasks and each task reads only the head of its
     files, so finding headers costs a few kilobytes per file, not a second
-    pass over the data. Files the head reader cannot open fall back to the
-    text scan.
+    pass over the data. Files the head reader cannot open (rare) fall back to
+    the text scan.
     """
-    listing = spark.createDataFrame([(p,) for p in paths], "path string")
-    heads = listing.mapInPandas(
+    heads = files.select("path").mapInPandas(
         _head_reader(sample_bytes, 64 * sample_bytes), "path string, header string, error string"
     ).checkpoint()
     failed = [r["path"] for r in heads.where(F.col("error").isNotNull()).select("path").collect()]
@@ -123,48 +124,91 @@ def first_lines(spark: SparkSession, paths: Sequence[str], sample_bytes: int = 6
     return found
 
 
+def first_lines(spark: SparkSession, paths: Sequence[str], sample_bytes: int = 65_536) -> DataFrame:
+    """:func:`file_heads` for a list of paths."""
+    return file_heads(spark, spark.createDataFrame([(p,) for p in paths], "path string"), sample_bytes)
+
+
 def split_header(header: str) -> list[str]:
     return [h.strip('"') for h in header.lstrip(BOM).rstrip("\r").split(",")]
 
 
+def _header_names(header):
+    """Column form of :func:`split_header`."""
+    cleaned = F.regexp_replace(F.regexp_replace(header, f"^{BOM}", ""), r"\r$", "")
+    return F.transform(F.split(cleaned, ",", -1), lambda h: F.regexp_replace(h, r'^"+|"+$', ""))
+
+
+def _path_key(path):
+    return F.regexp_replace(path, r"^file:(//)?", "")
+
+
 def read_csv_tree(
     spark: SparkSession,
-    paths: Sequence[str],
+    source: str | Sequence[str],
     columns: Sequence[str] | None = None,
     keep_empty_strings: bool = True,
 ) -> DataFrame:
     """Read CSV files binding each by its own header; returns the union of
     their columns (or ``columns``) plus ``source_path``.
 
-    Files without a non-blank line give no rows. With ``keep_empty_strings``
-    a quoted empty field stays '' and only an empty field is NULL.
+    ``source`` is a root folder (read recursively; names starting '_' or '.'
+    are skipped) or a list of files. All files are read in one scan with
+    positional columns; each file's header row is recognised as the first
+    row of its first split and dropped, and every other row is bound to the
+    file's own header names through a per-file table broadcast behind a size
+    check. Only the distinct header texts reach the driver. Files without a
+    non-blank line give no rows. With ``keep_empty_strings`` a quoted empty
+    field stays '' and only an empty field is NULL.
     """
-    paths = list(paths)
-    groups: dict[str, list[str]] = {}
-    if paths:
-        for row in first_lines(spark, paths).collect():
-            groups.setdefault(row["header"], []).append(row["path"])
-    if not groups:
-        cols = list(columns or [])
-        return spark.createDataFrame([], ", ".join([f"`{c}` string" for c in cols] + ["source_path string"]))
-    parts = []
+    if isinstance(source, str):
+        files = list_files(spark, source).select("path")
+        reader_input: str | list[str] = source
+    else:
+        reader_input = list(source)
+        files = spark.createDataFrame([(p,) for p in reader_input], "path string")
+    empty = spark.createDataFrame(
+        [], ", ".join([f"`{c}` string" for c in (columns or [])] + ["source_path string"])
+    )
+    if isinstance(reader_input, list) and not reader_input:
+        return empty
+    heads = file_heads(spark, files)
+    headers = sorted(r["header"] for r in heads.select("header").distinct().collect())
+    if not headers:
+        return empty
     names_seen: list[str] = []
-    for header, files in sorted(groups.items()):
-        names = split_header(header)
-        for n in names:
+    for header in headers:
+        for n in split_header(header):
             if n not in names_seen:
                 names_seen.append(n)
-        schema = ", ".join(f"`{n}` string" for n in names)
-        df = read_csv(spark, files, schema=schema, header=True, keep_empty_strings=keep_empty_strings)
-        parts.append(df.withColumn("source_path", F.col("_metadata.file_path")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
+    width = max(len(split_header(h)) for h in headers)
+    positional = [f"_c{i}" for i in range(width)]
+    raw = read_csv(
+        spark,
+        reader_input,
+        schema=", ".join(f"{c} string" for c in positional),
+        header=False,
+        keep_empty_strings=keep_empty_strings,
+        recursive=isinstance(reader_input, str),
+    ).select(
+        *positional,
+        F.col("_metadata.file_path").alias("source_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_rid"),
+    ).withColumn("_key", _path_key(F.col("source_path")))
+    # The header is the first row of each file's first split.
+    header_rows = raw.where(F.col("_block") == 0).groupBy("_key").agg(F.min("_rid").alias("_rid"))
+    data = raw.join(bounded_broadcast(header_rows), ["_key", "_rid"], "left_anti")
+    names = heads.select(_path_key(F.col("path")).alias("_key"), _header_names(F.col("header")).alias("_names"))
+    bound = data.join(bounded_broadcast(names), "_key")
+    values = F.array(*[F.col(c) for c in positional])
     wanted = list(columns) if columns is not None else names_seen
-    return out.select(
-        *[F.col(f"`{c}`") if c in out.columns else F.lit(None).cast("string").alias(c) for c in wanted],
-        "source_path",
-    )
+
+    def bind(name: str):
+        pos = F.array_position(F.col("_names"), F.lit(name))
+        return F.when(pos > 0, F.try_element_at(values, pos.cast("int"))).alias(name)
+
+    return bound.select(*[bind(c) for c in wanted], "source_path")
 
 
 def relative_path(path_col, base: str):

@@ -154,3 +154,29 @@ def test_path_partition_from_source_files(spark, scratch):
     rows = with_path_partition(read_csv_tree(spark, paths, columns=q.EMPLOYEE_COLUMNS), zone)
     got = {r.emp_id: r.partition_0 for r in rows.collect()}
     assert got == {"1": "2024", "2": "2024", "3": "2024", "4": "2024", "5": "resend"}
+
+
+def test_tree_read_by_root_equals_read_by_paths(spark, scratch):
+    _write(scratch, FILES)
+    zone = f"{scratch}/{ZONE}"
+    paths = [r.path for r in list_files(spark, zone).collect()]
+    by_root = sorted((tuple(r) for r in read_csv_tree(spark, zone, columns=q.EMPLOYEE_COLUMNS).collect()), key=repr)
+    by_paths = sorted((tuple(r) for r in read_csv_tree(spark, paths, columns=q.EMPLOYEE_COLUMNS).collect()), key=repr)
+    assert by_root == by_paths and len(by_root) == 5
+
+
+def test_split_files_drop_only_their_header(spark, scratch):
+    # A made-up delivery large enough to be read in many splits, whose data
+    # rows include one that repeats the header text.
+    path = os.path.join(scratch, "big.csv")
+    rows = [f"{i},name{i},2000-01-01,e{i}@x" for i in range(4000)] + ["emp_id,emp_name,dob,email"]
+    with open(path, "w") as fh:
+        fh.write("emp_id,emp_name,dob,email\n" + "\n".join(rows) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = read_csv_tree(spark, [path], columns=q.EMPLOYEE_COLUMNS).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(got) == 4001
+    assert sum(1 for r in got if r.emp_id == "emp_id") == 1
