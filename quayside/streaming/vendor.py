@@ -52,7 +52,7 @@ class VendorIntakeStream:
         gated = fc.gate(zone.select(F.col("file_path").alias("path")), "path", files, self.rules_df, self.rules)
         verdict_path = run_path(f"{self.out_root}/verdicts", batch_id)
         gated.withColumnRenamed("path", "file_path").write.mode("overwrite").parquet(verdict_path)
-        verdicts = self.spark.read.parquet(verdict_path)
+        verdicts = batch.sparkSession.read.parquet(verdict_path)
         write_csv(verdicts.select("file_path", "errors"), run_path(f"{self.out_root}/error_log", batch_id), header=False, mode="overwrite")
         accepted = verdicts.where(F.col("errors") == "").drop("file_path", "errors", "modified_at", "vendor")
         annotated = vr.annotate(vr.bind_lines(lines, accepted, len(ids)), len(ids))
