@@ -410,6 +410,22 @@ def write_vendor_output_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read_annotated(spark, written, ("file_id", "line_no"), ("bigint", "int"))
 
 
+def intake_request_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time from landing to each intake request of a landed path: seconds
+    between the file's modified_at and requested_at (negative when the
+    request came first). Requests of paths that never landed are left out;
+    missing_expected_files reports those."""
+    requests = read_table(spark, tables_dir, "intake_requests")
+    landed = read_table(spark, tables_dir, "landed_files").select(
+        F.col("file_path").alias("input_path"), "file_id", F.col("modified_at").alias("landed_at")
+    )
+    lag = (F.unix_micros("requested_at") - F.unix_micros("landed_at")) / F.lit(1_000_000.0)
+    return requests.join(landed, "input_path").select(
+        "request_id", "file_id", "landed_at", "requested_at",
+        lag.alias("lag_seconds"), (lag < 0).alias("requested_before_landing"),
+    )
+
+
 # --- reference SQL -------------------------------------------------------------
 # DuckDB statements over the landing tables that state what the queries above
 # return; the tests compare each query with its statement.
@@ -591,3 +607,10 @@ def vendor_header_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("modified_at").alias("last_landed_at"),
         F.bool_and(conforms).alias("conforms"),
     )
+
+REQUEST_LAG_SQL = """
+SELECT r.request_id, l.file_id, l.modified_at AS landed_at, r.requested_at,
+       (epoch_us(r.requested_at) - epoch_us(l.modified_at)) / 1000000.0 AS lag_seconds,
+       epoch_us(r.requested_at) < epoch_us(l.modified_at) AS requested_before_landing
+FROM intake_requests r JOIN landed_files l ON l.file_path = r.input_path
+"""

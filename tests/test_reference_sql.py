@@ -58,6 +58,7 @@ PAIRS = [
     (vendor.file_gate_verdict, vendor.PATH_VERDICTS_SQL),
     (vendor.vendor_intake_error_log, vendor.REQUEST_LOG_SQL),
     (vendor.file_name_pattern_check, vendor.FOLDER_NAME_CHECK_SQL),
+    (vendor.intake_request_lag, vendor.REQUEST_LAG_SQL),
 ]
 
 
