@@ -162,9 +162,9 @@ def write_processed_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     the run back: the replay replaces, never duplicates."""
     root = fresh_dir(spark, "processed")
     flagged = flagged_rows(spark, tables_dir).select(*PROCESSED_COLUMNS)
-    write_run(flagged, root, 7)
-    write_run(flagged, root, 7)
-    return spark.read.parquet(run_path(root, 7)).select(*PROCESSED_COLUMNS)
+    write_run(flagged, root, 1)
+    write_run(flagged, root, 1)
+    return spark.read.parquet(run_path(root, 1)).select(*PROCESSED_COLUMNS)
 
 
 def emp_curate_job(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
