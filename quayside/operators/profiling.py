@@ -132,10 +132,12 @@ def frequent_values(df: DataFrame, value: str, share: float) -> DataFrame:
     """Values holding more than ``share`` of the non-null rows, with counts.
 
     Counts are exact (a partial aggregate per value), which is within any
-    stated error. The threshold needs the total row count, a single number
-    taken to the driver before the filter.
+    stated error. The per-value counts are stored once; the total row count
+    (a single number for the threshold) is summed from them, so the rows are
+    scanned once.
     """
-    present = df.where(F.col(value).isNotNull())
-    n = present.count()
-    counts = present.groupBy(value).agg(F.count(F.lit(1)).alias("est_rows"))
+    counts = (
+        df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("est_rows")).checkpoint()
+    )
+    n = counts.agg(F.sum("est_rows")).first()[0] or 0
     return counts.where(F.col("est_rows") > F.lit(n * share))
