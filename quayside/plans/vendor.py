@@ -19,6 +19,7 @@ from quayside.session import fresh_dir
 from quayside.sinks.files import append_error_log, read_csv, write_csv
 from quayside.sources.delivery import lines_from_files, probe_deliveries
 from quayside.sources.rules import collect_rules, read_rules_table
+from quayside.sources.runs import read_parquet_or_none
 from quayside.sources.tables import read_table
 
 
@@ -277,19 +278,26 @@ def _write_annotated(annotated: DataFrame, rules: list[dict], root: str, keys: t
     """Write annotated lines as headered CSV, one folder per rule, with the
     rule's expected columns (bound by name) plus exception.
 
-    The lines are checkpointed once so each rule's write reads stored rows
-    instead of recomputing the plan; the loop is over the bounded rule set.
+    The lines are staged once as Parquet partitioned by rule priority, so
+    each rule's CSV write reads only its own partition: one pass over the
+    annotated lines in total, whatever the number of rules (the loop is over
+    the bounded rule set).
     """
-    stored = annotated.checkpoint()
-    present = {r.priority for r in stored.select("priority").distinct().collect()}
+    spark = annotated.sparkSession
+    staging = f"{root}/_staging"
+    annotated.select(*keys, "names", "vals", "priority", "exception").write.mode("overwrite").partitionBy(
+        "priority"
+    ).parquet(staging)
+    staged = read_parquet_or_none(spark, staging)
+    present = set() if staged is None else {r.priority for r in staged.select("priority").distinct().collect()}
     written = []
     for r in rules:
         if r["priority"] not in present:
             continue
+        part = spark.read.parquet(f"{staging}/priority={r['priority']}")
         cols = [vr.field(F.lit(h)).alias(h) for h in r["expected_headers"]]
-        out = stored.where(F.col("priority") == r["priority"]).select(*keys, *cols, "exception")
         path = f"{root}/vendor={r['vendor']}/priority={r['priority']}"
-        write_csv(out, path)
+        write_csv(part.select(*keys, *cols, "exception"), path)
         written.append(path)
     return written
 
