@@ -54,3 +54,9 @@ def test_curation_never_shuffles(spark, data_dir):
     path = os.path.join(data_dir, "sf0.001")
     plan = _plan(q.curate(q.filter_valid(employee.flagged_rows(spark, path)), "2025-05-26"))
     assert "Exchange" not in plan
+
+
+def test_vendor_rows_join_per_file_tables_by_broadcast(spark, data_dir):
+    plan = _plan(vendor.vendor_row_exceptions(spark, os.path.join(data_dir, "sf0.001")))
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+    assert "BroadcastHashJoin" in plan
