@@ -79,7 +79,7 @@ def _exact_when_small(present: DataFrame, est: DataFrame, group: str, value: str
         .groupBy(group)
         .agg(F.count(F.lit(1)).alias("exact"))
     )
-    return est.join(exact, group, "left").select(
+    return est.join(bounded_broadcast(exact), group, "left").select(
         group, F.coalesce(F.col("exact"), F.col("est")).cast("bigint").alias("est_ids")
     )
 
@@ -101,10 +101,11 @@ def approx_distinct_via_files(
     """
     present = rows.where(F.col(value).isNotNull())
     per_file = present.groupBy("file_id").agg(F.hll_sketch_agg(value, SKETCH_LG_K).alias("sk"))
-    per_group = per_file.join(file_groups, "file_id").groupBy(group).agg(F.hll_union_agg("sk").alias("sk"))
+    groups_by_file = bounded_broadcast(file_groups.select("file_id", group))
+    per_group = per_file.join(groups_by_file, "file_id").groupBy(group).agg(F.hll_union_agg("sk").alias("sk"))
     est = per_group.select(group, F.hll_sketch_estimate("sk").alias("est"))
     small_groups = bounded_broadcast(est.where(F.col("est") < 2 * exact_below).select(group))
-    small_files = file_groups.join(small_groups, group, "left_semi")
+    small_files = groups_by_file.join(small_groups, group, "left_semi")
     exact = (
         present.join(bounded_broadcast(small_files), "file_id")
         .groupBy(group, value)
@@ -112,7 +113,7 @@ def approx_distinct_via_files(
         .groupBy(group)
         .agg(F.count(F.lit(1)).alias("exact"))
     )
-    return est.join(exact, group, "left").select(
+    return est.join(bounded_broadcast(exact), group, "left").select(
         group, F.coalesce(F.col("exact"), F.col("est")).cast("bigint").alias("est_ids")
     )
 
