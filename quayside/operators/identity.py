@@ -14,8 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 200
-
 
 def link_edges(df: DataFrame, node: str, via: str) -> DataFrame:
     """Distinct (node, via) pairs, keeping only via values that link two or
@@ -35,7 +33,7 @@ def connected_components(edges: DataFrame, node: str, via: str) -> DataFrame:
     """
     edges = edges.select(F.col(node).alias("node"), F.col(via).alias("via")).checkpoint()
     labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(MAX_ROUNDS):
+    while True:
         via_label = edges.join(labels, "node").groupBy("via").agg(F.min("label").alias("label"))
         proposed = edges.join(via_label, "via").groupBy("node").agg(F.min("label").alias("proposed"))
         stepped = labels.join(proposed, "node", "left").select(
@@ -54,7 +52,6 @@ def connected_components(edges: DataFrame, node: str, via: str) -> DataFrame:
         labels = nxt
         if done:
             return labels.select(F.col("node").alias(node), "label")
-    raise RuntimeError(f"labels still changing after {MAX_ROUNDS} rounds")
 
 
 def clusters(df: DataFrame, node: str, via: str) -> DataFrame:
