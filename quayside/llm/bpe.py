@@ -6,7 +6,7 @@ Merge ranks that occur are applied in ascending order, each to all its
 positions at once, and only the lists of the neighbouring pairs change. A
 text's ids are then the ids of its words in order.
 
-Memory is bounded by one Arrow batch and a word cache, which the Python worker
+Memory is bounded by a slice of texts and a word cache, which the Python worker
 keeps between tasks and empties once it holds more than a fixed number of
 words; that costs time, never results.
 """
@@ -27,7 +27,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.common import Rows, emit, read, texts
+from quayside.llm.common import Rows, emit, read, slices, texts
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 CACHED_WORDS = 500_000
@@ -234,13 +234,14 @@ class Encoder:
 
     def encode(self, batch: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text."""
-        if len(self.numbers) > CACHED_WORDS:
-            self.forget()
-        number = self.numbers.__getitem__
-        numbered = [np.fromiter(map(number, split_words(text)), np.int32) for text in batch]
-        self.learn()
-        for words in numbered:
-            yield gather(self.ids, self.starts[words], self.counts[words])
+        for part in slices(batch):
+            if len(self.numbers) > CACHED_WORDS:
+                self.forget()
+            number = self.numbers.__getitem__
+            numbered = [np.fromiter(map(number, split_words(text)), np.int32) for text in part]
+            self.learn()
+            for words in numbered:
+                yield gather(self.ids, self.starts[words], self.counts[words])
 
     def decode(self, ids: np.ndarray) -> str:
         return " ".join(map(self.names.__getitem__, ids.tolist()))

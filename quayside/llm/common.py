@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 # Text handed back by one Arrow batch; longer results are split over batches.
 BATCH_BYTES = 16 << 20
+# Characters of texts that are worked on together.
+SLICE_CHARS = 8 << 20
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -54,6 +56,19 @@ def broadcast_within(table: DataFrame, size: Column, limit: int = 32 << 20) -> D
     return F.broadcast(table) if held <= limit else table
 
 
+def slices(values: list[str], limit: int = SLICE_CHARS) -> Iterator[list[str]]:
+    """The texts in order, in lists of bounded length; a longer one is alone."""
+    part, held = [], 0
+    for text in values:
+        if part and held + len(text) > limit:
+            yield part
+            part, held = [], 0
+        part.append(text)
+        held += len(text)
+    if part:
+        yield part
+
+
 class Rows:
     """Collects output rows and gives them out as Arrow batches of bounded size."""
 

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.bpe import split_words
-from quayside.llm.common import read
+from quayside.llm.common import read, slices
 
 #: Most labelled and most unlabelled documents used for fitting.
 SAMPLE_ROWS = 4000
@@ -49,17 +49,24 @@ CACHED_WORDS = 500_000
 #: that a few odd words do not condemn a short text.
 FEW_WORDS = 10
 
-LETTERS = [(regex.compile(r"\p{Lu}+"), "A"), (regex.compile(r"\p{L}*\p{Ll}\p{L}*"), "a"), (regex.compile(r"\p{N}+"), "0")]
+LETTERS = regex.compile(r"\p{L}+|\p{N}+|([^\p{L}\p{N}])\1+")
+
+
+def sign(run: regex.Match) -> str:
+    text = run[0]
+    if run[1]:
+        return run[1] * 2
+    return "0" if not text[0].isalpha() else "A" if text.isupper() and len(text) > 1 else "a"
 
 
 def shape(word: str) -> str:
-    """A word with its runs of capitals, other letters and digits as one sign
-    each, and repeated signs once."""
+    """A word with each run of capitals, other letters or digits as one sign,
+    and any longer repeat of another sign as two."""
     if word.isalpha():
-        return "a" if word.islower() else "A" if word.isupper() and len(word) > 1 else "Aa"
-    for pattern, sign in LETTERS:
-        word = pattern.sub(sign, word)
-    return regex.sub(r"(.)\1+", r"\1\1", word[:64])
+        return "A" if word.isupper() and len(word) > 1 else "a"
+    if word[:-1].isalpha() and not word[:-1].isupper():
+        return "a" + word[-1]
+    return LETTERS.sub(sign, word)
 
 
 def bucket(text: str, size: int) -> int:
@@ -79,6 +86,9 @@ class TextView:
 
     def rows(self, texts: list[str]) -> np.ndarray:
         """One feature row per text."""
+        return np.concatenate([np.empty((0, TEXT_FEATURES), np.float32), *map(self.some_rows, slices(texts))])
+
+    def some_rows(self, texts: list[str]) -> np.ndarray:
         if len(self.numbers) > CACHED_WORDS:
             self.clear()
         number = self.numbers.__getitem__

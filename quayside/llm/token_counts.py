@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.llm.bpe import split_words
-from quayside.llm.common import Rows, emit, read, texts
+from quayside.llm.common import Rows, emit, read, slices, texts
 
 PIECES = "piece_bpe_32k.model"
 WORD_START = "▁"
@@ -98,14 +98,15 @@ class PrefixTrie:
 
     def count(self, batch: list[str]) -> Iterator[tuple[int, int]]:
         """(words, tokens) of each text."""
-        if len(self.score) > CACHED_NODES:
-            self.clear()
-        number = self.numbers.__getitem__
-        numbered = [np.fromiter(map(number, split_words(text)), np.int32) for text in batch]
-        fresh = [self.insert(w) for w in islice(self.numbers, len(self.counts), None)]
-        self.counts = np.concatenate((self.counts, np.array(fresh, np.int64)))
-        for words in numbered:
-            yield len(words), int(self.counts[words].sum())
+        for part in slices(batch):
+            if len(self.score) > CACHED_NODES:
+                self.clear()
+            number = self.numbers.__getitem__
+            numbered = [np.fromiter(map(number, split_words(text)), np.int32) for text in part]
+            fresh = [self.insert(w) for w in islice(self.numbers, len(self.counts), None)]
+            self.counts = np.concatenate((self.counts, np.array(fresh, np.int64)))
+            for words in numbered:
+                yield len(words), int(self.counts[words].sum())
 
 
 _tries: dict[int, PrefixTrie] = {}
