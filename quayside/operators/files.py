@@ -2,12 +2,14 @@
 
 A manifest has one row per landed object (path, size, stored codec, and the
 first line of its text). Every check is a column; the gate takes the first
-failing check in a fixed order. Routing compiles the (bounded) rule list
-into one CASE expression, so it is a projection with no join or shuffle.
+failing check in a fixed order. Routing looks names up in a constant list of
+rules, so it is a projection with no join or shuffle.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,21 +27,23 @@ def anchored(pattern: str) -> str:
 
 def route_priority(name: Column, rules: list[dict]) -> Column:
     """Priority of the first rule (by priority) whose pattern matches a
-    prefix of ``name``; NULL when none does."""
-    expr = F.lit(None).cast("int")
-    for r in sorted(rules, key=lambda r: r["priority"], reverse=True):
-        expr = F.when(name.rlike(anchored(r["file_name_pattern"])), F.lit(r["priority"])).otherwise(expr)
-    return expr
+    prefix of ``name``; NULL when none does.
 
+    The rules are one constant list, so the expression stays as small with
+    thousands of rules as with a few.
+    """
+    ordered = sorted(rules, key=lambda r: r["priority"])
+    listed = [{"priority": r["priority"], "pattern": anchored(r["file_name_pattern"])} for r in ordered]
+    constant = F.from_json(F.lit(json.dumps(listed)), "array<struct<priority:int,pattern:string>>")
+    matching = F.filter(constant, lambda r: F.rlike(name, r["pattern"]))
+    return F.get(matching, F.lit(0))["priority"]
 
-def with_rule(df: DataFrame, rules_df: DataFrame, rules: list[dict], name: Column) -> DataFrame:
-    """Route each row by ``name`` and attach the rule's attributes.
 
-    The rule table is bounded (see quayside.sources.rules.MAX_RULES), so the
-    attribute lookup is a broadcast hash join on priority.
-    """
+def with_rule(df: DataFrame, rules_df: DataFrame, rules: list[dict], name: Column) -> DataFrame:
+    """Route each row by ``name`` and attach the rule's attributes, by
+    broadcast while the rules are within its bound."""
     routed = df.withColumn("priority", route_priority(name, rules))
-    return routed.join(F.broadcast(rules_df), "priority", "left")
+    return routed.join(bounded_broadcast(rules_df, known_max_rows=len(rules)), "priority", "left")
 
 
 def header_lines(lines: DataFrame) -> DataFrame:

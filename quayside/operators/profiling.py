@@ -97,13 +97,14 @@ def approx_distinct_via_files(
     sketches, so a file holding a large share of the rows is spread over many
     tasks), the per-file sketches are joined to the file listing and unioned
     per group. Raw rows are never joined to the listing. Groups estimated
-    under ``2 * exact_below`` are recounted exactly over their own files.
+    under ``2 * exact_below`` are recounted exactly over their own files. A
+    group with NULL values only counts 0.
     """
     present = rows.where(F.col(value).isNotNull())
-    per_file = present.groupBy("file_id").agg(F.hll_sketch_agg(value, SKETCH_LG_K).alias("sk"))
+    per_file = rows.groupBy("file_id").agg(F.hll_sketch_agg(value, SKETCH_LG_K).alias("sk"))
     groups_by_file = bounded_broadcast(file_groups.select("file_id", group))
     per_group = per_file.join(groups_by_file, "file_id").groupBy(group).agg(F.hll_union_agg("sk").alias("sk"))
-    est = per_group.select(group, F.hll_sketch_estimate("sk").alias("est"))
+    est = per_group.select(group, F.coalesce(F.hll_sketch_estimate("sk"), F.lit(0)).alias("est"))
     small_groups = bounded_broadcast(est.where(F.col("est") < 2 * exact_below).select(group))
     small_files = groups_by_file.join(small_groups, group, "left_semi")
     exact = (

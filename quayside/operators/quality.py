@@ -93,9 +93,9 @@ def filter_rejected(df: DataFrame, flags: Sequence[str] = EMPLOYEE_FLAGS) -> Dat
 
 
 def as_of_literal(as_of: dt.date | str | None) -> Column:
-    """The processing date, fixed once per run."""
+    """The processing date, fixed once per run; today (UTC) unless given."""
     if as_of is None:
-        as_of = DEFAULT_AS_OF
+        as_of = dt.datetime.now(dt.timezone.utc).date()
     return F.lit(str(as_of)).cast("date")
 
 

@@ -21,7 +21,7 @@ from quayside.operators.joins import bounded_broadcast
 from quayside.plans.employee import ALL_FLAGS_PASS, EMPLOYEE_FLAGS_SQL, curated_rows_sql
 from quayside.session import fresh_dir
 from quayside.sinks.files import write_run, write_run_partitions
-from quayside.sources.runs import PROCESSED_COLUMNS
+from quayside.sources.runs import PROCESSED_COLUMNS, read_parquet_or_none
 from quayside.sources.tables import read_table
 
 AS_OF = q.DEFAULT_AS_OF
@@ -98,11 +98,21 @@ class IncrementalFlagJob:
         if not flagged.isEmpty():
             output = write_run(flagged, self.processed_root, run_id)
             if curated_root is not None:
-                curated = self._curate(output, curated_root, run_id, as_of)
+                curated = self._curate(output, curated_root, run_id, self._date_of_run(run_id, as_of))
         # Commit even when nothing was written, so empty files are not retaken.
         self.bookmarks.commit(run_id, pending)
         return IncrementalRun(run_id, output, curated)
 
+    def _date_of_run(self, run_id: int, as_of: dt.date) -> dt.date:
+        """The date a run was first curated for. A run repeated after a crash,
+        maybe on another day, so writes to the same partition again."""
+        path = f"{self.processed_root}/_dates/run_id={run_id}"
+        saved = read_parquet_or_none(self.spark, path)
+        if saved is None:
+            self.spark.createDataFrame([(as_of,)], "as_of date").write.parquet(path)
+            return as_of
+        return saved.first()["as_of"]
+
     def _curate(self, run_dir: str, curated_root: str, run_id: int, as_of: dt.date) -> str | None:
         processed = self.spark.read.parquet(run_dir)
         curated = q.curate(q.filter_valid(processed), as_of).withColumn(

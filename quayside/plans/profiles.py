@@ -142,7 +142,7 @@ def path_partition_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First sub-folder below the employee root, as partition_0."""
     prefix = "landing/emp/"
     landed = read_table(spark, tables_dir, "landed_files").where(F.col("file_path").startswith(prefix))
-    rest = F.substring(F.col("file_path"), len(prefix) + 1, 1 << 20)
+    rest = F.substr("file_path", F.lit(len(prefix) + 1))
     return landed.select(
         "file_id", F.when(F.instr(rest, "/") > 0, F.substring_index(rest, "/", 1)).alias("partition_0")
     )

@@ -35,8 +35,6 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
 
 # Target bytes per scan split and per post-shuffle partition.
 PARTITION_BYTES = 256 * 1024 * 1024
-# Upper bound on shuffle partitions; AQE coalesces small ones at run time.
-MAX_SHUFFLE_PARTITIONS = 100_000
 
 
 def scale_settings(input_bytes: int, total_cores: int) -> dict[str, str]:
@@ -45,7 +43,6 @@ def scale_settings(input_bytes: int, total_cores: int) -> dict[str, str]:
     shuffle partitions as the input needs at that size (at least two per
     core), adaptive coalescing and skew-join splitting."""
     partitions = max(2 * total_cores, -(-input_bytes // PARTITION_BYTES))
-    partitions = min(partitions, MAX_SHUFFLE_PARTITIONS)
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -24,9 +24,17 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def drop_external(spark: SparkSession, table: str) -> None:
+    """Forget an external table. A managed one holds its data, so it is refused."""
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} is not an external table and is left as it is")
+        spark.sql(f"DROP TABLE {table}")
+
+
 def register_parquet_zone(spark: SparkSession, table: str, location: str, partition_columns: Sequence[str] = ()) -> None:
     """(Re)register a Parquet zone and pick up its partition folders."""
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    drop_external(spark, table)
     schema = spark.read.parquet(location).schema
     cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
     parts = f" PARTITIONED BY ({', '.join(_quote(c) for c in partition_columns)})" if partition_columns else ""
@@ -61,7 +69,7 @@ def discover_csv_zone(spark: SparkSession, root: str) -> DataFrame:
     then ``partition_0``, the first sub-folder below the root.
     """
     files = list_files(spark, root)
-    heads = file_heads(spark, files.select("path")).join(files, "path")
+    heads = file_heads(spark, files, root).join(files.select("path", "modificationTime"), "path")
     # One row per distinct header with its earliest file: only header texts
     # reach the driver, never the file list.
     ordered = (
@@ -83,7 +91,7 @@ def discover_csv_zone(spark: SparkSession, root: str) -> DataFrame:
 
 def first_level_folders(spark: SparkSession, root: str) -> list[str]:
     """Distinct first sub-folders of the files below ``root``."""
-    rel = relative_path(F.col("path"), root.replace("file:", ""))
+    rel = relative_path(F.col("path"), root)
     folders = (
         list_files(spark, root)
         .select(F.when(F.instr(rel, "/") > 0, F.substring_index(rel, "/", 1)).alias("p"))
@@ -97,7 +105,7 @@ def register_csv_zone(spark: SparkSession, table: str, root: str, columns: DataF
     """Register a raw CSV zone as an external table with its discovered
     columns, partitioned by ``partition_0`` with one partition per
     first-level folder."""
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    drop_external(spark, table)
     cols = [(r["column_name"], r["data_type"]) for r in columns.orderBy("position").collect()]
     ddl = ", ".join(f"{_quote(n)} {t}" for n, t in cols)
     spark.sql(

@@ -2,14 +2,16 @@
 
 A plain directory read takes one header and binds every file by position,
 which silently swaps or loses columns when deliveries drift. Here the first
-non-blank line of every file is found with one text scan (only file-level
-metadata reaches the driver: the distinct headers and their file lists),
-then each distinct header becomes one CSV scan with that header as schema,
-and the scans are unioned by column name.
+non-blank line of every file is read from its head, all files are read in one
+positional scan in which Spark leaves out each file's own header, and every
+row is bound to the names in its file's header. Files are matched by the URI
+that Spark gives them, so names may hold spaces, ``%`` or ``#``.
 """
 
 from __future__ import annotations
 
+import csv
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,37 +24,44 @@ from quayside.sinks.files import read_csv
 BOM = "\ufeff"  # byte-order mark some writers put before the header
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """(path, modificationTime, length) of every file below root whose name
-    does not start with '_' or '.'; file contents are not read."""
+def list_files(spark: SparkSession, source: str | Sequence[str]) -> DataFrame:
+    """(path, modificationTime, length, uri) of files; contents are not read.
+
+    ``source`` is a root folder, whose files count at any depth unless their
+    name starts with '_' or '.', or a list of files.
+    """
+    whole_tree = isinstance(source, str)
     listing = (
         spark.read.format("binaryFile")
-        .option("recursiveFileLookup", True)
-        .load(root)
-        .select("path", "modificationTime", "length")
+        .option("recursiveFileLookup", whole_tree)
+        .load(source if whole_tree else list(source))
+        .select("path", "modificationTime", "length", F.col("_metadata.file_path").alias("uri"))
     )
+    if not whole_tree:
+        return listing
     name = file_name(F.col("path"))
     return listing.where(~name.startswith("_") & ~name.startswith("."))
 
 
-def first_lines_by_scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """(path, header) for every file with a non-blank line, by text scan.
+def first_lines_by_scan(spark: SparkSession, source: str | Sequence[str]) -> DataFrame:
+    """(uri, header) for every file with a non-blank line, by text scan.
 
     Only the first split of each file (block start 0) is considered, and
     within it the line with the least row id, which is the first line. This
-    reads whole splits; :func:`first_lines` reads only file heads.
+    reads whole splits; :func:`file_heads` reads only file heads.
     """
-    text = spark.read.text(list(paths)).select(
+    whole_tree = isinstance(source, str)
+    text = spark.read.option("recursiveFileLookup", whole_tree).text(source if whole_tree else list(source)).select(
         "value",
-        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("rid"),
     )
     firsts = text.where((F.col("block") == 0) & (F.trim(F.col("value")) != ""))
-    return firsts.groupBy("path").agg(F.min_by("value", "rid").alias("header"))
+    return firsts.groupBy("uri").agg(F.min_by("value", "rid").alias("header"))
 
 
-def _head_reader(sample_bytes: int, max_bytes: int):
+def _head_reader(sample_bytes: int):
     """Per-partition function for mapInPandas: the first non-blank line of
     each file, reading only the head of the file. Self-contained, so it
     pickles by value and needs nothing but pandas and pyarrow on executors."""
@@ -74,9 +83,9 @@ def _head_reader(sample_bytes: int, max_bytes: int):
 
         def first_line(path):
             with open_stream(path) as stream:
-                data = b""
+                data, size = b"", sample_bytes
                 while True:
-                    chunk = stream.read(sample_bytes)
+                    chunk = stream.read(size)
                     if not chunk:
                         break
                     data += chunk
@@ -84,9 +93,8 @@ def _head_reader(sample_bytes: int, max_bytes: int):
                     for line in lines[:-1]:
                         if line.strip(b" \t"):
                             return line.decode("utf-8", "replace")
-                    if len(data) >= max_bytes:
-                        # Leave very long heads to the text scan.
-                        raise ValueError(f"no line break in the first {max_bytes} bytes")
+                    # Long heads take few reads.
+                    size *= 2
                 tail = re.split(rb"\r\n|\r|\n", data)[-1] if data else b""
                 return tail.decode("utf-8", "replace") if tail.strip(b" \t") else None
 
@@ -105,42 +113,37 @@ def _head_reader(sample_bytes: int, max_bytes: int):
     return heads
 
 
-def file_heads(spark: SparkSession, files: DataFrame, sample_bytes: int = 65_536) -> DataFrame:
-    """(path, header) for every file of ``files`` (a ``path`` column) with a
+def file_heads(
+    spark: SparkSession, files: DataFrame, source: str | Sequence[str], sample_bytes: int = 65_536
+) -> DataFrame:
+    """(path, uri, header) for every listed file of ``source`` with a
     non-blank line.
 
     Files are spread over tasks and each task reads only the head of its
     files, so finding headers costs a few kilobytes per file, not a second
-    pass over the data. Files the head reader cannot open (rare) fall back to
-    the text scan.
+    pass over the data. In a store that the head reader cannot open, Spark
+    scans the files for their first lines instead.
     """
-    heads = files.select("path").mapInPandas(
-        _head_reader(sample_bytes, 64 * sample_bytes), "path string, header string, error string"
+    listed = files.select("path", "uri")
+    heads = listed.select("path").mapInPandas(
+        _head_reader(sample_bytes), "path string, header string, error string"
     ).checkpoint()
-    failed = [r["path"] for r in heads.where(F.col("error").isNotNull()).select("path").collect()]
-    found = heads.where(F.col("header").isNotNull()).select("path", "header")
-    if failed:
-        found = found.unionByName(first_lines_by_scan(spark, failed))
-    return found
+    failed = heads.where(F.col("error").isNotNull()).select("path")
+    found = heads.where(F.col("header").isNotNull()).select("path", "header").join(listed, "path")
+    if not failed.isEmpty():
+        scanned = listed.join(failed, "path").join(first_lines_by_scan(spark, source), "uri")
+        found = found.unionByName(scanned)
+    return found.select("path", "uri", "header")
 
 
 def first_lines(spark: SparkSession, paths: Sequence[str], sample_bytes: int = 65_536) -> DataFrame:
     """:func:`file_heads` for a list of paths."""
-    return file_heads(spark, spark.createDataFrame([(p,) for p in paths], "path string"), sample_bytes)
+    return file_heads(spark, list_files(spark, paths), paths, sample_bytes)
 
 
 def split_header(header: str) -> list[str]:
-    return [h.strip('"') for h in header.lstrip(BOM).rstrip("\r").split(",")]
-
-
-def _header_names(header):
-    """Column form of :func:`split_header`."""
-    cleaned = F.regexp_replace(F.regexp_replace(header, f"^{BOM}", ""), r"\r$", "")
-    return F.transform(F.split(cleaned, ",", -1), lambda h: F.regexp_replace(h, r'^"+|"+$', ""))
-
-
-def _path_key(path):
-    return F.regexp_replace(path, r"^file:(//)?", "")
+    """Header names; a quoted name may hold commas."""
+    return next(csv.reader([header.lstrip(BOM).rstrip("\r")]), [])
 
 
 def read_csv_tree(
@@ -154,53 +157,34 @@ def read_csv_tree(
 
     ``source`` is a root folder (read recursively; names starting '_' or '.'
     are skipped) or a list of files. All files are read in one scan with
-    positional columns; each file's header row is recognised as the first
-    row of its first split and dropped, and every other row is bound to the
-    file's own header names through a per-file table broadcast behind a size
-    check. Only the distinct header texts reach the driver. Files without a
-    non-blank line give no rows. With ``keep_empty_strings`` a quoted empty
-    field stays '' and only an empty field is NULL.
+    positional columns, and every row is bound to its file's own header names
+    through a per-file table broadcast behind a size check. Only the distinct
+    header texts reach the driver. Files without a non-blank line give no
+    rows. With ``keep_empty_strings`` a quoted empty field stays '' and only
+    an empty field is NULL.
     """
-    if isinstance(source, str):
-        files = list_files(spark, source).select("path")
-        reader_input: str | list[str] = source
-    else:
-        reader_input = list(source)
-        files = spark.createDataFrame([(p,) for p in reader_input], "path string")
     empty = spark.createDataFrame(
         [], ", ".join([f"`{c}` string" for c in (columns or [])] + ["source_path string"])
     )
-    if isinstance(reader_input, list) and not reader_input:
+    if not isinstance(source, str) and not list(source):
         return empty
-    heads = file_heads(spark, files)
-    headers = sorted(r["header"] for r in heads.select("header").distinct().collect())
+    heads = file_heads(spark, list_files(spark, source), source).checkpoint()
+    headers = {r["header"]: split_header(r["header"]) for r in heads.select("header").distinct().collect()}
     if not headers:
         return empty
-    names_seen: list[str] = []
-    for header in headers:
-        for n in split_header(header):
-            if n not in names_seen:
-                names_seen.append(n)
-    width = max(len(split_header(h)) for h in headers)
-    positional = [f"_c{i}" for i in range(width)]
-    raw = read_csv(
+    names_seen = list(dict.fromkeys(n for h in sorted(headers) for n in headers[h]))
+    positional = [f"_c{i}" for i in range(max(map(len, headers.values())))]
+    rows = read_csv(
         spark,
-        reader_input,
+        source if isinstance(source, str) else list(source),
         schema=", ".join(f"{c} string" for c in positional),
-        header=False,
+        header=True,
         keep_empty_strings=keep_empty_strings,
-        recursive=isinstance(reader_input, str),
-    ).select(
-        *positional,
-        F.col("_metadata.file_path").alias("source_path"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_rid"),
-    ).withColumn("_key", _path_key(F.col("source_path")))
-    # The header is the first row of each file's first split.
-    header_rows = raw.where(F.col("_block") == 0).groupBy("_key").agg(F.min("_rid").alias("_rid"))
-    data = raw.join(bounded_broadcast(header_rows), ["_key", "_rid"], "left_anti")
-    names = heads.select(_path_key(F.col("path")).alias("_key"), _header_names(F.col("header")).alias("_names"))
-    bound = data.join(bounded_broadcast(names), "_key")
+        recursive=isinstance(source, str),
+    ).select(*positional, F.col("_metadata.file_path").alias("_uri"))
+    names = spark.createDataFrame(list(headers.items()), "header string, _names array<string>")
+    files = heads.join(names, "header").select(F.col("uri").alias("_uri"), F.col("path").alias("source_path"), "_names")
+    bound = rows.join(bounded_broadcast(files), "_uri")
     values = F.array(*[F.col(c) for c in positional])
     wanted = list(columns) if columns is not None else names_seen
 
@@ -211,15 +195,20 @@ def read_csv_tree(
     return bound.select(*[bind(c) for c in wanted], "source_path")
 
 
+def local_path(path: str) -> str:
+    """A path without the scheme of local files, however many slashes it has."""
+    return re.sub(r"^file:(//)?", "", path)
+
+
 def relative_path(path_col, base: str):
     """Strip the URI scheme and ``base`` from a file path column."""
     cleaned = F.regexp_replace(path_col, r"^file:(//)?", "")
-    base = base.rstrip("/") + "/"
-    return F.when(cleaned.startswith(base), F.substring(cleaned, len(base) + 1, 1 << 20)).otherwise(cleaned)
+    base = local_path(base).rstrip("/") + "/"
+    return F.when(cleaned.startswith(base), F.substr(cleaned, F.lit(len(base) + 1))).otherwise(cleaned)
 
 
 def with_path_partition(rows: DataFrame, root: str, column: str = "partition_0") -> DataFrame:
     """Add the first sub-folder below ``root`` of each row's source file as
     ``partition_0`` (NULL for files directly under the root)."""
-    rel = relative_path(F.col("source_path"), root.replace("file:", ""))
+    rel = relative_path(F.col("source_path"), root)
     return rows.withColumn(column, F.when(F.instr(rel, "/") > 0, F.substring_index(rel, "/", 1)))

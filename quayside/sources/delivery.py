@@ -30,7 +30,7 @@ def read_delivery_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("rid"),
         F.col("value").alias("line"),
-    )
+    ).checkpoint()  # row ids depend on how a scan is split, so both uses read the same ones
     splits = text.groupBy("path", "block").agg(
         F.min("rid").alias("first_rid"), F.count(F.lit(1)).alias("n")
     )
@@ -40,7 +40,7 @@ def read_delivery_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
     return text.join(bounded_broadcast(offsets), ["path", "block"]).select(
         "path",
-        (F.col("offset") + F.col("rid") - F.col("first_rid") + 1).cast("int").alias("line_no"),
+        (F.col("offset") + (F.col("rid") - F.col("first_rid")) + 1).cast("int").alias("line_no"),
         "line",
     )
 

@@ -1,9 +1,8 @@
 """Loading the ordered vendor rule set.
 
 A rule set is an ordered list of rule objects; list position is the rule's
-priority (1 first). Rules are configuration, bounded in size: loaders refuse
-more than MAX_RULES, which is what allows the rule table to be broadcast and
-compiled into one projection.
+priority (1 first). Rules are configuration written by people; they are read
+to the driver and routing holds them in one projection.
 """
 
 from __future__ import annotations
@@ -11,9 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.dates import format_to_regex
-
-MAX_RULES = 10_000
+REQUIRED_FIELDS = ("vendor", "file_name_pattern", "expected_headers", "primary_key", "mandatory_fields")
 
 RULE_ELEMENT = (
     "struct<vendor:string,file_name_pattern:string,expected_headers:array<string>,"
@@ -48,13 +45,14 @@ def normalise_rules(rules: DataFrame) -> DataFrame:
 def collect_rules(rules: DataFrame) -> list[dict]:
     """The rules as plain dicts, in priority order, validated.
 
-    Raises RuleLoadError on an oversized set, a repeated or missing priority,
-    a Python-only group in a pattern, or a date format the checks cannot
-    read (patterns are compiled by :func:`check_patterns`).
+    Raises RuleLoadError on an empty set, a repeated or missing priority, a
+    missing required field or a Python-only group in a pattern (patterns are
+    compiled by :func:`check_patterns`). Date formats may be any text; the
+    strict format check reads them when it is used.
     """
-    rows = rules.orderBy("priority").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise RuleLoadError(f"more than {MAX_RULES} vendor rules")
+    rows = rules.orderBy("priority").collect()
+    if not rows:
+        raise RuleLoadError("the rule set is empty")
     out = [r.asDict(recursive=True) for r in rows]
     seen = set()
     for r in out:
@@ -62,15 +60,13 @@ def collect_rules(rules: DataFrame) -> list[dict]:
         if p is None or p in seen:
             raise RuleLoadError(f"rule priority missing or repeated: {p}")
         seen.add(p)
-        if not r.get("file_name_pattern"):
-            raise RuleLoadError(f"rule {p} has no file_name_pattern")
+        for field in REQUIRED_FIELDS:
+            if r.get(field) is None or r[field] == "":
+                raise RuleLoadError(f"rule {p} has no {field}")
+        if r["primary_key"].startswith("["):
+            raise RuleLoadError(f"rule {p} names several columns as primary key; one is supported")
         if "(?P" in r["file_name_pattern"]:
             raise RuleLoadError(f"rule {p} uses a Python-only group in {r['file_name_pattern']!r}")
-        for d in r.get("date_columns") or []:
-            try:
-                format_to_regex(d["format"])
-            except ValueError as e:
-                raise RuleLoadError(f"rule {p}: {e}") from e
     return out
 
 

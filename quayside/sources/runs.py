@@ -34,5 +34,7 @@ def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """A Parquet dataset, or None when nothing was written there yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise

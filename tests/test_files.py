@@ -121,7 +121,7 @@ def test_refresh_curates_and_registers(spark, scratch):
     assert again.count() == 3, "a rerun with no new file curates nothing new"
 
 
-def test_long_first_line_falls_back_to_scan(spark, scratch):
+def test_long_first_line(spark, scratch):
     from quayside.sources.csv_tree import first_lines
 
     path = os.path.join(scratch, "wide.csv")
@@ -141,7 +141,7 @@ def test_head_reader_reads_gzip_heads_without_falling_back(spark, scratch):
     with open(path, "wb") as fh:
         fh.write(gzip.compress(b"\nemp_id,emp_name\n1,A\n"))
     df = spark.createDataFrame([(path,)], "path string")
-    row = df.mapInPandas(_head_reader(64, 4096), "path string, header string, error string").first()
+    row = df.mapInPandas(_head_reader(64), "path string, header string, error string").first()
     assert row.error is None and row.header == "emp_id,emp_name"
 
 
@@ -180,3 +180,58 @@ def test_split_files_drop_only_their_header(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert len(got) == 4001
     assert sum(1 for r in got if r.emp_id == "emp_id") == 1
+
+
+def test_odd_file_names_and_quoted_headers_lose_nothing(spark, scratch):
+    names = ["a b.csv", "c%20d.csv", "e#f.csv", "g+h.csv", "plain.csv"]
+    for k, name in enumerate(names):
+        with open(os.path.join(scratch, name), "w") as fh:
+            fh.write(f'emp_id,"last, first",dob\n{k},"Doe, J",2000-01-01\n')
+    for root in (scratch, f"file://{scratch}"):
+        frame = read_csv_tree(spark, root)
+        # Another split of the same files between planning and running.
+        spark.conf.set("spark.sql.files.openCostInBytes", "1")
+        try:
+            rows = frame.select("*", relative_path(F.col("source_path"), root).alias("name")).collect()
+        finally:
+            spark.conf.unset("spark.sql.files.openCostInBytes")
+        assert sorted((r["emp_id"], r["last, first"], r["name"]) for r in rows) == [
+            (str(k), "Doe, J", name) for k, name in enumerate(names)
+        ]
+
+
+def test_thousands_of_rules_route(spark):
+    from quayside.operators.files import with_rule
+
+    rules = [{"priority": k, "file_name_pattern": rf"v{k}_\d+\.csv"} for k in range(1, 10_002)]
+    table = spark.createDataFrame([(r["priority"], f"vendor {r['priority']}") for r in rules], "priority int, vendor string")
+    files = spark.createDataFrame([("v10000_1.csv",), ("v10001_7.csv.bak",), ("x_v1_1.csv",)], "name string")
+    got = {r["name"]: r["vendor"] for r in with_rule(files, table, rules, F.col("name")).collect()}
+    assert got == {"v10000_1.csv": "vendor 10000", "v10001_7.csv.bak": "vendor 10001", "x_v1_1.csv": None}
+
+
+def test_faulty_rule_files_fail_the_load(spark, scratch):
+    import json
+
+    import pytest
+
+    from quayside.sources.rules import RuleLoadError, read_rules_json
+
+    rule = {
+        "vendor": "v",
+        "file_name_pattern": "v.*",
+        "expected_headers": ["a"],
+        "primary_key": "a",
+        "mandatory_fields": [],
+        "date_columns": [{"column": "a", "format": "dd-MMM-yyyy"}],
+    }
+    faulty = [[{k: v for k, v in rule.items() if k != gone}] for gone in rule if gone != "date_columns"]
+    for k, content in enumerate([[rule], [], [{**rule, "primary_key": ["a", "b"]}], *faulty]):
+        path = os.path.join(scratch, f"rules{k}.json")
+        with open(path, "w") as fh:
+            json.dump(content, fh)
+        if k == 0:
+            assert read_rules_json(spark, path).count() == 1
+        else:
+            with pytest.raises(RuleLoadError):
+                read_rules_json(spark, path)

@@ -84,3 +84,33 @@ def test_curating_a_run_twice_replaces_it(spark, scratch):
     run_curate_job(spark, f"{scratch}/processed", f"{scratch}/curated", run_paths=[f"{scratch}/processed/run_id=2"])
     back = spark.read.parquet(f"{scratch}/curated")
     assert sorted((r.run_id, r.employee_id) for r in back.collect()) == [(1, "1"), (2, "1")]
+
+
+def test_restart_on_another_day_leaves_one_copy(spark, scratch):
+    import datetime as dt
+
+    from quayside.operators.incremental import BookmarkStore
+    from quayside.plans.incremental import IncrementalFlagJob
+
+    landed = spark.createDataFrame(
+        [(1, "landing/emp/2025/01/01/a.csv", 10, dt.datetime(2025, 1, 1), "none")],
+        "file_id long, file_path string, size_bytes long, modified_at timestamp, stored_codec string",
+    )
+    rows = spark.createDataFrame(
+        [(1, "7", "Ann Lee", "1990-01-01", "a@x", "10")],
+        "file_id long, emp_id string, emp_name string, dob string, email string, salary string",
+    )
+    job = IncrementalFlagJob(spark, BookmarkStore(spark, f"{scratch}/bookmarks"), f"{scratch}/processed")
+    commit = job.bookmarks.commit
+
+    def crash(*_):
+        raise RuntimeError("stopped before the commit")
+
+    job.bookmarks.commit = crash
+    try:
+        job.run(landed, rows, f"{scratch}/curated", dt.date(2025, 3, 1))
+    except RuntimeError:
+        pass
+    job.bookmarks.commit = commit
+    job.run(landed, rows, f"{scratch}/curated", dt.date(2025, 3, 2))
+    assert spark.read.parquet(f"{scratch}/curated").count() == 1

@@ -39,7 +39,6 @@ def test_scans_read_only_needed_columns(spark, data_dir):
 
 def test_shuffle_path_beyond_the_broadcast_bound_gives_same_rows(spark, scratch, monkeypatch):
     tables = write_tables(spark, scratch)
-    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 0)
     monkeypatch.setattr(vr, "bounded_broadcast", lambda df, known_max_rows=None: joins.bounded_broadcast(df, 0, known_max_rows))
     v = vendor.VendorInputs(spark, tables)
     bound = vr.bind_lines(v.lines, v.accepted_zone_files())

@@ -126,3 +126,12 @@ def test_duplicate_deliveries_finds_copies_in_any_order(spark, scratch):
         .write.parquet(f"{scratch}/landed_files.parquet")
     got = [(r.file_id, r.original_file_id, r.rows) for r in profiles.duplicate_deliveries(spark, scratch).collect()]
     assert got == [(3, 1, 2)]
+
+
+def test_groups_with_null_ids_only_count_zero(spark):
+    from quayside.operators.profiling import approx_distinct_via_files
+
+    rows = spark.createDataFrame([(1, "a"), (1, "b"), (2, None)], "file_id long, emp_id string")
+    files = spark.createDataFrame([(1, "x"), (2, "y")], "file_id long, day string")
+    got = {r["day"]: r["est_ids"] for r in approx_distinct_via_files(rows, files, "emp_id", "day").collect()}
+    assert got == {"x": 2, "y": 0}
