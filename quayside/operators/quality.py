@@ -13,7 +13,7 @@ import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.dates import iso_date, matches_format
@@ -92,10 +92,15 @@ def filter_rejected(df: DataFrame, flags: Sequence[str] = EMPLOYEE_FLAGS) -> Dat
     return df.where(~all_pass(flags))
 
 
+def run_date() -> dt.date:
+    """Today in the session's time zone; take it once, when a run starts."""
+    return SparkSession.active().sql("SELECT current_date()").first()[0]
+
+
 def as_of_literal(as_of: dt.date | str | None) -> Column:
-    """The processing date, fixed once per run; today (UTC) unless given."""
+    """The processing date, fixed once per run; the day of the run unless given."""
     if as_of is None:
-        as_of = dt.datetime.now(dt.timezone.utc).date()
+        as_of = run_date()
     return F.lit(str(as_of)).cast("date")
 
 

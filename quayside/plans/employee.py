@@ -167,11 +167,12 @@ def write_processed_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(run_path(root, 1)).select(*PROCESSED_COLUMNS)
 
 
-def emp_curate_job(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+def emp_curate_job(spark: SparkSession, tables_dir: str, as_of: dt.date | None = AS_OF) -> DataFrame:
     """Flag into a processed run, then curate the processed zone into
     year/month/day partitions with the streaming file sink (each processed
     file taken once, recorded only after its batch commits) and read the
-    curated zone back."""
+    curated zone back. Without a date the rows get the day of the run."""
+    as_of = as_of or q.run_date()
     work = fresh_dir(spark, "curate_job")
     run_flag_job(flagged_rows(spark, tables_dir), f"{work}/processed", 1)
     stream = CurateStream(spark, f"{work}/processed", f"{work}/curated", f"{work}/curate_checkpoint", as_of)
@@ -180,6 +181,13 @@ def emp_curate_job(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF)
     return out if out is not None else q.curate(_valid(spark, tables_dir), as_of).limit(0)
 
 
+def emp_curate_undated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curate on the day of the run and report what that day's partition holds."""
+    return emp_curate_job(spark, tables_dir, None).groupBy("processed_date").agg(
+        F.count(F.lit(1)).alias("row_count"), F.min("age").alias("youngest"), F.max("age").alias("oldest")
+    )
+
+
 def write_curated_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the curated rows for two processing days under one root and
     count what each day's partition holds after both appends."""

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.dates import utc_date
 from quayside.operators import incremental as inc
 from quayside.operators import quality as q
 from quayside.operators.joins import bounded_broadcast
@@ -192,3 +193,44 @@ PENDING_CURATED_ROWS_SQL = curated_rows_sql(
     "2025-05-26",
     f"SELECT file_id, emp_id, emp_name, dob, email, salary FROM ({PENDING_FLAGGED_ROWS_SQL}) WHERE {ALL_FLAGS_PASS}",
 )
+
+
+def emp_freshness_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing day, how long employee files waited for a successful flag
+    run, and how many still wait."""
+    files = inc.zone_candidates(read_table(spark, tables_dir, "landed_files")).select("file_id", "modified_at")
+    commits = (
+        read_table(spark, tables_dir, "run_files")
+        .where((F.col("job_name") == inc.FLAG_JOB) & (F.col("run_state") == inc.SUCCEEDED))
+        .groupBy("file_id")
+        .agg(F.min("ended_at").alias("committed_at"), F.lit(True).alias("done"))
+    )
+    hours = (F.unix_micros("committed_at") - F.unix_micros("modified_at")) / 3_600_000_000
+    return (
+        files.join(commits, "file_id", "left")
+        .groupBy(utc_date(F.col("modified_at")).alias("landed_date"))
+        .agg(
+            F.count(F.lit(1)).alias("file_count"),
+            F.count("done").alias("committed"),
+            F.count_if(F.col("done").isNull()).alias("waiting"),
+            F.avg(hours).alias("average_wait_hours"),
+            F.max(hours).alias("longest_wait_hours"),
+        )
+    )
+
+
+DAILY_FRESHNESS_SQL = """
+WITH files AS (
+  SELECT file_id, modified_at FROM landed_files
+  WHERE starts_with(file_path, 'landing/emp/') AND regexp_extract(file_path, '[^/]*$') NOT SIMILAR TO '[_.].*'),
+commits AS (
+  SELECT file_id, min(ended_at) AS committed_at FROM run_files
+  WHERE job_name = 'emp_flag' AND run_state = 'SUCCEEDED' GROUP BY file_id),
+waits AS (
+  SELECT CAST(f.modified_at AS DATE) AS landed_date, c.file_id AS done,
+         (epoch_us(c.committed_at) - epoch_us(f.modified_at)) / 3600000000.0 AS hours
+  FROM files f LEFT JOIN commits c USING (file_id))
+SELECT landed_date, count(*) AS file_count, count(done) AS committed, count(*) - count(done) AS waiting,
+       avg(hours) AS average_wait_hours, max(hours) AS longest_wait_hours
+FROM waits GROUP BY landed_date
+"""

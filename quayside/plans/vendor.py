@@ -622,3 +622,63 @@ SELECT r.request_id, l.file_id, l.modified_at AS landed_at, r.requested_at,
        epoch_us(r.requested_at) < epoch_us(l.modified_at) AS requested_before_landing
 FROM intake_requests r JOIN landed_files l ON l.file_path = r.input_path
 """
+
+
+# --- checks across deliveries ---------------------------------------------------
+
+#: Columns that together identify a line of each vendor's deliveries.
+LINE_KEYS = {
+    "payroll": ["emp_id", "period_end"],
+    "timesheet": ["emp_id", "work_date"],
+    "staff": ["name", "born"],
+    "benefits": ["emp_id", "plan_code"],
+    "leave": ["emp_id", "starts_at"],
+    "badge": ["emp_id", "swiped_at"],
+}
+
+
+def vendor_unknown_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employee ids that vendors name but no employee delivery ever brought,
+    with how often and since when."""
+    v = VendorInputs(spark, tables_dir)
+    named = v.bound_accepted().select("vendor", "file_id", vr.field(F.lit("emp_id")).alias("emp_id"))
+    per_file = named.where("emp_id is not null").groupBy("vendor", "emp_id", "file_id").agg(F.count(F.lit(1)).alias("n"))
+    known = read_table(spark, tables_dir, "emp_lines").select("emp_id").distinct()
+    return (
+        per_file.join(known, "emp_id", "left_anti")
+        .join(v.landed.select("file_id", "modified_at"), "file_id")
+        .groupBy("vendor", "emp_id")
+        .agg(
+            F.sum("n").alias("line_count"),
+            F.count(F.lit(1)).alias("file_count"),
+            F.min("modified_at").alias("first_landed_at"),
+        )
+    )
+
+
+def vendor_list_key_check(
+    spark: SparkSession, tables_dir: str, keys: dict[str, list[str]] = LINE_KEYS
+) -> DataFrame:
+    """Repeats of a key of several columns within each accepted delivery that
+    has them all, such as one employee entered twice for a day."""
+    v = VendorInputs(spark, tables_dir)
+    listed = [(vendor, columns, "['" + "', '".join(columns) + "']") for vendor, columns in keys.items()]
+    table = spark.createDataFrame(listed, "vendor string, key_columns array<string>, written string")
+    files = v.accepted_zone_files().join(F.broadcast(table), "vendor")
+    files = files.where(F.size(F.array_intersect("key_columns", "names")) == F.size(F.array_distinct("key_columns")))
+    key = F.transform("key_columns", lambda c: vr.field(c))
+    repeated = (
+        v.bind(files)
+        .groupBy("file_id", key.alias("key"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where("n > 1")
+        .groupBy("file_id")
+        .agg(F.count(F.lit(1)).alias("repeated_keys"), F.sum("n").alias("repeated_lines"))
+    )
+    found = F.concat(F.lit("Duplicate "), F.col("written"), F.lit(" detected"))
+    return files.select("file_id", "written").join(repeated, "file_id", "left").select(
+        "file_id",
+        F.coalesce("repeated_keys", F.lit(0)).cast("bigint").alias("repeated_keys"),
+        F.coalesce("repeated_lines", F.lit(0)).cast("bigint").alias("repeated_lines"),
+        F.when(F.col("repeated_keys") > 0, found).otherwise("").alias("message"),
+    )

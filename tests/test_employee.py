@@ -91,3 +91,14 @@ def test_name_pattern_covers_the_whole_value(spark):
     df = spark.createDataFrame([("1", "Ann\n", "2000-01-01"), ("2", "Ann", "2000-01-01")], "emp_id string, emp_name string, dob string")
     flags = {r.emp_id: r.emp_name_char_check_flag for r in q.flag_pattern(df, "emp_name", q.NAME_PATTERN).collect()}
     assert flags == {"1": 0, "2": 1}
+
+
+def test_undated_curation_uses_the_day_of_the_run(spark, data_dir):
+    from quayside.plans import employee
+
+    folder = f"{data_dir}/sf0.001"
+    before = spark.sql("SELECT current_date()").first()[0]
+    rows = employee.emp_curate_undated(spark, folder).collect()
+    after = spark.sql("SELECT current_date()").first()[0]
+    assert len(rows) == 1 and before <= rows[0].processed_date <= after
+    assert rows[0].row_count == employee.emp_curate_job(spark, folder).count()

@@ -37,6 +37,7 @@ PAIRS = [
     (incremental.empty_batch_guard, incremental.PENDING_BATCH_SIZE_SQL),
     (incremental.emp_flag_incremental, incremental.PENDING_FLAGGED_ROWS_SQL),
     (incremental.emp_curate_incremental, incremental.PENDING_CURATED_ROWS_SQL),
+    (incremental.emp_freshness_daily, incremental.DAILY_FRESHNESS_SQL),
     (profiles.duplicate_rows_per_file, profiles.REPEATED_ROW_FILES_SQL),
     (profiles.duplicate_keys_per_file, profiles.REPEATED_KEY_FILES_SQL),
     (profiles.duplicate_rows_row_scope, profiles.REPEATED_ROWS_SQL),

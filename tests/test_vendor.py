@@ -150,3 +150,27 @@ def test_rule_with_a_bad_pattern_fails_the_load(spark, scratch):
                  ' "mandatory_fields": []}]')
     with pytest.raises(RuleLoadError):
         read_rules_json(spark, path)
+
+
+def test_keys_of_several_columns(spark, tables):
+    keys = {r["vendor"]: ["name", "born"] for r in spark.read.parquet(f"{tables}/vendor_rules.parquet").collect()}
+    got = {r.file_id: tuple(r)[1:] for r in vendor.vendor_list_key_check(spark, tables, keys).collect()}
+    accepted = {fid for fid, e in EXPECTED_ERRORS.items() if not e}
+    repeated = (1, 2, "Duplicate ['name', 'born'] detected")
+    assert got == {fid: repeated if fid == 3 else (0, 0, "") for fid in accepted}
+
+
+def test_unknown_employees_equal_a_plain_search(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    v = vendor.VendorInputs(spark, folder)
+    files = {r.file_id: r for r in v.accepted_zone_files().collect() if "emp_id" in r.names}
+    landed = {r.file_id: r.modified_at for r in v.landed.collect()}
+    known = {r.emp_id for r in spark.read.parquet(f"{folder}/emp_lines.parquet").select("emp_id").distinct().collect()}
+    want = {}
+    for r in v.lines.where("line_no > 1").collect():
+        if r.file_id in files:
+            fields = dict(zip(reversed(files[r.file_id].names), reversed((r.line.split(",") + [""] * 99)[: len(files[r.file_id].names)])))
+            if fields["emp_id"] and fields["emp_id"] not in known:
+                want.setdefault((files[r.file_id].vendor, fields["emp_id"]), []).append(r.file_id)
+    got = {(r.vendor, r.emp_id): tuple(r)[2:] for r in vendor.vendor_unknown_employees(spark, folder).collect()}
+    assert got == {k: (len(f), len(set(f)), min(landed[i] for i in f)) for k, f in want.items()}
