@@ -163,8 +163,13 @@ def curated_latest_per_employee(spark: SparkSession, tables_dir: str) -> DataFra
         F.col("file_id").alias("source_file_id"),
         "source_modified_at",
     )
+    # The older half of the deliveries makes the current table, into which the
+    # newer half is merged, as a run over new deliveries does.
+    micros = F.unix_micros("source_modified_at")
+    cut = landed.agg(F.percentile_approx(micros, 0.5)).first()[0] or 0
     table = fresh_dir(spark, "current_employees")
-    return merge_latest(spark, table, updates)
+    current = merge_latest(spark, f"{table}/1", updates.where(micros <= cut))
+    return merge_latest(spark, f"{table}/2", updates.where(micros > cut), current)
 
 
 # --- reference SQL -------------------------------------------------------------

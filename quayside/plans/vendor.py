@@ -7,6 +7,8 @@ over a manifest of all files in one job, row rules only over accepted files.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,9 @@ from quayside.operators import vendor_rows as vr
 from quayside.operators.joins import bounded_broadcast
 from quayside.session import fresh_dir
 from quayside.sinks.files import append_error_log, read_csv, write_csv
+from quayside.sources.csv_tree import list_files, relative_path
 from quayside.sources.delivery import lines_from_files, probe_deliveries
-from quayside.sources.rules import collect_rules, read_rules_table
+from quayside.sources.rules import collect_rules, read_rules_json, read_rules_table
 from quayside.sources.runs import read_parquet_or_none
 from quayside.sources.tables import read_table
 
@@ -274,6 +277,9 @@ def read_vendor_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- jobs ----------------------------------------------------------------------
 
+STAGING = "_staging"
+
+
 def _write_annotated(annotated: DataFrame, rules: list[dict], root: str, keys: tuple[str, ...]) -> list[str]:
     """Write annotated lines as headered CSV, one folder per rule, with the
     rule's expected columns (bound by name) plus exception.
@@ -284,7 +290,7 @@ def _write_annotated(annotated: DataFrame, rules: list[dict], root: str, keys: t
     the bounded rule set).
     """
     spark = annotated.sparkSession
-    staging = f"{root}/_staging"
+    staging = f"{root}/{STAGING}"
     annotated.select(*keys, "names", "vals", "priority", "exception").write.mode("overwrite").partitionBy(
         "priority"
     ).parquet(staging)
@@ -377,15 +383,41 @@ def vendor_intake_manifest_job(spark: SparkSession, tables_dir: str) -> DataFram
     return run_manifest_job(VendorInputs(spark, tables_dir), fresh_dir(spark, "intake_manifest"))
 
 
-def run_manifest_job(v: VendorInputs, root: str) -> DataFrame:
+def intake_delivered_files(
+    spark: SparkSession, landing_root: str, rules_path: str, output_root: str, log_path: str
+) -> DataFrame:
+    """Intake of all vendor files below a landing root, with the caller's own
+    rule file (JSON), output and log.
+
+    Annotated rows go to a new ``run=<id>`` folder below ``output_root``, and
+    one line per file is appended to the log at ``log_path``, run after run.
+    Returns each file's path with its verdict and counts.
+    """
+    found = list_files(spark, landing_root)
+    listing = found.select(
+        F.xxhash64("path").alias("file_id"),
+        relative_path(F.col("path"), landing_root).alias("file_path"),
+        F.col("length").alias("size_bytes"),
+        F.col("modificationTime").alias("modified_at"),
+    ).checkpoint()
+    v = VendorInputs.from_landing_files(spark, landing_root, listing, read_rules_json(spark, rules_path))
+    counted = run_manifest_job(v, f"{output_root.rstrip('/')}/run={uuid.uuid4().hex}", log_path)
+    return counted.join(listing.select("file_id", "file_path"), "file_id").drop("file_id")
+
+
+def run_manifest_job(v: VendorInputs, root: str, log_path: str | None = None) -> DataFrame:
     """The manifest job over any vendor inputs (tables or delivered files),
-    writing its log and annotated rows below ``root``."""
+    writing its annotated rows below ``root`` and its log there too unless it
+    has a path of its own."""
     verdicts = _zone_verdicts(v).checkpoint()
-    append_error_log(verdicts, f"{root}/error_log")
+    append_error_log(verdicts, log_path or f"{root}/error_log")
     accepted = verdicts.where(F.col("errors") == "").drop("file_path", "errors", "modified_at", "vendor")
     annotated = v.annotate(v.bind(accepted))
     _write_annotated(annotated, v.rules, f"{root}/rows", ("file_id", "line_no"))
-    counts = annotated.groupBy("file_id").agg(
+    # Counted from the lines as staged, so that they are annotated once.
+    staged = read_parquet_or_none(v.spark, f"{root}/rows/{STAGING}")
+    lines = annotated.limit(0) if staged is None else staged
+    counts = lines.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("data_rows"),
         F.sum(F.when(F.col("exception") != "", 1).otherwise(0)).cast("bigint").alias("flagged_rows"),
     )

@@ -13,7 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.sources.csv_tree import file_heads, list_files, relative_path, split_header
+from quayside.sources.csv_tree import (
+    file_heads,
+    list_files,
+    read_csv_tree,
+    relative_path,
+    split_header,
+    with_path_partition,
+)
 
 
 def _quote(name: str) -> str:
@@ -55,8 +62,18 @@ def resolve_location(spark: SparkSession, table: str) -> tuple[str, str]:
 
 
 def scan_location(spark: SparkSession, table: str) -> DataFrame:
-    """Resolve a table to its location and scan that location directly."""
+    """Resolve a table to its location and scan that location directly.
+
+    A CSV zone is read at any depth, each file bound by its own header, as
+    all files that lie there now, with the table's columns; an empty field is
+    NULL, quoted or not. A name that the catalog does not know fails.
+    """
     location, provider = resolve_location(spark, table)
+    if provider == "csv":
+        columns = [c.name for c in spark.catalog.listColumns(table)]
+        fields = [c for c in columns if c != "partition_0"]
+        rows = read_csv_tree(spark, location, columns=fields, keep_empty_strings=False)
+        return with_path_partition(rows, location).select(*columns)
     return spark.read.format(provider).load(location)
 
 

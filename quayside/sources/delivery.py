@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import bounded_broadcast
+from quayside.sources.csv_tree import list_files
 
 
 def read_delivery_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -26,19 +27,21 @@ def read_delivery_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     first); blank lines keep their numbers.
     """
     text = spark.read.text(list(paths)).select(
-        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("rid"),
         F.col("value").alias("line"),
     ).checkpoint()  # row ids depend on how a scan is split, so both uses read the same ones
-    splits = text.groupBy("path", "block").agg(
+    splits = text.groupBy("uri", "block").agg(
         F.min("rid").alias("first_rid"), F.count(F.lit(1)).alias("n")
     )
-    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("uri").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(
-        "path", "block", "first_rid", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset")
+        "uri", "block", "first_rid", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset")
     )
-    return text.join(bounded_broadcast(offsets), ["path", "block"]).select(
+    # Spark encodes the names of files in URIs; the listing has them as they are.
+    named = offsets.join(list_files(spark, paths).select("uri", "path"), "uri")
+    return text.join(bounded_broadcast(named), ["uri", "block"]).select(
         "path",
         (F.col("offset") + (F.col("rid") - F.col("first_rid")) + 1).cast("int").alias("line_no"),
         "line",

@@ -31,10 +31,11 @@ def read_processed_runs(
 
 
 def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """A Parquet dataset, or None when nothing was written there yet."""
+    """A Parquet dataset, or None when nothing was written there yet: no such
+    folder, or one without any file. Other failures are raised."""
     try:
         return spark.read.parquet(path)
     except AnalysisException as e:
-        if e.getCondition() == "PATH_NOT_FOUND":
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise

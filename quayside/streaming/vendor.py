@@ -14,9 +14,13 @@ from pyspark.sql import functions as F
 
 from quayside.operators import files as fc
 from quayside.operators import vendor_rows as vr
+from quayside.operators.joins import bounded_broadcast
 from quayside.sinks.files import run_path, write_csv
 from quayside.sources.runs import read_parquet_or_none
 
+# Listing files per micro-batch, so that a backlog is taken in parts.
+DEFAULT_FILES_PER_TRIGGER = 100
+
 LISTING_SCHEMA = "file_id bigint, file_path string, size_bytes bigint, modified_at timestamp, stored_codec string"
 
 
@@ -41,13 +45,11 @@ class VendorIntakeStream:
 
     def _batch(self, batch: DataFrame, batch_id: int) -> None:
         zone = batch.where(F.col("file_path").startswith(fc.VENDOR_ZONE))
-        # A micro-batch holds a bounded number of listing records; their ids go
-        # to the line scan as an IN filter, so Parquet statistics can skip
-        # row groups of other files instead of joining the whole table.
-        ids = [r["file_id"] for r in zone.select("file_id").collect()]
-        if not ids:
+        n_files = zone.count()
+        if not n_files:
             return
-        lines = self.lines.where(F.col("file_id").isin(ids))
+        ids = bounded_broadcast(zone.select("file_id").distinct(), known_max_rows=n_files)
+        lines = self.lines.join(ids, "file_id", "left_semi")
         files = fc.manifest(zone, lines)
         gated = fc.gate(zone.select(F.col("file_path").alias("path")), "path", files, self.rules_df, self.rules)
         verdict_path = run_path(f"{self.out_root}/verdicts", batch_id)
@@ -55,15 +57,14 @@ class VendorIntakeStream:
         verdicts = batch.sparkSession.read.parquet(verdict_path)
         write_csv(verdicts.select("file_path", "errors"), run_path(f"{self.out_root}/error_log", batch_id), header=False, mode="overwrite")
         accepted = verdicts.where(F.col("errors") == "").drop("file_path", "errors", "modified_at", "vendor")
-        annotated = vr.annotate(vr.bind_lines(lines, accepted, len(ids)), len(ids))
+        annotated = vr.annotate(vr.bind_lines(lines, accepted, n_files), n_files)
         annotated.select("file_id", "line_no", "priority", "exception").write.mode("overwrite").parquet(
             run_path(f"{self.out_root}/rows", batch_id)
         )
 
     def run(self, max_files_per_trigger: int | None = None) -> None:
-        reader = self.spark.readStream.schema(LISTING_SCHEMA)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        limit = max_files_per_trigger or DEFAULT_FILES_PER_TRIGGER
+        reader = self.spark.readStream.schema(LISTING_SCHEMA).option("maxFilesPerTrigger", limit)
         query = (
             reader.parquet(self.inbox)
             .writeStream.foreachBatch(self._batch)

@@ -135,3 +135,17 @@ def test_groups_with_null_ids_only_count_zero(spark):
     files = spark.createDataFrame([(1, "x"), (2, "y")], "file_id long, day string")
     got = {r["day"]: r["est_ids"] for r in approx_distinct_via_files(rows, files, "emp_id", "day").collect()}
     assert got == {"x": 2, "y": 0}
+
+
+def test_latest_rows_equal_a_plain_search(spark, data_dir):
+    from quayside.operators import quality as q
+    from quayside.plans import profiles
+
+    folder = f"{data_dir}/odd"
+    landed = {r.file_id: r.modified_at for r in spark.read.parquet(f"{folder}/landed_files.parquet").collect()}
+    latest = {}
+    for r in q.filter_valid(q.flag_employees(spark.read.parquet(f"{folder}/emp_lines.parquet"))).collect():
+        if r.emp_id is not None and r.file_id in landed:
+            latest[r.emp_id] = max(latest.get(r.emp_id, (landed[r.file_id], r.file_id)), (landed[r.file_id], r.file_id))
+    got = {r.employee_id: (r.source_modified_at, r.source_file_id) for r in profiles.curated_latest_per_employee(spark, folder).collect()}
+    assert got == latest

@@ -58,10 +58,8 @@ def test_manifest_job_counts(spark, tables):
 
 def test_csv_round_trip_keeps_empty_and_spaces(spark, tables):
     got = {(r.file_id, r.line_no): r.exception for r in vendor.write_vendor_output_csv(spark, tables).collect()}
-    assert got == {k: v for k, v in got.items()} and got[(1, 2)] == ""
-    expected = {k: v for k, v in EXPECTED_EXCEPTIONS.items()}
-    for k, v in expected.items():
-        assert got[k] == v
+    direct = {(r.file_id, r.line_no): r.exception for r in vendor.vendor_row_exceptions(spark, tables).collect()}
+    assert got == direct and got[(1, 2)] == ""
 
 
 def test_date_and_mandatory_reports(spark, tables):
@@ -174,3 +172,28 @@ def test_unknown_employees_equal_a_plain_search(spark, data_dir):
                 want.setdefault((files[r.file_id].vendor, fields["emp_id"]), []).append(r.file_id)
     got = {(r.vendor, r.emp_id): tuple(r)[2:] for r in vendor.vendor_unknown_employees(spark, folder).collect()}
     assert got == {k: (len(f), len(set(f)), min(landed[i] for i in f)) for k, f in want.items()}
+
+
+def test_intake_of_files_with_own_paths(spark, scratch):
+    import json
+    import os
+
+    from quayside.sinks.files import read_csv
+
+    # Made-up deliveries: one sound, one without a column.
+    folder = f"{scratch}/in/landing/vendor/staff"
+    os.makedirs(folder)
+    for name, text in {"staff 1.csv": "id,born\n1,2001-01-01\n1,x\n", "staff_2.csv": "id\n1\n"}.items():
+        with open(f"{folder}/{name}", "w") as fh:
+            fh.write(text)
+    rule = {"vendor": "staff", "file_name_pattern": "staff.*", "expected_headers": ["id", "born"], "primary_key": "id",
+            "mandatory_fields": ["id"], "date_columns": [{"column": "born", "format": "yyyy-MM-dd"}]}
+    with open(f"{scratch}/rules.json", "w") as fh:
+        json.dump([rule], fh)
+    for run in (1, 2):
+        rows = vendor.intake_delivered_files(
+            spark, f"{scratch}/in", f"{scratch}/rules.json", f"{scratch}/out", f"{scratch}/log"
+        ).collect()
+        got = {r.file_path.rsplit("/", 1)[-1]: (r.errors, r.data_rows, r.flagged_rows) for r in rows}
+        assert got == {"staff 1.csv": ("", 2, 2), "staff_2.csv": ("Missing headers: ['born']", None, None)}
+        assert read_csv(spark, f"{scratch}/log", schema="file_path string, errors string", header=False).count() == 2 * run
