@@ -90,5 +90,5 @@ def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataF
     how many characters went."""
     documents = read(spark, tables_dir, "documents").select("doc_id", "source", "text", F.length("text").alias("n_chars"))
     return drop_boilerplate(documents).select(
-        "doc_id", "source", "text", (F.col("n_chars") - F.length("text")).cast("long").alias("dropped_chars")
+        "doc_id", "source", "text", F.coalesce(F.col("n_chars") - F.length("text"), F.lit(0)).cast("long").alias("dropped_chars")
     )
