@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from quayside.llm.common import Rows, emit, read, slices, texts
 
 WORD_VOCABULARY = "word_bpe_49k.json"
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 WHITE_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 SEPARATORS_ONLY_PYTHON_SPLITS = re.compile("[\x1c-\x1f]")
 # Letters and signs below this range have had fixed properties and no
