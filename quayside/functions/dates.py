@@ -5,6 +5,7 @@ calendar is checked by ``try_cast``, which uses neither setting."""
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,10 +38,13 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
+#: First three letters of the English month names.
+MONTHS = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
+
 _FIELD_WIDTHS = {
-    "y": {4: r"\d{4}"},
-    "u": {4: r"\d{4}"},
-    "M": {1: r"\d{1,2}", 2: r"\d{2}"},
+    "y": {2: r"\d{2}", 4: r"\d{4}"},
+    "u": {2: r"\d{2}", 4: r"\d{4}"},
+    "M": {1: r"\d{1,2}", 2: r"\d{2}", 3: "[A-Za-z]{3}"},
     "d": {1: r"\d{1,2}", 2: r"\d{2}"},
     "H": {1: r"\d{1,2}", 2: r"\d{2}"},
     "m": {1: r"\d{1,2}", 2: r"\d{2}"},
@@ -49,8 +53,9 @@ _FIELD_WIDTHS = {
 
 
 def format_to_regex(fmt: str) -> tuple[str, dict[str, int]]:
-    """Translate a datetime pattern (yyyy, MM, dd, HH, mm, ss, S.., quoted
-    text, literals) into an anchored regex and the group number of each field.
+    """Translate a datetime pattern (yyyy, yy, MM, MMM, dd, HH, mm, ss, S..,
+    quoted text, literals) into an anchored regex and the group number of each
+    field.
 
     Raises ValueError for pattern letters it does not know, so a rule with an
     unsupported format fails when the rules load, not in the middle of a job.
@@ -93,18 +98,43 @@ def format_to_regex(fmt: str) -> tuple[str, dict[str, int]]:
     return "".join(out), groups
 
 
-def matches_format(text: Column, fmt: str) -> Column:
-    """True when text matches the datetime pattern exactly and names a real
-    date and time. No trimming; every field must have its stated width."""
+def _iso_text(text: Column, fmt: str) -> tuple[Column, Column]:
+    """Whether text has the shape of ``fmt``, and the same date and time
+    written yyyy-MM-dd HH:mm:ss. Two-digit years are of this century."""
     regex, groups = format_to_regex(fmt)
+    letters = re.sub("'[^']*'", "", fmt)
 
     def part(key: str, default: str) -> Column:
         if key in groups:
             return F.regexp_extract(text, regex, groups[key])
         return F.lit(default)
 
-    canonical = F.concat(
-        part("y", "1970"), F.lit("-"), part("M", "01"), F.lit("-"), part("d", "01"),
+    year, month = part("y", "1970"), part("M", "01")
+    if "y" in groups and not re.search("yyyy|uuuu", letters):
+        year = F.concat(F.lit("20"), year)
+    if "MMM" in letters:
+        names = F.array(*[F.lit(m) for m in MONTHS])
+        month = F.lpad(F.array_position(names, F.upper(month)).cast("string"), 2, "0")
+    written = F.concat(
+        year, F.lit("-"), month, F.lit("-"), part("d", "01"),
         F.lit(" "), part("H", "00"), F.lit(":"), part("m", "00"), F.lit(":"), part("s", "00"),
     )
-    return text.rlike(regex) & canonical.try_cast("timestamp").isNotNull()
+    return text.rlike(regex), written
+
+
+def matches_format(text: Column, fmt: str) -> Column:
+    """True when text matches the datetime pattern exactly and names a real
+    date and time. No trimming; every field must have its stated width."""
+    shaped, written = _iso_text(text, fmt)
+    return shaped & written.try_cast("timestamp").isNotNull()
+
+
+def date_in_format(text: Column, fmt: str) -> Column:
+    """The date that text names in ``fmt``, or NULL."""
+    shaped, written = _iso_text(text, fmt)
+    return F.when(shaped, F.substring_index(written, " ", 1).try_cast("date"))
+
+
+def format_of(text: Column, formats: Sequence[str]) -> Column:
+    """The first of ``formats`` that text matches, or NULL."""
+    return F.coalesce(*[F.when(matches_format(text, f), F.lit(f)) for f in formats])

@@ -53,7 +53,13 @@ def header_lines(lines: DataFrame) -> DataFrame:
 
 
 def manifest(landed: DataFrame, lines: DataFrame, max_files: int | None = None) -> DataFrame:
-    """One row per landed object with what the file checks need.
+    """One row per landed object with what the file checks need."""
+    return file_facts(landed.join(bounded_broadcast(header_lines(lines), known_max_rows=max_files), "file_id", "left"))
+
+
+def file_facts(listing: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """What the file checks need, from a listing with each file's
+    ``header_line``. ``keep`` names more columns to carry through.
 
     read_as_gzip: the name says gzip. unreadable: a gzip read of bytes that
     are not a whole gzip stream, or a read that yields no line at all;
@@ -77,18 +83,15 @@ def manifest(landed: DataFrame, lines: DataFrame, max_files: int | None = None)
         has_lines & ~plain_read_of_gzip,
         F.split(F.regexp_replace(F.col("header_line"), f"^{BOM}", ""), ",", -1),
     ).otherwise(F.array().cast("array<string>"))
-    return (
-        landed.join(bounded_broadcast(header_lines(lines), known_max_rows=max_files), "file_id", "left")
-        .select(
-            "file_id", "file_path", "size_bytes", "modified_at", "stored_codec",
-            name.alias("name"),
-            gz_name.alias("read_as_gzip"),
-            has_lines.alias("has_lines"),
-            unreadable_reason.alias("unreadable_reason"),
-            (F.col("size_bytes") > 0).alias("non_empty"),
-            ((codec == "gzip") == gz_name).alias("bytes_match_name"),
-            names.alias("names"),
-        )
+    return listing.select(
+        "file_id", "file_path", "size_bytes", "modified_at", "stored_codec", *keep,
+        name.alias("name"),
+        gz_name.alias("read_as_gzip"),
+        has_lines.alias("has_lines"),
+        unreadable_reason.alias("unreadable_reason"),
+        (F.col("size_bytes") > 0).alias("non_empty"),
+        ((codec == "gzip") == gz_name).alias("bytes_match_name"),
+        names.alias("names"),
     )
 
 
@@ -134,6 +137,12 @@ def gate_error(path: Column, name: Column) -> Column:
     )
 
 
+def without_reason(errors: Column) -> Column:
+    """Errors of unreadable files cut to their fixed part."""
+    unreadable = "Failed to read file"
+    return F.when(errors.startswith(unreadable), F.lit(unreadable)).otherwise(errors)
+
+
 def gate(
     paths: DataFrame,
     path_col: str,

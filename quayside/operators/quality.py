@@ -97,8 +97,11 @@ def run_date() -> dt.date:
     return SparkSession.active().sql("SELECT current_date()").first()[0]
 
 
-def as_of_literal(as_of: dt.date | str | None) -> Column:
-    """The processing date, fixed once per run; the day of the run unless given."""
+def as_of_literal(as_of: dt.date | str | Column | None) -> Column:
+    """The processing date, fixed once per run; the day of the run unless
+    given. A column gives each row a date of its own."""
+    if isinstance(as_of, Column):
+        return as_of
     if as_of is None:
         as_of = run_date()
     return F.lit(str(as_of)).cast("date")
@@ -122,10 +125,10 @@ CURATED_COLUMNS = (
 )
 
 
-def curate(df: DataFrame, as_of: dt.date | str | None = None, keep: Sequence[str] = ()) -> DataFrame:
+def curate(df: DataFrame, as_of: dt.date | str | Column | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Rename and type valid rows for the curated zone; email is dropped.
 
-    Partition values come from the processing date, never from the data.
+    Partition values come from the processing date, never from other data.
     ``keep`` names extra columns to carry through (e.g. a run id).
     """
     day = as_of_literal(as_of)

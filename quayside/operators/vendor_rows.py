@@ -117,12 +117,13 @@ def annotate(bound: DataFrame, max_files: int | None = None, scope: str = "file"
     return with_verdicts.withColumn("exception", exception_text(messages))
 
 
-def date_cells(bound: DataFrame) -> DataFrame:
+def date_cells(bound: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per (line, date_columns entry) with the bound value."""
     cells = bound.select(
-        "file_id", "line_no", "names", "vals", F.posexplode("date_columns").alias("date_pos", "dc")
+        *keep, "file_id", "line_no", "names", "vals", F.posexplode("date_columns").alias("date_pos", "dc")
     )
     return cells.select(
+        *keep,
         "file_id",
         "line_no",
         "date_pos",

@@ -7,8 +7,6 @@ over a manifest of all files in one job, row rules only over accepted files.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from quayside.operators import files as fc
 from quayside.operators import vendor_rows as vr
 from quayside.operators.joins import bounded_broadcast
 from quayside.session import fresh_dir
-from quayside.sinks.files import append_error_log, read_csv, write_csv
+from quayside.sinks.files import append_error_log, read_csv, read_error_log, write_csv
 from quayside.sources.csv_tree import list_files, relative_path
 from quayside.sources.delivery import lines_from_files, probe_deliveries
 from quayside.sources.rules import collect_rules, read_rules_json, read_rules_table
@@ -303,7 +301,7 @@ def _write_annotated(annotated: DataFrame, rules: list[dict], root: str, keys: t
         part = spark.read.parquet(f"{staging}/priority={r['priority']}")
         cols = [vr.field(F.lit(h)).alias(h) for h in r["expected_headers"]]
         path = f"{root}/vendor={r['vendor']}/priority={r['priority']}"
-        write_csv(part.select(*keys, *cols, "exception"), path)
+        write_csv(part.select(*keys, *cols, "exception"), path, mode="overwrite")
         written.append(path)
     return written
 
@@ -386,34 +384,43 @@ def vendor_intake_manifest_job(spark: SparkSession, tables_dir: str) -> DataFram
 def intake_delivered_files(
     spark: SparkSession, landing_root: str, rules_path: str, output_root: str, log_path: str
 ) -> DataFrame:
-    """Intake of all vendor files below a landing root, with the caller's own
-    rule file (JSON), output and log.
-
-    Annotated rows go to a new ``run=<id>`` folder below ``output_root``, and
-    one line per file is appended to the log at ``log_path``, run after run.
-    Returns each file's path with its verdict and counts.
+    """Intake of the new vendor files below a landing root, with the caller's
+    own rule file (JSON), output and log.
+
+    New are the files that the log at ``log_path`` does not name yet. Their
+    annotated rows go to a ``run=<n>`` folder below ``output_root``, n being
+    the number of files logged before, and then one line per file is added to
+    the log. A run that broke off before that is repeated into its own folder.
+    Returns each new file's path with its verdict and counts.
     """
+    rules = read_rules_json(spark, rules_path)
     found = list_files(spark, landing_root)
     listing = found.select(
         F.xxhash64("path").alias("file_id"),
         relative_path(F.col("path"), landing_root).alias("file_path"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),
-    ).checkpoint()
-    v = VendorInputs.from_landing_files(spark, landing_root, listing, read_rules_json(spark, rules_path))
-    counted = run_manifest_job(v, f"{output_root.rstrip('/')}/run={uuid.uuid4().hex}", log_path)
+    )
+    log = read_error_log(spark, log_path)
+    logged = 0
+    if log is not None:
+        logged = log.count()
+        listing = listing.join(log.select("file_path"), "file_path", "left_anti")
+    listing = listing.checkpoint()
+    v = VendorInputs.from_landing_files(spark, landing_root, listing, rules)
+    counted = run_manifest_job(v, f"{output_root.rstrip('/')}/run={logged}", log_path)
     return counted.join(listing.select("file_id", "file_path"), "file_id").drop("file_id")
 
 
 def run_manifest_job(v: VendorInputs, root: str, log_path: str | None = None) -> DataFrame:
     """The manifest job over any vendor inputs (tables or delivered files),
-    writing its annotated rows below ``root`` and its log there too unless it
-    has a path of its own."""
+    writing its annotated rows below ``root`` and then its log, there too
+    unless it has a path of its own."""
     verdicts = _zone_verdicts(v).checkpoint()
-    append_error_log(verdicts, log_path or f"{root}/error_log")
-    accepted = verdicts.where(F.col("errors") == "").drop("file_path", "errors", "modified_at", "vendor")
+    accepted = verdicts.where(F.col("errors") == "").drop("errors", "modified_at", "vendor")
     annotated = v.annotate(v.bind(accepted))
-    _write_annotated(annotated, v.rules, f"{root}/rows", ("file_id", "line_no"))
+    _write_annotated(annotated, v.rules, f"{root}/rows", ("file_id", "file_path", "line_no"))
+    append_error_log(verdicts, log_path or f"{root}/error_log")
     # Counted from the lines as staged, so that they are annotated once.
     staged = read_parquet_or_none(v.spark, f"{root}/rows/{STAGING}")
     lines = annotated.limit(0) if staged is None else staged

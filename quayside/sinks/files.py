@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 # Marks a missing CSV field on read, so that a quoted empty field ("") stays
 # an empty string instead of collapsing to NULL.
@@ -71,6 +72,16 @@ def append_error_log(log: DataFrame, path: str) -> None:
     write_csv(log.select("file_path", "errors"), path, header=False)
 
 
+def read_error_log(spark: SparkSession, path: str) -> DataFrame | None:
+    """The lines of an error log, or None when there is no log yet."""
+    try:
+        return read_csv(spark, path, "file_path string, errors string", header=False)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def read_csv(
     spark: SparkSession,
     paths: str | Sequence[str],

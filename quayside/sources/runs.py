@@ -30,11 +30,13 @@ def read_processed_runs(
     return df.select(*cols, *extra)
 
 
-def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def read_parquet_or_none(spark: SparkSession, path: str, base_path: str | None = None) -> DataFrame | None:
     """A Parquet dataset, or None when nothing was written there yet: no such
-    folder, or one without any file. Other failures are raised."""
+    folder, or one without any file. Other failures are raised. Folders below
+    ``base_path`` that name a column's value give that column."""
+    reader = spark.read if base_path is None else spark.read.option("basePath", base_path)
     try:
-        return spark.read.parquet(path)
+        return reader.parquet(path)
     except AnalysisException as e:
         if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None

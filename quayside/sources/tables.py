@@ -11,6 +11,7 @@ LANDING_TABLES = (
     "vendor_rules",
     "intake_requests",
     "run_files",
+    "path_versions",
 )
 
 

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from quayside.plans import employee, incremental, profiles, vendor
+from quayside.plans import employee, history, incremental, profiles, vendor
 
 TABLES = ("landed_files", "emp_lines", "vendor_lines", "vendor_rules", "intake_requests", "run_files")
 
@@ -32,6 +32,9 @@ PAIRS = [
     (employee.dq_summary_by_file, employee.QUALITY_BY_FILE_SQL),
     (employee.dq_summary_by_day, employee.QUALITY_BY_LANDING_DAY_SQL),
     (employee.age_band_counts, employee.AGE_BANDS_SQL),
+    (history.emp_history_job, history.EMPLOYEE_VERSIONS_SQL),
+    (history.emp_backfill_job, history.BACKFILLED_ROWS_SQL),
+    (history.emp_recover_dates_job, history.RECOVERED_ROWS_SQL),
     (incremental.new_files_since_bookmark, incremental.PENDING_FILES_SQL),
     (incremental.restart_pending_files, incremental.RESTART_PENDING_SQL),
     (incremental.empty_batch_guard, incremental.PENDING_BATCH_SIZE_SQL),

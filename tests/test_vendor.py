@@ -190,10 +190,20 @@ def test_intake_of_files_with_own_paths(spark, scratch):
             "mandatory_fields": ["id"], "date_columns": [{"column": "born", "format": "yyyy-MM-dd"}]}
     with open(f"{scratch}/rules.json", "w") as fh:
         json.dump([rule], fh)
-    for run in (1, 2):
+    first = {"staff 1.csv": ("", 2, 2), "staff_2.csv": ("Missing headers: ['born']", None, None)}
+    # The second run takes only the file that landed after the first.
+    for run, want in enumerate((first, {"staff_3.csv": ("", 1, 0)}, {})):
+        if run == 1:
+            with open(f"{folder}/staff_3.csv", "w") as fh:
+                fh.write("id,born\n7,2001-01-01\n")
         rows = vendor.intake_delivered_files(
             spark, f"{scratch}/in", f"{scratch}/rules.json", f"{scratch}/out", f"{scratch}/log"
         ).collect()
         got = {r.file_path.rsplit("/", 1)[-1]: (r.errors, r.data_rows, r.flagged_rows) for r in rows}
-        assert got == {"staff 1.csv": ("", 2, 2), "staff_2.csv": ("Missing headers: ['born']", None, None)}
-        assert read_csv(spark, f"{scratch}/log", schema="file_path string, errors string", header=False).count() == 2 * run
+        assert got == want
+        log = read_csv(spark, f"{scratch}/log", schema="file_path string, errors string", header=False)
+        assert log.count() == log.distinct().count() == (2 if run == 0 else 3)
+    written = read_csv(spark, f"{scratch}/out/run=*/rows/vendor=*/priority=*")
+    assert sorted((r.id, r.file_path.rsplit("/", 1)[-1]) for r in written.collect()) == [
+        ("1", "staff 1.csv"), ("1", "staff 1.csv"), ("7", "staff_3.csv")
+    ]
