@@ -1,8 +1,12 @@
 """Removing boilerplate lines by their frequency within a site.
 
 For each host, the share of its pages that contain a line tells template text
-from content. Exact copies of a page count once, so a page that was crawled
-often does not look like a template.
+from content. Exact and near copies of a page count once, so an article that
+was crawled or reprinted often does not look like a template.
+
+Near copies are found by the least hashes of word shingles: these are dealt
+into bands, and pages with the same least hashes in any band belong together. Several hashes must agree, so pages with a template in common
+but a content of their own mostly stay apart.
 
 All steps are Spark expressions. A host's boilerplate lines are few whatever
 its size: with m distinct lines on a page on average, at most m / ratio lines
@@ -14,19 +18,65 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.common import broadcast_within, read, stored
+from quayside.llm.common import broadcast_within, let, read, stored
 
 #: Share of a host's pages from which a line counts as boilerplate, and the
 #: number of pages it must be on at least, as small hosts prove nothing.
 RATIO = 0.02
 LEAST_PAGES = 10
 
+SHINGLE_WORDS = 5
+BANDS = 8
+HASHES_PER_BAND = 4
+
 
 def line_key(line: Column) -> Column:
     """Lines are equal if they differ only in outer white space."""
     return F.xxhash64(F.btrim(line, F.lit(" \t\r")))
 
 
+def bands(text: Column) -> Column:
+    """One hash per band that has shingles, made of the least hashes in it. A
+    text of fewer words than a shingle has one."""
+
+    def shingles(words: Column) -> Column:
+        return F.transform(
+            F.sequence(F.lit(0), F.greatest(F.size(words) - SHINGLE_WORDS, F.lit(0))),
+            lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(SHINGLE_WORDS)]),
+        )
+
+    def banded(least: Column) -> Column:
+        def band(h: Column) -> Column:
+            return h.bitwiseAND(F.lit(BANDS - 1))
+
+        return F.transform(
+            F.array_distinct(F.transform(least, band)),
+            lambda b: F.xxhash64(b, F.slice(F.filter(least, lambda h: band(h) == b), 1, HASHES_PER_BAND)),
+        )
+
+    words = F.split(F.replace(text, F.lit("\n"), F.lit(" ")), " ")
+    hashed = let(F.transform(words, lambda w: F.xxhash64(w)), shingles)
+    # Twice as many as needed, as the bands do not fill evenly.
+    return let(F.slice(F.sort_array(hashed), 1, 2 * BANDS * HASHES_PER_BAND), banded)
+
+
+def near_copies(pages: DataFrame) -> DataFrame:
+    """(page, original) of the pages that share a band with others: the least
+    page among all those. ``pages`` is (page, bands), stored."""
+    banded = pages.select("page", F.explode("bands").alias("band"))
+    shared = (
+        banded.groupBy("band")
+        .agg(F.min("page").alias("original"), F.max("page").alias("last"))
+        .where("original != last")
+        .select("band", "original")
+    )
+    return (
+        banded.join(broadcast_within(stored(shared), F.lit(16)), "band")
+        .groupBy("page")
+        .agg(F.min("original").alias("original"))
+    )
+
+
 def boilerplate_lines(
     df: DataFrame,
     ratio: float = RATIO,
@@ -36,13 +86,22 @@ def boilerplate_lines(
 ) -> DataFrame:
     """(host, boilerplate): the keys of each host's boilerplate lines. Hosts
     without any, and rows without a host, are absent."""
-    pages = df.where(F.col(host_col).isNotNull() & F.col(text_col).isNotNull()).select(
-        F.col(host_col).alias("host"), F.xxhash64(text_col).alias("page"), F.split(text_col, "\n", -1).alias("lines")
+    text = F.col(text_col)
+    pages = df.where(F.col(host_col).isNotNull() & text.isNotNull()).select(
+        F.col(host_col).alias("host"), F.xxhash64(text).alias("page"), text.alias("text")
+    )
+    sketches = stored(pages.select("host", "page", bands(F.col("text")).alias("bands")))
+    copies = broadcast_within(stored(near_copies(sketches)), F.lit(16))
+
+    def counted_once(rows: DataFrame) -> DataFrame:
+        return rows.join(copies, "page", "left").withColumn("page", F.coalesce("original", "page")).drop("original")
+
+    totals = counted_once(sketches.select("host", "page")).distinct().groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
+    line = pages.select("host", "page", F.explode(F.split("text", "\n", -1)).alias("line")).where(
+        F.btrim("line", F.lit(" \t\r")) != ""
     )
-    totals = pages.select("host", "page").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    line = pages.select("host", "page", F.explode("lines").alias("line")).where(F.btrim("line", F.lit(" \t\r")) != "")
     frequent = (
-        line.select("host", "page", line_key(F.col("line")).alias("line"))
+        counted_once(line.select("host", "page", line_key(F.col("line")).alias("line")))
         .distinct()
         .groupBy("host", "line")
         .agg(F.count(F.lit(1)).alias("on"))

@@ -24,6 +24,16 @@ def test_copies_of_a_page_count_once(spark):
     assert {r["text"] for r in cleaned.collect()} == {t for _, t in rows}
 
 
+def test_near_copies_of_a_page_count_once(spark):
+    # Made-up reprints of one article, each with a line and a word of its own.
+    article = [" ".join(f"w{line}x{k}" for k in range(30)) for line in range(12)]
+    rows = [("a", "\n".join([*article, f"Reprint {k}", f"{article[k % 12]} edited{k}"])) for k in range(60)]
+    rows += [("a", f"Menu of the site\nStory {k} tells of {k * k} things and {k + 7} more") for k in range(140)]
+    texts = {r["doc_id"]: r["text"] for r in line_dedup.drop_boilerplate(made(spark, rows), ratio=0.1).collect()}
+    assert [texts[k] for k in range(60)] == [t for _, t in rows[:60]]
+    assert [texts[k] for k in range(60, 200)] == [t.split("\n")[1] for _, t in rows[60:]]
+
+
 def test_odd_rows_and_plan(spark):
     cleaned = line_dedup.drop_boilerplate(documents(spark))
     assert sorted(map(str, cleaned.collect())) == sorted(map(str, documents(spark).collect()))
