@@ -15,15 +15,17 @@ can be on more than that ratio of its pages.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.common import broadcast_within, let, read, stored
 
-#: Share of a host's pages from which a line counts as boilerplate, and the
-#: number of pages it must be on at least, as small hosts prove nothing.
+#: Share of a host's pages from which a line counts as boilerplate, and how
+#: sure it must be that the line's true share is above that.
 RATIO = 0.02
-LEAST_PAGES = 10
+CONFIDENCE = 0.99
 
 SHINGLE_WORDS = 5
 BANDS = 8
@@ -36,8 +38,9 @@ def line_key(line: Column) -> Column:
 
 
 def bands(text: Column) -> Column:
-    """One hash per band that has shingles, made of the least hashes in it. A
-    text of fewer words than a shingle has one."""
+    """One hash per band, made of the least hashes in it. Bands with too few
+    would link short pages by a common line; a text with no full band has one
+    hash of all its shingles."""
 
     def shingles(words: Column) -> Column:
         return F.transform(
@@ -49,9 +52,15 @@ def bands(text: Column) -> Column:
         def band(h: Column) -> Column:
             return h.bitwiseAND(F.lit(BANDS - 1))
 
-        return F.transform(
-            F.array_distinct(F.transform(least, band)),
-            lambda b: F.xxhash64(b, F.slice(F.filter(least, lambda h: band(h) == b), 1, HASHES_PER_BAND)),
+        groups = F.transform(
+            F.sequence(F.lit(0), F.lit(BANDS - 1)),
+            lambda b: F.slice(F.filter(least, lambda h: band(h) == b), 1, HASHES_PER_BAND),
+        )
+        return let(
+            F.filter(groups, lambda g: F.size(g) == HASHES_PER_BAND),
+            lambda full: F.when(F.size(full) == 0, F.array(F.xxhash64(least))).otherwise(
+                F.transform(full, lambda g: F.xxhash64(g))
+            ),
         )
 
     words = F.split(F.replace(text, F.lit("\n"), F.lit(" ")), " ")
@@ -77,10 +86,21 @@ def near_copies(pages: DataFrame) -> DataFrame:
     )
 
 
+def surely_above(ratio: float, on: Column, pages: Column, confidence: float) -> Column:
+    """Whether the lower confidence bound (Chernoff) of a line's share is above
+    ``ratio``. It holds for any number of pages. The page that brings a line up
+    proves nothing about the others, so only these count."""
+    others = pages - 1
+    share = F.try_divide(on - 1, others)
+    rest = F.when(share < 1, (1 - share) * F.ln((1 - share) / (1 - ratio))).otherwise(0.0)
+    evidence = others * (share * F.ln(share / ratio) + rest)
+    return F.when(share > ratio, evidence > -math.log(1 - confidence)).otherwise(False)
+
+
 def boilerplate_lines(
     df: DataFrame,
     ratio: float = RATIO,
-    least_pages: int = LEAST_PAGES,
+    confidence: float = CONFIDENCE,
     host_col: str = "source",
     text_col: str = "text",
 ) -> DataFrame:
@@ -105,11 +125,11 @@ def boilerplate_lines(
         .distinct()
         .groupBy("host", "line")
         .agg(F.count(F.lit(1)).alias("on"))
-        .where(F.col("on") >= least_pages)
+        .where("on > 1")
     )
     return (
         frequent.join(totals, "host")
-        .where(F.col("on") > ratio * F.col("pages"))
+        .where(surely_above(ratio, F.col("on"), F.col("pages"), confidence))
         .groupBy("host")
         .agg(F.collect_list("line").alias("boilerplate"))
     )
@@ -118,7 +138,7 @@ def boilerplate_lines(
 def drop_boilerplate(
     df: DataFrame,
     ratio: float = RATIO,
-    least_pages: int = LEAST_PAGES,
+    confidence: float = CONFIDENCE,
     host_col: str = "source",
     text_col: str = "text",
 ) -> DataFrame:
@@ -128,7 +148,7 @@ def drop_boilerplate(
     A text made of such lines only stays as it is: there is no content that
     they frame. So do texts without a host, and null texts.
     """
-    found = stored(boilerplate_lines(df, ratio, least_pages, host_col, text_col))
+    found = stored(boilerplate_lines(df, ratio, confidence, host_col, text_col))
     size = F.size("boilerplate") * 8 + F.octet_length("host") + 64
     rows = df.select(F.struct("*").alias("row"), F.col(host_col).alias("host"))
     joined = rows.join(broadcast_within(found, size), "host", "left")

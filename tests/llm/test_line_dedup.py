@@ -11,7 +11,7 @@ def test_lines_frequent_within_a_host_go(spark):
     rows = [("a", f"Menu\nStory {k}\n\n Menu \nEnd") for k in range(20)]
     rows += [("b", f"Page {k}") for k in range(30)] + [("b", "Menu\nOther")]
     rows += [("a", "Menu"), (None, "Menu\nx"), ("a", None)]
-    cleaned = line_dedup.drop_boilerplate(made(spark, rows), ratio=0.5, least_pages=5)
+    cleaned = line_dedup.drop_boilerplate(made(spark, rows), ratio=0.5)
     assert cleaned.columns == made(spark, rows[:1]).columns
     texts = {r["doc_id"]: r["text"] for r in cleaned.collect()}
     assert [texts[k] for k in range(20)] == [f"Story {k}\n" for k in range(20)]
@@ -20,7 +20,7 @@ def test_lines_frequent_within_a_host_go(spark):
 
 def test_copies_of_a_page_count_once(spark):
     rows = [("a", "Same\nText")] * 50 + [("a", f"Page {k}") for k in range(10)]
-    cleaned = line_dedup.drop_boilerplate(made(spark, rows), ratio=0.3, least_pages=2)
+    cleaned = line_dedup.drop_boilerplate(made(spark, rows), ratio=0.3)
     assert {r["text"] for r in cleaned.collect()} == {t for _, t in rows}
 
 
@@ -34,6 +34,14 @@ def test_near_copies_of_a_page_count_once(spark):
     assert [texts[k] for k in range(60, 200)] == [t.split("\n")[1] for _, t in rows[60:]]
 
 
+def test_hosts_of_every_size_lose_boilerplate(spark):
+    # Made-up pages: a menu everywhere, and a saying on two pages of each host.
+    rows = [(f"h{n}", f"Menu\nStory {k}" + "\nSaying" * (k < 2)) for n in (4, 9, 60) for k in range(n)]
+    rows += [("h2", "Menu\nStory 1"), ("h2", "Menu\nStory 2")]
+    texts = {r["doc_id"]: r["text"] for r in line_dedup.drop_boilerplate(made(spark, rows)).collect()}
+    assert texts == {k: t if h == "h2" else t.removeprefix("Menu\n") for k, (h, t) in enumerate(rows)}
+
+
 def test_odd_rows_and_plan(spark):
     cleaned = line_dedup.drop_boilerplate(documents(spark))
     assert sorted(map(str, cleaned.collect())) == sorted(map(str, documents(spark).collect()))
