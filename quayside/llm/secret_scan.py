@@ -4,8 +4,10 @@ Three patterns find what looks like a secret by its writing: an assignment to
 a telling name, a cloud access key id, a long hexadecimal run. Beyond them,
 long base64 and hexadecimal runs are decoded and reported only if the bytes
 prove to be a key or a signed token: a private key must be a sequence of
-nested, exactly fitting lengths that begins with a version number, and a token
-must have a header that names its signing algorithm.
+nested, exactly fitting lengths in one of the known layouts, and a token must
+have a header that names its signing algorithm. A key's own lengths say where
+it ends, so its text may be broken into lines of any width, indented, or
+written with escaped line breaks as in JSON.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ import base64
 import binascii
 import json
 import re
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -29,8 +32,12 @@ ASSIGNMENT = re.compile(
 ASSIGNED_LENGTH = 8
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX_RUN = re.compile(r"[0-9a-f]{32,}")
-# Runs that may hold an encoded key; a base64 text may be broken into lines.
-BASE64_LINES = re.compile(r"(?:[A-Za-z0-9+/]{64}\r?\n)+[A-Za-z0-9+/]{1,64}={0,2}|[A-Za-z0-9+/]{40,}={0,2}")
+# Where a base64 text may begin that holds a sequence or an OpenSSH key. The
+# letter of an escape such as \\n is not part of it.
+KEY_START = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\[nrt]))(?=M[A-Za-z0-9+/]{15}|b3BlbnNzaC1rZXkt)")
+BASE64_LINE = re.compile(r"[A-Za-z0-9+/]+")
+LINE_BREAK = re.compile(r"[\x20\t]*(?:(?:\\+r)?\\+n|\r?\n)(?:[\x20\t]|\\+t)*")
+PADDING = re.compile("={0,2}")
 ANY_HEX_RUN = re.compile(r"(?:[0-9a-fA-F]{2}){32,}")
 # A JSON object's first letter makes its base64 text begin with ew, ex, ey or ez.
 SIGNED_TOKEN = re.compile(r"(?<![\w-])(e[w-z][A-Za-z0-9_-]{6,})\.([A-Za-z0-9_-]{2,})\.([A-Za-z0-9_-]{16,})")
@@ -39,6 +46,10 @@ SIGNED_TOKEN = re.compile(r"(?<![\w-])(e[w-z][A-Za-z0-9_-]{6,})\.([A-Za-z0-9_-]{
 KINDS = ("assign", "access", "hex", "key", "signed")
 BASE_KINDS = KINDS[:3]
 
+OPENSSH = b"openssh-key-v1\0"
+#: Object ids of encryption by password begin so (PKCS #5 and PKCS #12).
+BY_PASSWORD = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
+
 Span = tuple[str, int, int]
 
 
@@ -56,22 +67,48 @@ def element(data: bytes, at: int, end: int) -> tuple[int, int, int] | None:
     return (tag, at, at + size) if at + size <= end else None
 
 
+def openssh_end(data: bytes) -> int | None:
+    """Where an OpenSSH private key ends by its lengths: cipher, key derivation
+    and its options, the number of keys, each public key, the private part."""
+
+    def number(at: int) -> int:
+        return int.from_bytes(data[at : at + 4], "big")
+
+    if not data.startswith(OPENSSH):
+        return None
+    at = len(OPENSSH)
+    for _ in range(3):
+        at += 4 + number(at)
+    keys, at = number(at), at + 4
+    while keys and at < len(data):
+        keys, at = keys - 1, at + 4 + number(at)
+    return at + 4 + number(at) if at + 4 <= len(data) and number(at) else None
+
+
 def is_private_key(data: bytes) -> bool:
-    """Whether bytes are a DER private key: one sequence that fills them, made
-    of elements that fill it, first a version of at most 3, then either big
-    numbers (RSA, DSA), an algorithm with a key (PKCS #8) or a key's octets (EC)."""
+    """Whether bytes are an OpenSSH or a DER private key. The latter is one
+    sequence that fills them, made of elements that fill it: first a version of
+    at most 3, then either big numbers (RSA, DSA), an algorithm with a key
+    (PKCS #8) or a key's octets (EC); or encryption by password and the
+    encrypted octets (PKCS #8)."""
+    if data.startswith(OPENSSH):
+        return openssh_end(data) == len(data)
     outer = element(data, 0, len(data))
     if not outer or outer[0] != 0x30 or outer[2] != len(data):
         return False
-    tags, at = [], outer[1]
+    inner, at = [], outer[1]
     while at < outer[2]:
-        inner = element(data, at, outer[2])
-        if not inner:
-            return False
-        if not tags and (inner[0] != 2 or inner[2] - inner[1] != 1 or data[inner[1]] > 3):
+        found = element(data, at, outer[2])
+        if not found:
             return False
-        tags.append(inner[0])
-        at = inner[2]
+        inner.append(found)
+        at = found[2]
+    tags = [tag for tag, _, _ in inner]
+    if tags == [0x30, 4]:
+        method = element(data, inner[0][1], inner[0][2])
+        return bool(method) and method[0] == 6 and data[method[1] : method[2]].startswith(BY_PASSWORD)
+    if tags[:1] != [2] or inner[0][2] - inner[0][1] != 1 or data[inner[0][1]] > 3:
+        return False
     numbers = len(tags) >= 6 and set(tags[:6]) == {2}
     return numbers or tags[1:3] == [0x30, 4] or tags[1:2] == [4]
 
@@ -84,12 +121,34 @@ def decoded(run: str) -> bytes:
         return b""
 
 
-def key_span(run: re.Match) -> Span | None:
-    """The span of an encoded private key. If all lines of a key are full, the
-    text's next line may have been taken for its last."""
-    for text in (run[0], run[0].rpartition("\n")[0].rstrip("\r")):
-        if is_private_key(decoded(text)):
-            return "key", run.start(), run.start() + len(text)
+def base64_lines(text: str, at: int) -> Iterator[re.Match]:
+    """The lines of a base64 text that begins at ``at``."""
+    while line := BASE64_LINE.match(text, at):
+        yield line
+        if not (after := LINE_BREAK.match(text, line.end())):
+            return
+        at = after.end()
+
+
+def key_span(text: str, start: int) -> Span | None:
+    """The span of an encoded private key that begins at ``start``."""
+    head = decoded(text[start : start + 16])
+    if OPENSSH.startswith(head):
+        whole = "".join(line[0] for line in base64_lines(text, start))
+        size = openssh_end(decoded(whole[: len(whole) // 4 * 4]))
+    else:
+        outer = element(head, 0, sys.maxsize)
+        # A version number or an encryption method comes first.
+        size = outer[2] if outer and head[outer[1]] in (2, 0x30) else None
+    if not size:
+        return None
+    missing, parts = -(-size * 4 // 3), []
+    for line in base64_lines(text, start):
+        parts.append(line[0])
+        missing -= len(line[0])
+        if missing <= 0:
+            fits = missing == 0 and is_private_key(decoded("".join(parts)))
+            return ("key", start, PADDING.match(text, line.end()).end()) if fits else None
     return None
 
 
@@ -111,7 +170,7 @@ def secrets_in(text: str) -> list[Span]:
                 spans.append(("assign", *m.span()))
     spans.extend(("access", *m.span()) for m in ACCESS_KEY.finditer(text))
     spans.extend(("hex", *m.span()) for m in HEX_RUN.finditer(text))
-    spans.extend(span for m in BASE64_LINES.finditer(text) if (span := key_span(m)))
+    spans.extend(span for m in KEY_START.finditer(text) if (span := key_span(text, m.start())))
     spans.extend(("key", *m.span()) for m in ANY_HEX_RUN.finditer(text) if is_private_key(bytes.fromhex(m[0])))
     if "." in text:
         spans.extend(("signed", *m.span()) for m in SIGNED_TOKEN.finditer(text) if is_signed_token(m[1]))
