@@ -85,7 +85,8 @@ def write_archives(
 
     Null payloads count as empty. Equal payloads of at least ``least_bytes``
     are stored with the least page id only. Repeated rows of that page are all
-    responses.
+    responses. A page without an id gets a record without one, to which no
+    other refers.
     """
     payload = F.coalesce(F.col(payload_col), F.lit(""))
     rows = pages.select(
@@ -97,7 +98,7 @@ def write_archives(
     )
     repeated = originals(rows.select("page_id", "payload_digest", "payload_bytes"), least_bytes)
     joined = rows.join(repeated, "payload_digest", "left").withColumn(
-        "original", F.when(F.col("original") != F.col("page_id"), F.col("original"))
+        "original", F.when(~F.col("original").eqNullSafe(F.col("page_id")), F.col("original"))
     )
     joined.select(records(joined).alias("value")).write.option("lineSep", RECORD_END).option(
         "compression", "gzip"
@@ -106,21 +107,23 @@ def write_archives(
 
 def parsed(chunks: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
     """(headers, block) of each record, from the text between double line
-    breaks. A block may hold such breaks itself: its length says where it ends."""
-    end = RECORD_END.encode()
-    for chunk in chunks:
+    breaks. A block may hold such breaks itself, or end in a part of one: its
+    length says where it ends, and what is beyond belongs to the next record."""
+    end, beyond = RECORD_END.encode(), b""
+    while (chunk := beyond or next(chunks, None)) is not None:
         lines = chunk.decode().split(BREAK)
         if not lines[0].startswith("WARC/"):
             raise ValueError(f"not the start of a WARC record: {lines[0][:80]!r}")
         fields = dict(line.split(": ", 1) for line in lines[1:])
-        length, parts = int(fields["Content-Length"]), [next(chunks)]
-        held = len(parts[0])
-        while held < length:
+        length, parts, held = int(fields["Content-Length"]), [], 0
+        while held < length + len(end):
             parts.append(next(chunks))
-            held += len(end) + len(parts[-1])
-        if held != length:
-            raise ValueError(f"record {fields['WARC-Record-ID']} is longer than its stated length")
-        yield fields, end.join(parts)
+            held += len(parts[-1]) + len(end)
+        text = end.join([*parts, b""])
+        if not text.startswith(end, length):
+            raise ValueError(f"record {fields.get('WARC-Record-ID')} is longer than its stated length")
+        beyond = text[length + len(end) :].removesuffix(end)
+        yield fields, text[:length]
 
 
 def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
@@ -154,9 +157,9 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
                 digest = found["WARC-Payload-Digest"].removeprefix("sha256:")
                 kind = found["WARC-Type"]
                 if kind == "response" and hashlib.sha256(payload).hexdigest() != digest:
-                    raise ValueError(f"record {found['WARC-Record-ID']} does not have its digest")
+                    raise ValueError(f"record {found.get('WARC-Record-ID')} does not have its digest")
                 row = (
-                    page(found["WARC-Record-ID"]),
+                    page(found.get("WARC-Record-ID")),
                     found.get("WARC-Target-URI"),
                     int(stated["Content-Length"]),
                     digest,

@@ -13,6 +13,9 @@ PAGES = [
     (7, "http://a.example/3", None),
     (8, "http://a.example/4", "\r\n\r\n" * 40),
     (10, "http://a.example/5", "ends in a break\r"),
+    (11, "http://a.example/6", "ends in a break\r\n"),
+    (12, "http://a.example/7", "\r\n"),
+    (None, "http://a.example/8", "has no id\r\n\r\n\r\n"),
 ]
 
 
@@ -39,6 +42,13 @@ def test_archives_hold_every_page_and_each_payload_once(spark):
     assert resolved == {i: html or "" for i, _, html in PAGES}
 
 
+def test_pages_without_an_id_refer_to_one_with_an_id(spark):
+    path = shared_folder(spark, "archives")
+    warc.write_archives(pages(spark, [(None, "http://a.example/1", LONG), (3, "http://a.example/2", LONG)]), path)
+    rows = warc.read_archives(spark, path).select("page_id", "refers_to", "payload").collect()
+    assert {tuple(r) for r in rows} == {(None, 3, None), (3, None, LONG)}
+
+
 def test_no_pages(spark):
     path = shared_folder(spark, "archives")
     warc.write_archives(pages(spark, PAGES[:1]).limit(0), path)
