@@ -29,11 +29,13 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the least id of each near-duplicate component.
-    Documents without an id stay."""
-    prints = stored(simhash.fingerprints(docs.where("doc_id is not null")))
-    copies = simhash.components(prints).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keeps one row of each near-duplicate component, that with the least id.
+    Ids may repeat or be null; rows with an id go before those without."""
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.monotonically_increasing_id().alias("at"))
+    rows = stored(docs.select(F.struct("*").alias("doc"), key.alias("key")))
+    prints = stored(simhash.fingerprints(rows.select("key", "doc.text"), id_col="key"))
+    copies = simhash.components(prints, id_col="key").where("key.at != component_id.at").select("key.at")
+    return rows.withColumn("at", F.col("key.at")).join(copies, "at", "left_anti").select("doc.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
