@@ -49,7 +49,8 @@ def with_rule(df: DataFrame, rules_df: DataFrame, rules: list[dict], name: Colum
 def header_lines(lines: DataFrame) -> DataFrame:
     """First line of each file (line_no 1); its presence means the file
     yields at least one line."""
-    return lines.where(F.col("line_no") == 1).select("file_id", F.col("line").alias("header_line"))
+    fields = [F.col("fields").alias("header_fields")] if "fields" in lines.columns else []
+    return lines.where(F.col("line_no") == 1).select("file_id", F.col("line").alias("header_line"), *fields)
 
 
 def manifest(landed: DataFrame, lines: DataFrame, max_files: int | None = None) -> DataFrame:
@@ -64,7 +65,8 @@ def file_facts(listing: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     read_as_gzip: the name says gzip. unreadable: a gzip read of bytes that
     are not a whole gzip stream, or a read that yields no line at all;
     plain-text reads of gzip bytes are readable but give no usable header.
-    names: header names (line 1 split on ',', byte-order mark dropped).
+    names: header names, which are ``header_fields`` if the listing has them,
+    else line 1 split on ',' without its byte-order mark.
     """
     name = file_name(F.col("file_path"))
     gz_name = name.endswith(".gz")
@@ -79,9 +81,9 @@ def file_facts(listing: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         .when(gz_name & (codec != "gzip"), F.lit("not in gzip format"))
         .when(~has_lines & ~plain_read_of_gzip, F.lit("no lines"))
     )
+    header = F.split(F.regexp_replace(F.col("header_line"), f"^{BOM}", ""), ",", -1)
     names = F.when(
-        has_lines & ~plain_read_of_gzip,
-        F.split(F.regexp_replace(F.col("header_line"), f"^{BOM}", ""), ",", -1),
+        has_lines & ~plain_read_of_gzip, F.col("header_fields") if "header_fields" in listing.columns else header
     ).otherwise(F.array().cast("array<string>"))
     return listing.select(
         "file_id", "file_path", "size_bytes", "modified_at", "stored_codec", *keep,

@@ -1,6 +1,6 @@
 """Row rules for accepted vendor deliveries.
 
-Data lines (line 2 onward) are split on ',' and bound to the file's header
+Data lines (line 2 onward) are split into fields and bound to the file's header
 names by position; an empty field is NULL. Each line gets an ``exception``
 string: it starts empty and every message is appended after '; ', in this
 order: date columns (rule order), duplicate row, duplicate key, mandatory
@@ -23,19 +23,25 @@ from quayside.operators.duplicates import DUPLICATE_ROW_MESSAGE
 from quayside.operators.joins import bounded_broadcast
 
 
+def line_fields(lines: DataFrame) -> Column:
+    """The fields of each line: as the reader of quoted files gives them, else
+    what stands between its commas."""
+    return F.col("fields") if "fields" in lines.columns else F.split("line", ",", -1)
+
+
 def bind_lines(lines: DataFrame, accepted: DataFrame, max_files: int | None = None) -> DataFrame:
     """Data lines of accepted files with ``vals``: one value per header
     position (NULL for an empty or missing field). ``accepted`` holds one row
     per file with ``names`` and the rule columns; ``max_files`` is an upper
     bound on its rows when one is known (the zone's file count)."""
-    data = lines.where(F.col("line_no") >= 2).select("file_id", "line_no", "line")
+    data = lines.where(F.col("line_no") >= 2).select("file_id", "line_no", line_fields(lines).alias("fields"))
     joined = data.join(bounded_broadcast(accepted, known_max_rows=max_files), "file_id")
-    raw = F.split(F.col("line"), ",", -1)
+    raw = F.col("fields")
     vals = F.transform(
         F.sequence(F.lit(1), F.greatest(F.size("names"), F.lit(1))),
         lambda i: F.when(i <= F.size("names"), F.nullif(F.try_element_at(raw, i), F.lit(""))),
     )
-    return joined.withColumn("vals", F.slice(vals, 1, F.size("names"))).drop("line")
+    return joined.withColumn("vals", F.slice(vals, 1, F.size("names"))).drop("fields")
 
 
 def field(name: Column) -> Column:

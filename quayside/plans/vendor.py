@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from quayside.functions.dates import castable_datetime, utc_date
 from quayside.functions.text import file_name
@@ -438,6 +439,38 @@ def run_manifest_job(v: VendorInputs, root: str, log_path: str | None = None) ->
     )
 
 
+def annotate_records(v: VendorInputs, root: str) -> DataFrame:
+    """Annotates every record of the accepted files, writes them as headered
+    CSV below ``root`` and returns what these files hold: (file_id, line_no,
+    field_values, exception), values in the order of the delivered file.
+
+    Values may hold commas, quotes and line breaks.
+    """
+    accepted = v.accepted_zone_files().checkpoint()
+    _write_annotated(v.annotate(v.bind(accepted)), v.rules, root, ("file_id", "line_no"))
+    held = v.spark.createDataFrame([], "file_id bigint, line_no int, held map<string,string>, exception string")
+    for rule in v.rules:
+        try:
+            rows = read_csv(v.spark, f"{root}/vendor={rule['vendor']}/priority={rule['priority']}", multi_line=True)
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            continue
+        pairs = [x for h in rule["expected_headers"] for x in (F.lit(h), F.col(f"`{h}`"))]
+        held = held.unionByName(
+            rows.select(
+                F.col("file_id").cast("bigint"), F.col("line_no").cast("int"), F.create_map(*pairs).alias("held"), "exception"
+            )
+        )
+    names = bounded_broadcast(accepted.select("file_id", "names"), known_max_rows=v.max_files)
+    return held.join(names, "file_id").select(
+        "file_id",
+        "line_no",
+        F.transform("names", lambda name: F.try_element_at("held", name)).alias("field_values"),
+        "exception",
+    )
+
+
 def vendor_file_health_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted and rejected vendor deliveries per landing day and vendor."""
     verdicts = _zone_verdicts(VendorInputs(spark, tables_dir))

@@ -89,17 +89,20 @@ def read_csv(
     header: bool = True,
     keep_empty_strings: bool = True,
     recursive: bool = False,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read CSV as written by :func:`write_csv` (all text unless a schema is given).
 
     With ``keep_empty_strings`` a quoted empty field reads as '' and only an
-    empty unquoted field as NULL; otherwise both read as NULL.
+    empty unquoted field as NULL; otherwise both read as NULL. Values with line
+    breaks need ``multi_line``, which reads each file in one task.
     """
     reader = (
         spark.read.option("header", header)
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
+        .option("multiLine", multi_line)
     )
     if keep_empty_strings:
         reader = reader.option("nullValue", CSV_NULL_MARKER)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.joins import bounded_broadcast
 from quayside.sources.csv_tree import list_files
+from quayside.sources.records import read_delivery_records
 
 
 def read_delivery_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -108,15 +109,16 @@ def probe_deliveries(files: DataFrame, chunk_bytes: int = 1 << 20) -> DataFrame:
 
 
 def lines_from_files(spark: SparkSession, files: DataFrame) -> DataFrame:
-    """Numbered lines (file_id, line_no, line) of files given as
-    (file_id, path), in the shape of the delivered-lines table. Give only
-    files that read cleanly under their name's codec."""
+    """Numbered records (file_id, line_no, line, fields) of files given as
+    (file_id, path), in the shape of the delivered-lines table but with quoted
+    fields read whole. Give only files that read cleanly under their name's
+    codec."""
     listed = files.select("file_id", "path").collect()
     if not listed:
-        return spark.createDataFrame([], "file_id bigint, line_no int, line string")
+        return spark.createDataFrame([], "file_id bigint, line_no int, line string, fields array<string>")
     ids = spark.createDataFrame([(r["file_id"], r["path"]) for r in listed], "file_id bigint, want string")
-    lines = read_delivery_lines(spark, [r["path"] for r in listed]).withColumn(
+    lines = read_delivery_records(spark, [r["path"] for r in listed]).withColumn(
         "want", F.regexp_replace("path", r"^file:(//)?", "")
     )
     ids = ids.withColumn("want", F.regexp_replace("want", r"^file:(//)?", ""))
-    return lines.join(bounded_broadcast(ids), "want").select("file_id", "line_no", "line")
+    return lines.join(bounded_broadcast(ids), "want").select("file_id", "line_no", "line", "fields")
