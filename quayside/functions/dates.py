@@ -135,6 +135,12 @@ def date_in_format(text: Column, fmt: str) -> Column:
     return F.when(shaped, F.substring_index(written, " ", 1).try_cast("date"))
 
 
+def time_in_format(text: Column, fmt: str) -> Column:
+    """The point in time that text names in ``fmt``, read as UTC, or NULL."""
+    shaped, written = _iso_text(text, fmt)
+    return F.when(shaped, F.concat(written, F.lit("Z")).try_cast("timestamp"))
+
+
 def format_of(text: Column, formats: Sequence[str]) -> Column:
     """The first of ``formats`` that text matches, or NULL."""
     return F.coalesce(*[F.when(matches_format(text, f), F.lit(f)) for f in formats])

@@ -50,12 +50,17 @@ def field(name: Column) -> Column:
     return F.when(pos > 0, F.try_element_at(F.col("vals"), pos.cast("int")))
 
 
+def key_values() -> Column:
+    """The values of a line's primary key, one per key column."""
+    return F.transform("key_columns", field)
+
+
 def file_duplicate_verdicts(bound: DataFrame) -> DataFrame:
     """(file_id, dup_row, dup_key) from one whole-row aggregate per file."""
     # The key is a function of the row within a file, so grouping by it too
     # leaves the groups unchanged and keeps a pure count buffer (hash
     # aggregation rather than a sort-based fallback).
-    key = field(F.col("primary_key"))
+    key = key_values()
     rows = bound.groupBy("file_id", "vals", key.alias("key")).agg(F.count(F.lit(1)).alias("n"))
     per_key = rows.groupBy("file_id", "key").agg(
         F.sum("n").alias("key_rows"), F.max("n").alias("max_row_copies")
@@ -96,7 +101,7 @@ def exception_text(messages: Column) -> Column:
 def row_duplicate_marks(bound: DataFrame) -> DataFrame:
     """Row scope: (file_id, vals, dup_row, dup_key) per distinct line, true
     only where that line or its key repeats within the file."""
-    key = field(F.col("primary_key"))
+    key = key_values()
     rows = bound.groupBy("file_id", "vals", key.alias("key")).agg(F.count(F.lit(1)).alias("n"))
     keys = rows.groupBy("file_id", "key").agg(F.sum("n").alias("key_rows"))
     return rows.join(keys, ["file_id", "key"], "left").select(

@@ -169,9 +169,8 @@ def write_processed_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def emp_curate_job(spark: SparkSession, tables_dir: str, as_of: dt.date | None = AS_OF) -> DataFrame:
     """Flag into a processed run, then curate the processed zone into
-    year/month/day partitions with the streaming file sink (each processed
-    file taken once, recorded only after its batch commits) and read the
-    curated zone back. Without a date the rows get the day of the run."""
+    year/month/day partitions (each processed file taken once, recorded only
+    after its batch is written) and read the curated zone back. Without a date the rows get the day of the run."""
     as_of = as_of or q.run_date()
     work = fresh_dir(spark, "curate_job")
     run_flag_job(flagged_rows(spark, tables_dir), f"{work}/processed", 1)

@@ -20,7 +20,7 @@ from quayside.plans.employee import (
     flagged_rows,
 )
 from quayside.session import fresh_dir
-from quayside.sinks.files import write_run, write_run_partitions
+from quayside.sinks.files import empty_partition, write_run, write_run_partitions
 from quayside.sources.runs import read_parquet_or_none
 from quayside.sources.tables import read_table
 
@@ -78,20 +78,33 @@ def emp_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- backfill ------------------------------------------------------------------
 
-def backfill(valid: DataFrame, curated_root: str) -> None:
+def backfill(valid: DataFrame, curated_root: str, landed: DataFrame | None = None) -> None:
     """Curate valid rows as of the day their file landed, each day in its own
-    partition. The days present are replaced, others stay as they are."""
+    partition. The days present are replaced, others stay as they are.
+
+    ``landed`` lists the files of the backfill (modified_at). A day on which
+    files landed but that has no valid row is left empty.
+    """
     curated = q.curate(valid, utc_date(F.col("modified_at")))
     days = ("year", "month", "day")
     # Rebalancing gathers a day in few files and splits a day that is large.
     write_run_partitions(curated.hint("rebalance", *[F.col(c) for c in days]), curated_root, days)
+    held = read_parquet_or_none(valid.sparkSession, curated_root)
+    if landed is None or held is None:
+        return
+    day = utc_date(F.col("modified_at"))
+    covered = landed.select(F.year(day).alias("year"), F.month(day).alias("month"), F.day(day).alias("day")).distinct()
+    without_rows = covered.join(curated.select(*days).distinct(), list(days), "left_anti")
+    # At most one row per calendar day.
+    for r in held.select(*days).distinct().join(without_rows, list(days), "left_semi").collect():
+        empty_partition(held.drop(*days), curated_root, {c: r[c] for c in days})
 
 
 def emp_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The curated zone rebuilt from all past deliveries."""
     curated_root = fresh_dir(spark, "backfill")
     valid = _landed_valid_rows(spark, tables_dir)
-    backfill(valid, curated_root)
+    backfill(valid, curated_root, read_table(spark, tables_dir, "landed_files"))
     built = read_parquet_or_none(spark, curated_root)
     if built is None:
         return q.curate(valid, utc_date(F.col("modified_at"))).limit(0)

@@ -16,6 +16,9 @@ from quayside.sources import catalog
 from quayside.streaming.employee import CurateStream, FlagStream
 
 
+CURATED_PARTITIONS = ("year", "month", "day", "run_id")
+
+
 @dataclass
 class RefreshLayout:
     """Where the refresh keeps its zones and state (all in shared storage)."""
@@ -42,8 +45,8 @@ def refresh_employees(
 
     ``listing`` maps landed paths to file ids (see FlagStream). Both the
     flag and the curate stage are availableNow streams with checkpoints, so
-    each run takes only files not taken before; the curated zone is written
-    by the file sink, whose commit log makes every batch land once.
+    each run takes only files not taken before. The curated table lists a
+    partition for each day and batch.
     """
     raw_root = f"{layout.landing_root.rstrip('/')}/{layout.zone.strip('/')}"
 
@@ -65,7 +68,7 @@ def refresh_employees(
     stage("curate", curate.run)
     stage(
         "register curated zone",
-        lambda: catalog.register_parquet_zone(spark, layout.curated_table, layout.curated_root, ("year", "month", "day")),
+        lambda: catalog.register_parquet_zone(spark, layout.curated_table, layout.curated_root, CURATED_PARTITIONS),
     )
     return spark.table(layout.curated_table).select(*q.CURATED_COLUMNS)
 

@@ -370,7 +370,7 @@ def vendor_intake_job(spark: SparkSession, tables_dir: str, fail_fast: bool = Fa
 def _zone_verdicts(v: VendorInputs) -> DataFrame:
     g = v.gate_zone()
     return g.select(F.col("path").alias("file_path"), "file_id", "vendor", "errors", "modified_at", "names",
-                    "priority", "primary_key", "mandatory_fields", "date_columns", "expected_headers")
+                    "priority", "primary_key", "key_columns", "mandatory_fields", "date_columns", "expected_headers")
 
 
 def vendor_intake_manifest_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,13 +3,14 @@ senders use, and how verdicts change with new rules or between reruns."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from quayside.functions.dates import format_of
+from quayside.functions.dates import format_of, time_in_format
 from quayside.operators import files as fc
 from quayside.operators import vendor_rows as vr
+from quayside.operators.intervals import covered_points
 from quayside.operators.merge import merge_latest
 from quayside.operators.timeline import latest_before
 from quayside.plans.vendor import VendorInputs
@@ -38,10 +39,13 @@ def vendor_date_format_profile(spark: SparkSession, tables_dir: str) -> DataFram
 
 def keyed_records(bound: DataFrame) -> DataFrame:
     """Data lines under their vendor and primary key, with their values in
-    the order of the rule's headers; lines without a key are left out."""
+    the order of the rule's headers; lines without a key are left out. A key of
+    several columns is written as a JSON list."""
+    key = vr.key_values()
+    several = F.when(F.exists(key, lambda value: value.isNotNull()), F.to_json(key, {"ignoreNullFields": "false"}))
     return bound.select(
         "vendor",
-        vr.field(F.col("primary_key")).alias("record_key"),
+        F.when(F.size("key_columns") == 1, F.get(key, F.lit(0))).otherwise(several).alias("record_key"),
         "modified_at",
         "file_id",
         "line_no",
@@ -96,6 +100,27 @@ def vendor_rules_dry_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changed_verdicts(v, v.rules_df.withColumn("file_name_pattern", whole_name))
 
 
+def version_verdicts(
+    versions: DataFrame, rules_df: DataFrame, rules: list[dict], keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """(file_path, errors) and the columns to ``keep``: the gate's verdict on
+    each given version of a path (version_id, size_bytes, stored_codec, header).
+    A removed delivery has no size and does not exist."""
+    listing = versions.select(
+        F.when(F.col("size_bytes").isNotNull(), F.col("version_id")).alias("file_id"),
+        "file_path",
+        "size_bytes",
+        F.lit(None).cast("timestamp").alias("modified_at"),
+        "stored_codec",
+        F.col("header").alias("header_line"),
+        *[F.col(c).alias(f"kept_{c}") for c in keep],
+    )
+    facts = fc.file_facts(listing, keep=tuple(f"kept_{c}" for c in keep))
+    routed = fc.with_rule(facts, rules_df, rules, F.col("name"))
+    errors = fc.without_reason(fc.gate_error(F.col("file_path"), F.col("name")))
+    return routed.select("file_path", errors.alias("errors"), *[F.col(f"kept_{c}").alias(c) for c in keep])
+
+
 def request_verdicts(requests: DataFrame, versions: DataFrame, rules_df: DataFrame) -> DataFrame:
     """The gate's verdict on each request, judged by what its path held when
     the request was made."""
@@ -110,23 +135,11 @@ def request_verdicts(requests: DataFrame, versions: DataFrame, rules_df: DataFra
                             F.col("request_id").alias("id"))
     events = held.unionByName(asked, allowMissingColumns=True)
     found = latest_before(events, "input_path", "at", ("is_request", "id"), "version").where("is_request = 1")
-    listing = found.select(
-        # A removed delivery has no size.
-        F.when(F.col("version.size_bytes").isNotNull(), F.col("version.version_id")).alias("file_id"),
-        F.col("input_path").alias("file_path"),
-        "version.size_bytes",
-        F.col("at").alias("modified_at"),
-        "version.stored_codec",
-        F.col("version.header").alias("header_line"),
-        F.col("id").alias("request_id"),
+    asked = found.select(
+        F.col("input_path").alias("file_path"), "version.*", F.col("at").alias("requested_at"), F.col("id").alias("request_id")
     )
-    facts = fc.file_facts(listing, keep=("request_id",))
-    routed = fc.with_rule(facts, rules_df, collect_rules(rules_df), F.col("name"))
-    return routed.select(
-        "request_id",
-        F.col("file_path").alias("input_path"),
-        F.col("modified_at").alias("requested_at"),
-        fc.without_reason(fc.gate_error(F.col("file_path"), F.col("name"))).alias("errors"),
+    return version_verdicts(asked, rules_df, collect_rules(rules_df), ("request_id", "requested_at")).withColumnRenamed(
+        "file_path", "input_path"
     )
 
 
@@ -155,3 +168,39 @@ def rerun_verdict_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         .where("verdicts > 1")
     )
+
+
+# --- swipes on leave -------------------------------------------------------------
+
+def badge_swipes_on_leave(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Badge swipes made while the same employee was on leave: a sign of wrong
+    leave records or of lent badges. Lines whose times are not written in the
+    usual format don't count; a leave without an end goes on."""
+    bound = VendorInputs(spark, tables_dir).bound_accepted()
+
+    def seconds(column: str, fmt: str) -> Column:
+        return F.unix_seconds(time_in_format(vr.field(F.lit(column)), fmt))
+
+    emp_id, ends_at = vr.field(F.lit("emp_id")).alias("emp_id"), vr.field(F.lit("ends_at"))
+    leaves = bound.where("vendor = 'leave'").select(
+        emp_id,
+        seconds("starts_at", "yyyy-MM-dd HH:mm:ss").alias("first"),
+        seconds("ends_at", "yyyy-MM-dd HH:mm:ss").alias("last"),
+        ends_at.isNull().alias("open"),
+    )
+    swipes = bound.where("vendor = 'badge'").select(
+        "file_id", "line_no", emp_id, seconds("swiped_at", "yyyy-MM-dd'T'HH:mm:ss").alias("at")
+    )
+    found = covered_points(
+        swipes.where("emp_id is not null and at is not null"),
+        leaves.where("first is not null and (open or last is not null)"),
+        "emp_id",
+    )
+    return found.select(
+        "file_id",
+        "line_no",
+        "emp_id",
+        F.timestamp_seconds("at").alias("swiped_at"),
+        F.col("covering").alias("leave_lines"),
+        F.timestamp_seconds("since").alias("leave_since"),
+    )

@@ -54,6 +54,12 @@ def write_run_partitions(df: DataFrame, root: str, by: Sequence[str] = ("year",
     )
 
 
+def empty_partition(like: DataFrame, root: str, values: dict[str, int]) -> None:
+    """Replace one partition by one without rows. ``like`` has its columns."""
+    folder = "/".join(f"{column}={value}" for column, value in values.items())
+    like.limit(0).coalesce(1).write.mode("overwrite").parquet(f"{root.rstrip('/')}/{folder}")
+
+
 def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "append") -> None:
     """Write CSV keeping empty strings (as "") and surrounding spaces."""
     (

@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from quayside.functions.text import py_list_repr
 
 REQUIRED_FIELDS = ("vendor", "file_name_pattern", "expected_headers", "primary_key", "mandatory_fields")
 
@@ -23,13 +26,24 @@ class RuleLoadError(RuntimeError):
 
 
 def normalise_rules(rules: DataFrame) -> DataFrame:
-    """Fill defaults: no date columns, compression 'none'; keep list order."""
+    """Fill defaults: no date columns, compression 'none'; keep list order.
+
+    A primary key is one column or a list of them, as an array or as JSON text.
+    ``key_columns`` holds its columns; ``primary_key`` is how messages name it.
+    """
+    key = F.col("primary_key")
+    if isinstance(rules.schema["primary_key"].dataType, ArrayType):
+        listed, several = key, F.lit(True)
+    else:
+        several = key.startswith("[")
+        listed = F.when(several, F.from_json(key, "array<string>")).otherwise(F.array(key))
     return rules.select(
         F.col("priority").cast("int").alias("priority"),
         F.col("vendor"),
         F.col("file_name_pattern"),
         F.col("expected_headers"),
-        F.col("primary_key"),
+        F.when(several, py_list_repr(listed)).otherwise(key.cast("string")).alias("primary_key"),
+        listed.alias("key_columns"),
         F.col("mandatory_fields"),
         F.coalesce(F.col("date_columns"), F.array().cast("array<struct<column:string,format:string>>")).alias(
             "date_columns"
@@ -63,8 +77,9 @@ def collect_rules(rules: DataFrame) -> list[dict]:
         for field in REQUIRED_FIELDS:
             if r.get(field) is None or r[field] == "":
                 raise RuleLoadError(f"rule {p} has no {field}")
-        if r["primary_key"].startswith("["):
-            raise RuleLoadError(f"rule {p} names several columns as primary key; one is supported")
+        absent = [c for c in r["key_columns"] if c not in r["expected_headers"]]
+        if absent or not r["key_columns"]:
+            raise RuleLoadError(f"rule {p} has a primary key {r['primary_key']} with columns it does not expect")
         if "(?P" in r["file_name_pattern"]:
             raise RuleLoadError(f"rule {p} uses a Python-only group in {r['file_name_pattern']!r}")
     return out

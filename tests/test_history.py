@@ -38,6 +38,15 @@ def test_repeated_backfill_replaces_only_its_days(spark, scratch):
     assert days == {1: 1, 2: 2, 3: 1, 4: 1, 5: 1, 6: 1}
 
 
+def test_repeated_backfill_empties_a_day_without_valid_rows(spark, scratch):
+    rows = _rows(spark)
+    landed = rows.select("file_id", "modified_at")
+    history.backfill(rows, scratch, landed)
+    history.backfill(rows.where("file_id = 1"), scratch, landed.where("file_id < 3 or file_id = 9"))
+    days = {r.day: r["count"] for r in spark.read.parquet(scratch).groupBy("day").count().collect()}
+    assert days == {2: 1, 4: 1, 5: 1, 6: 1}
+
+
 def test_recovery_keeps_curated_rows_and_quarantines_the_rest(spark, scratch):
     dobs = ["1990-01-02", "04-05-2008", "2008/05/04", "04-mAy-2008", "04-Mai-2008", "31-02-2008", " 04-05-2008", "", None]
     rows = [(1, str(k), "Ann", dob, None, None, None) for k, dob in enumerate(dobs)] + [(1, "x", "?", "04-05-2008", None, None, None)]

@@ -1,3 +1,5 @@
+import json
+
 import pytest
 
 from quayside.plans import vendor
@@ -207,3 +209,26 @@ def test_intake_of_files_with_own_paths(spark, scratch):
     assert sorted((r.id, r.file_path.rsplit("/", 1)[-1]) for r in written.collect()) == [
         ("1", "staff 1.csv"), ("1", "staff 1.csv"), ("7", "staff_3.csv")
     ]
+
+
+def test_a_primary_key_of_several_columns(spark, scratch):
+    from quayside.operators import vendor_rows as vr
+    from quayside.sources.rules import read_rules_json
+
+    rule = {"vendor": "t", "file_name_pattern": "t.*", "expected_headers": ["id", "day", "n"], "mandatory_fields": []}
+    path = f"{scratch}/rules.json"
+    with open(path, "w") as fh:
+        json.dump([{**rule, "primary_key": ["id", "day"]}, {**rule, "primary_key": "id"}], fh)
+    rules = read_rules_json(spark, path)
+    assert [r.primary_key for r in rules.orderBy("priority").collect()] == ["['id', 'day']", "id"]
+    files = {1: ["1,a,1", "1,b,2"], 2: ["1,a,1", "1,a,2"], 3: [",,1", ",,2"], 4: ["1,a,1", "2,a,1"]}
+    lines = [(f, n, text) for f, rows in files.items() for n, text in enumerate(["id,day,n", *rows], 1)]
+    names = spark.createDataFrame([(f, ["id", "day", "n"]) for f in files], "file_id long, names array<string>")
+    found = {}
+    for r in rules.collect():
+        accepted = names.crossJoin(rules.where(f"priority = {r.priority}"))
+        bound = vr.bind_lines(spark.createDataFrame(lines, "file_id long, line_no int, line string"), accepted)
+        found[r.primary_key] = {row.file_id: row.exception for row in vr.annotate(bound).collect()}
+    repeated = "; Duplicate ['id', 'day'] detected"
+    assert found["['id', 'day']"] == {1: "", 2: repeated, 3: repeated, 4: ""}
+    assert found["id"] == {f: "" if f == 4 else "; Duplicate id detected" for f in files}
