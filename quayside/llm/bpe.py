@@ -7,8 +7,8 @@ positions at once, and only the lists of the neighbouring pairs change. A
 text's ids are then the ids of its words in order.
 
 Memory is bounded by a slice of texts and a word cache, which the Python worker
-keeps between tasks and empties once it holds more than a fixed number of
-words; that costs time, never results.
+keeps between tasks. When the cache is over its size in bytes, only the words
+stay that came up most; that costs time, never results.
 """
 
 from __future__ import annotations
@@ -30,7 +30,10 @@ from pyspark.sql import functions as F
 from quayside.llm.common import Rows, emit, read, slices, texts
 
 WORD_VOCABULARY = "word_bpe_49k.json"
-CACHED_WORDS = 1_000_000
+#: Memory for encoded words that a Python worker keeps, and what one takes
+#: besides its letters.
+CACHE_BYTES = 48 << 20
+WORD_BYTES = 200
 WHITE_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 SEPARATORS_ONLY_PYTHON_SPLITS = re.compile("[\x1c-\x1f]")
 # Letters and signs below this range have had fixed properties and no
@@ -190,6 +193,23 @@ class Encoder:
         self.ids = np.empty(0, np.uint32)
         self.starts = np.empty(0, np.int64)
         self.counts = np.empty(0, np.int64)
+        self.uses = np.empty(0, np.int64)
+        self.bytes = 0
+
+    def trim(self) -> None:
+        """Keeps the words used most often, up to half of the cache; words that
+        came up only once go. Older uses count half."""
+        words, uses = list(self.numbers), self.uses
+        sizes = np.fromiter(map(len, words), np.int64, len(words)) + WORD_BYTES
+        order = np.argsort(-uses, kind="stable")
+        order = order[uses[order] > 1]
+        kept = order[np.cumsum(sizes[order]) <= CACHE_BYTES // 2]
+        ids, starts, counts = self.ids, self.starts[kept], self.counts[kept]
+        self.forget()
+        for k in kept.tolist():
+            self.numbers[words[k]]
+        self.ids, self.counts, self.starts = gather(ids, starts, counts), counts, np.cumsum(counts) - counts
+        self.uses, self.bytes = uses[kept] // 2, int(sizes[kept].sum())
 
     def pieces(self, word: str) -> list[str]:
         """The parts of a word that are encoded by themselves, in order."""
@@ -216,6 +236,7 @@ class Encoder:
             pieces = self.pieces(word)
             parts.extend(map(number, pieces))
             held.append(len(pieces))
+            self.bytes += len(word) + WORD_BYTES
         if not held:
             return
         ids, counts = self.pairs.encode([p.encode() for p in seen])
@@ -235,11 +256,14 @@ class Encoder:
     def encode(self, batch: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text."""
         for part in slices(batch):
-            if len(self.numbers) > CACHED_WORDS:
-                self.forget()
+            if self.bytes > CACHE_BYTES:
+                self.trim()
             number = self.numbers.__getitem__
             numbered = [np.fromiter(map(number, split_words(text)), np.int32) for text in part]
             self.learn()
+            uses = np.bincount(np.concatenate(numbered), minlength=len(self.numbers))
+            uses[: len(self.uses)] += self.uses
+            self.uses = uses
             for words in numbered:
                 yield gather(self.ids, self.starts[words], self.counts[words])
 

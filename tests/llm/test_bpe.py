@@ -17,6 +17,19 @@ def test_ids_and_decoded_text_equal_the_librarys(spark):
         assert r["decoded"] == library.decode(expected, skip_special_tokens=False)
 
 
+def test_a_full_word_cache_changes_nothing(monkeypatch):
+    library = Tokenizer.from_str(bpe.vocabulary())
+    monkeypatch.setattr(bpe, "CACHE_BYTES", 60 * bpe.WORD_BYTES)
+    coder = bpe.Encoder(bpe.vocabulary())
+    texts = [" ".join(f"common{k % 7} Word{k * n}" for k in range(40)) for n in range(60)]
+    for n in range(0, 60, 5):
+        found = [ids.tolist() for ids in coder.encode(texts[n : n + 5])]
+        assert found == [library.encode(t, add_special_tokens=False).ids for t in texts[n : n + 5]]
+        assert len(coder.numbers) < 60 + 250
+    coder.trim()
+    assert {f"common{k}" for k in range(7)} <= set(coder.numbers)
+
+
 def test_empty_table(spark):
     assert bpe.encode_texts(empty(spark), bpe.vocabulary()).count() == 0
 
