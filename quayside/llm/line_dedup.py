@@ -6,7 +6,9 @@ was crawled or reprinted often does not look like a template.
 
 Near copies are found by the least hashes of word shingles: these are dealt
 into bands, and pages with the same least hashes in any band belong together. Several hashes must agree, so pages with a template in common
-but a content of their own mostly stay apart.
+but a content of their own mostly stay apart. Where most pages of a host belong
+together all the same, it is a template that makes them alike, and each of them
+counts.
 
 All steps are Spark expressions. A host's boilerplate lines are few whatever
 its size: with m distinct lines on a page on average, at most m / ratio lines
@@ -27,6 +29,9 @@ from quayside.llm.common import broadcast_within, let, read, stored
 RATIO = 0.02
 CONFIDENCE = 0.99
 
+#: Share of a host's pages above which near copies are pages of one template.
+TEMPLATE_SHARE = 0.5
+
 SHINGLE_WORDS = 5
 BANDS = 8
 HASHES_PER_BAND = 4
@@ -112,9 +117,23 @@ def boilerplate_lines(
     )
     sketches = stored(pages.select("host", "page", bands(F.col("text")).alias("bands")))
     copies = broadcast_within(stored(near_copies(sketches)), F.lit(16))
+    all_pages = sketches.select("host", "page").distinct()
+    held = all_pages.groupBy("host").agg(F.count(F.lit(1)).alias("held"))
+    # At most one row per host.
+    templates = stored(
+        all_pages.join(copies, "page")
+        .groupBy("host", "original")
+        .agg(F.count(F.lit(1)).alias("alike"))
+        .join(held, "host")
+        .where(F.col("alike") > TEMPLATE_SHARE * F.col("held"))
+        .select("host", "original", F.lit(True).alias("template"))
+    )
+    templates = broadcast_within(templates, F.octet_length("host") + 32)
 
     def counted_once(rows: DataFrame) -> DataFrame:
-        return rows.join(copies, "page", "left").withColumn("page", F.coalesce("original", "page")).drop("original")
+        page = F.when(F.col("template"), F.col("page")).otherwise(F.coalesce("original", "page"))
+        found = rows.join(copies, "page", "left").join(templates, ["host", "original"], "left")
+        return found.withColumn("page", page).drop("original", "template")
 
     totals = counted_once(sketches.select("host", "page")).distinct().groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
     line = pages.select("host", "page", F.explode(F.split("text", "\n", -1)).alias("line")).where(

@@ -48,3 +48,12 @@ def test_odd_rows_and_plan(spark):
     assert line_dedup.drop_boilerplate(empty(spark)).count() == 0
     plan = cleaned._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_template_heavy_hosts_lose_their_template(spark):
+    # Made-up pages: 200 words of template, and a line of their own of 200 to 4 words.
+    template = [" ".join(f"t{line}x{k}" for k in range(20)) for line in range(10)]
+    own = {f"h{n}": n for n in (200, 50, 20, 4)}
+    rows = [(h, "\n".join([*template, " ".join(f"own{i}y{k}" for k in range(n))])) for h, n in own.items() for i in range(90)]
+    texts = {r["doc_id"]: r["text"] for r in line_dedup.drop_boilerplate(made(spark, rows)).collect()}
+    assert texts == {k: t.split("\n")[-1] for k, (_, t) in enumerate(rows)}
