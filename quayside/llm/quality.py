@@ -8,16 +8,17 @@ is sure of, and the other learns from them. At the end both are calibrated on
 labelled documents that took no part in training, and the calibrated views are
 combined, so that a view that knows nothing gets no say.
 
-Models are fitted on the driver from a bounded sample of feature rows; its
-size is a parameter and does not grow with the corpus. All documents are
-scored on the executors.
+Labels come from a bounded sample of labelled documents; its size is a
+parameter. Pseudo-labels go to all other documents: the executors label them and
+sum up gradient and curvature, whose size depends on the number of features
+only. The driver takes the step.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import islice
 
@@ -29,11 +30,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.bpe import split_words
-from quayside.llm.common import read, slices
+from quayside.llm.common import read, slices, stored
 
-#: Most labelled and most unlabelled documents used for fitting.
+#: Most labelled documents used for fitting.
 SAMPLE_ROWS = 4000
 ROUNDS = 3
+#: Newton steps towards the pseudo-labels of a round.
+STEPS = 2
+#: How much all pseudo-labels of a class count together, against its labels.
+TAUGHT_WEIGHT = 4
+#: Tasks that add up the sums of all others.
+SUMMING_TASKS = 16
 #: Probability from which a pseudo-label counts as sure.
 SURE = 0.95
 #: Documents below this probability of good quality are rejected.
@@ -127,21 +134,57 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int = 12) -> np.ndarray:
-    """Weights of a penalised logistic regression, by Newton's method."""
-    weights = np.zeros(x.shape[1])
+#: Rows that count, gradient and curvature of one view.
+Sums = tuple[float, np.ndarray, np.ndarray]
+Views = tuple[np.ndarray, np.ndarray]
+
+
+def sums(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> Sums:
     x = x.astype(np.float64)
+    p = sigmoid(x @ weights)
+    return float(len(y)), x.T @ (p - y), (x * (p * (1 - p))[:, None]).T @ x
+
+
+def step(parts: list[Sums], weights: np.ndarray, penalty: float = 1e-3) -> np.ndarray:
+    """A Newton step of a penalised logistic regression over all parts."""
+    rows, gradient, curve = (sum(values) for values in zip(*parts))
+    gradient = gradient / rows + penalty * weights
+    return weights - np.linalg.solve(curve / rows + penalty * np.eye(len(weights)), gradient)
+
+
+def fit(x: np.ndarray, y: np.ndarray, steps: int = 12) -> np.ndarray:
+    """Weights of a penalised logistic regression."""
+    weights = np.zeros(x.shape[1])
     for _ in range(steps):
-        p = sigmoid(x @ weights)
-        gradient = x.T @ (p - y) / len(y) + penalty * weights
-        curve = (x * (p * (1 - p))[:, None]).T @ x / len(y) + penalty * np.eye(x.shape[1])
-        step = np.linalg.solve(curve, gradient)
-        weights -= step
-        if np.abs(step).max() < 1e-4:
+        before, weights = weights, step([sums(x, y, weights)], weights)
+        if np.abs(weights - before).max() < 1e-4:
             break
     return weights
 
 
+def taught_sums(
+    views: Views, teachers: list[np.ndarray], weights: list[np.ndarray], sure: float = SURE
+) -> list[tuple[Sums, Sums]]:
+    """For each view the sums over the rows that the other view's teacher is
+    sure are bad, and over those that it is sure are good."""
+    out = []
+    for x, w, other, teacher in zip(views, weights, reversed(views), reversed(teachers)):
+        p = sigmoid(other @ teacher)
+        bad, good = x[p <= 1 - sure], x[p >= sure]
+        out.append((sums(bad, np.zeros(len(bad)), w), sums(good, np.ones(len(good)), w)))
+    return out
+
+
+def weighed(taught: tuple[Sums, Sums], labels: np.ndarray) -> list[Sums]:
+    """Both sums scaled by the number of labels of their class, so that neither
+    the size of the corpus nor the class that is easier to tell carries the
+    day. A teacher that is sure of one class only has nothing to teach."""
+    if not (taught[0][0] and taught[1][0]):
+        return []
+    scales = [TAUGHT_WEIGHT * np.sum(labels == value) / taught[value][0] for value in (0, 1)]
+    return [tuple(scale * part for part in parts) for scale, parts in zip(scales, taught)]
+
+
 @dataclass
 class Model:
     """Weights of both views, and of their calibrated combination."""
@@ -156,15 +199,20 @@ class Model:
         return sigmoid(np.clip(views, -30, 30) @ self.combined)
 
 
-def cotrain(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, rounds: int = ROUNDS, sure: float = SURE) -> Model:
-    """Fits both views. ``labels`` holds 0, 1, or -1 for unlabelled rows.
+def cotrain(
+    views: Views,
+    labels: np.ndarray,
+    pool: Callable[[list[np.ndarray], list[np.ndarray]], list[tuple[Sums, Sums]]],
+    rounds: int = ROUNDS,
+) -> Model:
+    """Fits both views to labelled rows (0 or 1) and to those of a ``pool``
+    without labels, which gives the :func:`taught_sums` over its rows.
 
     Without labels of both kinds there is nothing to tell apart: every
     document then scores the share of good labels, or 1 without labels.
     """
-    known = np.flatnonzero(labels >= 0)
-    if len(np.unique(labels[known])) < 2:
-        good = labels[known].mean() if len(known) else 1.0
+    if len(np.unique(labels)) < 2:
+        good = labels.mean() if len(labels) else 1.0
         level = np.array([0.0, 0.0, 30.0 if good > 0.5 else -30.0])
         return Model(np.zeros(views[0].shape[1]), np.zeros(views[1].shape[1]), level)
     # Every n-th row of each class is held out, so both parts have both classes
@@ -173,38 +221,27 @@ def cotrain(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, rounds: in
     for value in (0, 1):
         rows = np.flatnonzero(labels == value)
         apart[rows[:: round(1 / HELD_OUT)]] = len(rows) > 1
-    held = np.flatnonzero(apart)
-    if len(np.unique(labels[held])) < 2:
-        held = known
-    train = np.flatnonzero((labels >= 0) & ~apart)
-    pool = np.flatnonzero(labels < 0)
-    taught = [np.full(len(labels), -1), np.full(len(labels), -1)]
-    for given in taught:
-        given[train] = labels[train]
-    weights = []
-    for turn in range(rounds + 1):
-        weights = [fit(view[g >= 0], g[g >= 0]) for view, g in zip(views, taught)]
-        if turn == rounds or not len(pool):
-            break
-        for k, (view, w) in enumerate(zip(views, weights)):
-            p = sigmoid(view[pool] @ w)
-            other = taught[1 - k]
-            other[pool[p >= sure]] = 1
-            other[pool[p <= 1 - sure]] = 0
-    logits = np.stack([view[held] @ w for view, w in zip(views, weights)] + [np.ones(len(held))], axis=1)
-    return Model(*weights, fit(np.clip(logits, -30, 30), labels[held], penalty=1e-3))
-
-
-def training_sample(documents: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
-    """At most ``rows`` labelled and as many unlabelled documents, chosen by a
-    hash of their id; ``label`` is -1 where there is none."""
+    held = apart if len(np.unique(labels[apart])) == 2 else np.ones(len(labels), bool)
+    train, known = [view[~apart] for view in views], labels[~apart]
+    weights = [fit(x, known) for x in train]
+    for _ in range(rounds):
+        teachers = weights
+        for _ in range(STEPS):
+            taught = pool(teachers, weights)
+            weights = [step([sums(x, known, w), *weighed(t, known)], w) for x, w, t in zip(train, weights, taught)]
+    logits = np.stack([view[held] @ w for view, w in zip(views, weights)] + [np.ones(held.sum())], axis=1)
+    return Model(*weights, fit(np.clip(logits, -30, 30), labels[held]))
+
+
+def with_labels(documents: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
+    """(doc_id, text, source, lang, label) of all documents. At most ``rows``
+    ids, chosen by their hash, keep a label; it is -1 for all others."""
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").cast("int").alias("label"))
-    ids = documents.where("doc_id is not null").select("doc_id")
-    order = [F.xxhash64("doc_id"), "doc_id"]
-    labelled = ids.join(known, "doc_id").orderBy(*order).limit(rows)
-    others = ids.join(known, "doc_id", "left_anti").orderBy(*order).limit(rows).withColumn("label", F.lit(-1))
-    # At most 2 * rows ids, so this side may always be sent to all executors.
-    return documents.join(F.broadcast(labelled.unionByName(others)), "doc_id")
+    present = documents.select("doc_id").distinct()
+    chosen = known.join(present, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    # At most ``rows`` ids, so this side may always be sent to all executors.
+    found = documents.select("doc_id", "text", "source", "lang").join(F.broadcast(chosen), "doc_id", "left")
+    return found.withColumn("label", F.coalesce("label", F.lit(-1)))
 
 
 def features(df: DataFrame) -> DataFrame:
@@ -230,17 +267,61 @@ def features(df: DataFrame) -> DataFrame:
     return chosen.mapInArrow(run, "doc_id long, label int, text_row binary, page_row binary")
 
 
-def train(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, rounds: int = ROUNDS) -> Model:
-    """Fits a model on a bounded sample of documents (doc_id, text, source,
-    lang) and labels (doc_id, quality 0 or 1; null: unlabelled). A document
-    labelled both ways counts as bad."""
-    sample = sorted(features(training_sample(documents, labels, rows)).collect(), key=lambda r: r["doc_id"])
+def unpacked(text_rows: list[bytes], page_rows: list[bytes]) -> Views:
+    """Both feature matrices from packed rows."""
+    widths = (text_rows, TEXT_FEATURES), (page_rows, PAGE_FEATURES)
+    return tuple(np.frombuffer(b"".join(rows), np.float32).reshape(-1, width) for rows, width in widths)
 
-    def matrix(column: str, width: int) -> np.ndarray:
-        return np.frombuffer(b"".join(bytes(r[column]) for r in sample), np.float32).reshape(-1, width)
 
-    views = matrix("text_row", TEXT_FEATURES), matrix("page_row", PAGE_FEATURES)
-    return cotrain(views, np.array([r["label"] for r in sample], np.int64), rounds)
+def pooled_sums(table: DataFrame, teachers: list[np.ndarray], weights: list[np.ndarray]) -> list[tuple[Sums, Sums]]:
+    """:func:`taught_sums` over all rows of a stored feature table."""
+    sent = table.sparkSession.sparkContext.broadcast((teachers, weights))
+    shapes = [1 + len(w) + len(w) ** 2 for w in weights for _ in (0, 1)]
+
+    def part_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(sum(shapes))
+        for batch in batches:
+            found = taught_sums(unpacked(batch.column(0).to_pylist(), batch.column(1).to_pylist()), *sent.value)
+            total += np.concatenate([x for pair in found for n, g, h in pair for x in ([n], g, h.ravel())])
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["sums"])
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(sum(shapes))
+        for batch in batches:
+            for part in batch.column(0):
+                total += np.frombuffer(part.as_py())
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["sums"])
+
+    parts = table.select("text_row", "page_row").mapInArrow(part_sums, "sums binary")
+    rows = parts.repartition(SUMMING_TASKS).mapInArrow(added, "sums binary").collect()
+    total = np.sum([np.zeros(sum(shapes)), *(np.frombuffer(bytes(r["sums"])) for r in rows)], axis=0)
+    flat = np.split(total, np.cumsum(shapes)[:-1])
+    sizes = [len(w) for w in weights for _ in (0, 1)]
+    parts = [(float(v[0]), v[1 : 1 + n], v[1 + n :].reshape(n, n)) for v, n in zip(flat, sizes)]
+    return [(parts[0], parts[1]), (parts[2], parts[3])]
+
+
+def train_on(table: DataFrame, rounds: int = ROUNDS) -> Model:
+    """Fits a model on a stored feature table. Of rows with the same id and a
+    label one is used."""
+    # At most as many rows as were labelled.
+    sample = table.where("label >= 0").dropDuplicates(["doc_id"]).orderBy("doc_id").collect()
+    views = unpacked([bytes(r["text_row"]) for r in sample], [bytes(r["page_row"]) for r in sample])
+    unlabelled = table.where("label < 0")
+    return cotrain(
+        views,
+        np.array([r["label"] for r in sample], np.int64),
+        lambda teachers, weights: pooled_sums(unlabelled, teachers, weights),
+        rounds,
+    )
+
+
+def train(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, rounds: int = ROUNDS) -> Model:
+    """Fits a model on documents (doc_id, text, source, lang) and labels
+    (doc_id, quality 0 or 1; null: unlabelled), of which at most ``rows`` are
+    used. A document labelled both ways counts as bad. Ids may repeat or be
+    null; further columns don't matter."""
+    return train_on(stored(features(with_labels(documents, labels, rows))), rounds)
 
 
 def with_quality(df: DataFrame, model: Model, column: str = "quality_score") -> DataFrame:
@@ -261,7 +342,13 @@ def with_quality(df: DataFrame, model: Model, column: str = "quality_score") ->
 
 def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document, and whether it is good enough to keep."""
-    documents = read(spark, tables_dir, "documents")
-    model = train(documents, read(spark, tables_dir, "labels"))
-    scored = with_quality(documents.select("doc_id", "text", "source", "lang"), model)
+    documents, labels = read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels")
+    table = stored(features(with_labels(documents, labels, SAMPLE_ROWS)))
+    sent = spark.sparkContext.broadcast(train_on(table))
+
+    @F.pandas_udf("double")
+    def score(text_rows: pd.Series, page_rows: pd.Series) -> pd.Series:
+        return pd.Series(sent.value.scores(*unpacked(text_rows.tolist(), page_rows.tolist())))
+
+    scored = table.select("doc_id", score("text_row", "page_row").alias("quality_score"))
     return scored.select("doc_id", "quality_score", (F.col("quality_score") >= LEAST_QUALITY).alias("keep"))
