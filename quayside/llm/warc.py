@@ -47,6 +47,12 @@ def header(name: str, value: Column) -> Column:
     return F.coalesce(F.concat(F.lit(f"{name}: "), F.regexp_replace(value, r"[\r\n]+", " "), F.lit(BREAK)), F.lit(""))
 
 
+def utc_now() -> Column:
+    """The time of the run in UTC, whatever the session's time zone."""
+    utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.localtimestamp())
+    return F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss'Z'")
+
+
 def records(pages: DataFrame) -> Column:
     """WARC record text without its end, from the columns page_id, url,
     payload, payload_bytes, payload_digest and original (null: not a revisit)."""
@@ -61,7 +67,7 @@ def records(pages: DataFrame) -> Column:
         F.lit(f"WARC/1.1{BREAK}"),
         header("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         header("WARC-Record-ID", F.concat(F.lit(f"<{ID_PREFIX}"), F.col("page_id").cast("string"), F.lit(">"))),
-        header("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        header("WARC-Date", utc_now()),
         header("WARC-Target-URI", F.col("url")),
         header("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("payload_digest"))),
         header("WARC-Refers-To", F.concat(F.lit(f"<{ID_PREFIX}"), F.col("original").cast("string"), F.lit(">"))),

@@ -53,3 +53,16 @@ def test_no_pages(spark):
     path = shared_folder(spark, "archives")
     warc.write_archives(pages(spark, PAGES[:1]).limit(0), path)
     assert warc.read_archives(spark, path).count() == 0
+
+
+def test_dates_are_utc_in_any_session(spark):
+    from datetime import datetime, timezone
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("America/New_York", "Asia/Tokyo", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            written = datetime.strptime(spark.range(1).select(warc.utc_now()).first()[0], "%Y-%m-%dT%H:%M:%SZ")
+            assert abs((datetime.now(timezone.utc).replace(tzinfo=None) - written).total_seconds()) < 120
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
