@@ -33,7 +33,7 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 #: Memory for encoded words that a Python worker keeps, and what one takes
 #: besides its letters.
 CACHE_BYTES = 48 << 20
-WORD_BYTES = 200
+WORD_BYTES = 300
 WHITE_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 SEPARATORS_ONLY_PYTHON_SPLITS = re.compile("[\x1c-\x1f]")
 # Letters and signs below this range have had fixed properties and no

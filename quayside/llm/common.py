@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # Text handed back by one Arrow batch; longer results are split over batches.
 BATCH_BYTES = 16 << 20
 # Characters of texts that are worked on together.
-SLICE_CHARS = 8 << 20
+SLICE_CHARS = 2 << 20
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -98,3 +98,5 @@ def emit(rows: Rows, produced: Iterator[tuple[tuple, int]]) -> Iterator[pa.Recor
         if rows.full():
             yield rows.take()
     yield rows.take()
+    # The worker lives on between tasks; what it freed goes back to the system.
+    pa.default_memory_pool().release_unused()

@@ -51,7 +51,9 @@ WORDS = 128
 TEXT_FEATURES = SHAPES + WORDS + 2
 SOURCES = 32
 PAGE_FEATURES = 2 * SOURCES + 5
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
+#: Documents that are worked on together.
+ROWS_AT_ONCE = 1000
 #: Shares are taken as if a text had so many more words that say nothing, so
 #: that a few odd words do not condemn a short text.
 FEW_WORDS = 10
@@ -250,16 +252,18 @@ def features(df: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         view = TextView()
         for batch in batches:
-            texts, sources, langs = (batch.column(k).to_pylist() for k in (2, 3, 4))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0),
-                    batch.column(1),
-                    pa.array([row.tobytes() for row in view.rows(texts)], pa.binary()),
-                    pa.array([page_row(*page).tobytes() for page in zip(sources, langs, texts)], pa.binary()),
-                ],
-                names=["doc_id", "label", "text_row", "page_row"],
-            )
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                rows = batch.slice(start, ROWS_AT_ONCE)
+                texts, sources, langs = (rows.column(k).to_pylist() for k in (2, 3, 4))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        rows.column(0),
+                        rows.column(1),
+                        pa.array([row.tobytes() for row in view.rows(texts)], pa.binary()),
+                        pa.array([page_row(*page).tobytes() for page in zip(sources, langs, texts)], pa.binary()),
+                    ],
+                    names=["doc_id", "label", "text_row", "page_row"],
+                )
 
     chosen = df.select(
         F.col("doc_id").cast("long"), F.col("label").cast("int"), F.coalesce("text", F.lit("")), "source", "lang"
@@ -281,8 +285,10 @@ def pooled_sums(table: DataFrame, teachers: list[np.ndarray], weights: list[np.n
     def part_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(sum(shapes))
         for batch in batches:
-            found = taught_sums(unpacked(batch.column(0).to_pylist(), batch.column(1).to_pylist()), *sent.value)
-            total += np.concatenate([x for pair in found for n, g, h in pair for x in ([n], g, h.ravel())])
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                rows = batch.slice(start, ROWS_AT_ONCE)
+                found = taught_sums(unpacked(rows.column(0).to_pylist(), rows.column(1).to_pylist()), *sent.value)
+                total += np.concatenate([x for pair in found for n, g, h in pair for x in ([n], g, h.ravel())])
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["sums"])
 
     def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -333,9 +339,12 @@ def with_quality(df: DataFrame, model: Model, column: str = "quality_score") ->
     def score(columns: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         view = TextView()
         for text, source, lang in columns:
-            pages = [page_row(*page) for page in zip(source, lang, text)]
-            text_rows = view.rows(text.tolist())
-            yield pd.Series(sent.value.scores(text_rows, np.array(pages).reshape(-1, PAGE_FEATURES)))
+            scores = [np.empty(0)]
+            for start in range(0, len(text), ROWS_AT_ONCE):
+                some = slice(start, start + ROWS_AT_ONCE)
+                pages = [page_row(*page) for page in zip(source[some], lang[some], text[some])]
+                scores.append(sent.value.scores(view.rows(text[some].tolist()), np.array(pages)))
+            yield pd.Series(np.concatenate(scores))
 
     return df.withColumn(column, score(F.coalesce("text", F.lit("")), F.col("source"), F.col("lang")))
 
