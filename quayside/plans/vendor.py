@@ -736,7 +736,7 @@ def vendor_list_key_check(
     v = VendorInputs(spark, tables_dir)
     listed = [(vendor, columns, "['" + "', '".join(columns) + "']") for vendor, columns in keys.items()]
     table = spark.createDataFrame(listed, "vendor string, key_columns array<string>, written string")
-    files = v.accepted_zone_files().join(F.broadcast(table), "vendor")
+    files = v.accepted_zone_files().drop("key_columns").join(F.broadcast(table), "vendor")
     files = files.where(F.size(F.array_intersect("key_columns", "names")) == F.size(F.array_distinct("key_columns")))
     key = F.transform("key_columns", lambda c: vr.field(c))
     repeated = (
