@@ -1,5 +1,6 @@
 """Reviews across vendor deliveries: current records, the date formats that
-senders use, and how verdicts change with new rules or between reruns."""
+senders use, how verdicts change with new rules or between reruns, which columns
+make a key, and the employee records that held when a delivery landed."""
 
 from __future__ import annotations
 
@@ -11,8 +12,10 @@ from quayside.functions.dates import format_of, time_in_format
 from quayside.operators import files as fc
 from quayside.operators import vendor_rows as vr
 from quayside.operators.intervals import covered_points
+from quayside.operators.keys import minimal_keys
 from quayside.operators.merge import merge_latest
 from quayside.operators.timeline import latest_before
+from quayside.plans.history import emp_history_job
 from quayside.plans.vendor import VendorInputs
 from quayside.session import fresh_dir
 from quayside.sources.rules import collect_rules
@@ -204,3 +207,48 @@ def badge_swipes_on_leave(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("covering").alias("leave_lines"),
         F.timestamp_seconds("since").alias("leave_since"),
     )
+
+
+# --- keys of deliveries ------------------------------------------------------------
+
+def vendor_key_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The smallest sets of columns that identify a line in every accepted
+    delivery of a vendor, so that its rules can name the right key. Columns
+    that some delivery lacks are left out."""
+    v = VendorInputs(spark, tables_dir)
+    files = v.accepted_zone_files().select("vendor", "file_id", "names").checkpoint()
+    held = files.select("vendor", "file_id", F.explode(F.array_distinct("names")).alias("name"))
+    shared = held.groupBy("vendor", "name").count().join(files.groupBy("vendor").count(), ["vendor", "count"])
+    # Accepted deliveries have only columns that the rules name.
+    columns = {r.vendor: sorted(r.names) for r in shared.groupBy("vendor").agg(F.collect_set("name").alias("names")).collect()}
+    keys = minimal_keys(v.bind(files).checkpoint(), columns)
+    return spark.createDataFrame([(vendor, list(names)) for vendor, names in keys], "vendor string, key_columns array<string>")
+
+
+# --- employees as of a delivery ------------------------------------------------------
+
+def with_employee_as_of(lines: DataFrame, history: DataFrame) -> DataFrame:
+    """``lines`` (emp_id, at) with the version, name, birth date and salary of
+    the employee that held at the time ``at``, NULL where none did.
+
+    Each id is looked up once per time, whatever its number of lines, and no
+    line is paired with all versions of its id.
+    """
+    record = F.struct("version", "employee_name", "date_of_birth", "salary")
+    begun = history.select(
+        F.col("employee_id").alias("emp_id"), F.col("valid_from").alias("at"),
+        F.lit(0).alias("is_line"), F.col("version").alias("place"), record.alias("record"),
+    )
+    asked = lines.where("emp_id is not null").select("emp_id", "at").distinct().withColumn("is_line", F.lit(1))
+    events = begun.unionByName(asked, allowMissingColumns=True)
+    held = latest_before(events, "emp_id", "at", ("is_line", "place"), "record").where("is_line = 1")
+    return lines.join(held.select("emp_id", "at", "record"), ["emp_id", "at"], "left").select(*lines.columns, "record.*")
+
+
+def vendor_employee_asof_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every accepted vendor line of an employee with the record that held when
+    the delivery landed. Employee files that land later change nothing."""
+    v = VendorInputs(spark, tables_dir)
+    bound = v.bind(v.accepted_zone_files().where(F.array_contains("names", "emp_id")))
+    lines = bound.select("file_id", "line_no", vr.field(F.lit("emp_id")).alias("emp_id"), F.col("modified_at").alias("at"))
+    return with_employee_as_of(lines, emp_history_job(spark, tables_dir)).drop("at")

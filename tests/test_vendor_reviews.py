@@ -3,12 +3,15 @@
 import datetime as dt
 import re
 from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from quayside.operators.files import without_reason
+from quayside.operators.keys import minimal_keys
 from quayside.plans import vendor_reviews as reviews
+from quayside.plans.history import emp_history_job
 from quayside.plans.vendor import VendorInputs
 
 STRPTIME = {
@@ -115,3 +118,62 @@ def test_rerun_changes(spark, delivered):
     }
     got = {r.input_path: tuple(r)[1:] for r in reviews.rerun_verdict_changes(spark, folder).collect()}
     assert got == want
+
+
+def _smallest_keys(files):
+    """All sets of columns tried on every delivery: {file: (names, lines)}."""
+    shared = sorted(set.intersection(*(set(names) for names, _ in files.values())))
+    keys = []
+    for size in range(1, len(shared) + 1):
+        for names in combinations(shared, size):
+            if any(set(key) <= set(names) for key in keys):
+                continue
+            if all(
+                len({tuple(line.get(n) for n in names) for line in lines}) == len({tuple(line.items()) for line in lines})
+                for _, lines in files.values()
+            ):
+                keys.append(names)
+    return keys
+
+
+def test_key_candidates(spark, delivered):
+    folder, lines = delivered
+    vendors = {}
+    for f in VendorInputs(spark, folder).accepted_zone_files().collect():
+        vendors.setdefault(f.vendor, {})[f.file_id] = (f.names, [])
+    for f, _, values in lines:
+        vendors[f.vendor][f.file_id][1].append(values)
+    want = {(vendor, key) for vendor, files in vendors.items() for key in _smallest_keys(files)}
+    got = reviews.vendor_key_candidates(spark, folder).collect()
+    assert {(r.vendor, tuple(r.key_columns)) for r in got} == want and len(got) == len(want)
+
+
+def test_minimal_keys_of_several_columns(spark):
+    rows = [
+        ("v", 1, ["a", "b", "c"], ["1", None, "x"]), ("v", 1, ["a", "b", "c"], ["1", "2", "x"]),
+        ("v", 1, ["a", "b", "c"], ["2", None, "x"]), ("v", 1, ["a", "b", "c"], ["2", None, "x"]),
+        ("v", 2, ["c", "a", "b"], ["x", "1", None]), ("w", 3, ["a"], ["1"]), ("w", 3, ["a"], [None]),
+    ]
+    bound = spark.createDataFrame(rows, "vendor string, file_id int, names array<string>, vals array<string>")
+    columns = {"v": ["a", "b", "c"], "w": ["a"], "header only": ["p", "q"]}
+    assert set(minimal_keys(bound, columns)) == {
+        ("v", ("a", "b")), ("w", ("a",)), ("header only", ("p",)), ("header only", ("q",))
+    }
+
+
+def test_employees_as_of_delivery(spark, delivered):
+    folder, lines = delivered
+    history = {}
+    for r in emp_history_job(spark, folder).collect():
+        history.setdefault(r.employee_id, []).append(r)
+    want = {}
+    for f, line_no, values in lines:
+        if "emp_id" in f.names:
+            held = [
+                r for r in history.get(values.get("emp_id"), ())
+                if r.valid_from <= f.modified_at and (r.valid_to is None or r.valid_to > f.modified_at)
+            ]
+            record = (held[0].version, held[0].employee_name, held[0].date_of_birth, held[0].salary) if held else (None,) * 4
+            want[f.file_id, line_no] = (values.get("emp_id"), *record)
+    got = reviews.vendor_employee_asof_job(spark, folder).collect()
+    assert {(r.file_id, r.line_no): tuple(r)[2:] for r in got} == want and len(got) == len(want)
