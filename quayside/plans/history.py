@@ -12,6 +12,7 @@ from quayside.functions.dates import date_in_format, format_of, iso_date, utc_da
 from quayside.functions.text import parse_decimal
 from quayside.operators import quality as q
 from quayside.operators.joins import bounded_broadcast
+from quayside.operators.record_links import probable_links
 from quayside.operators.timeline import versions
 from quayside.plans.employee import (
     EMPLOYEE_FLAGS_SQL,
@@ -76,6 +77,21 @@ def emp_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_history(spark, root, states.where(landed_at > cut), 2)
 
 
+def current_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Name, birth date and mail address that each employee id has now. Of
+    several addresses, the first in binary order counts."""
+    addresses = q.filter_valid(flagged_rows(spark, tables_dir)).groupBy(F.col("emp_id").alias("employee_id")).agg(
+        F.min(F.lower("email")).alias("email")
+    )
+    latest = emp_history_job(spark, tables_dir).where("valid_to is null")
+    return latest.select("employee_id", "employee_name", "date_of_birth").join(addresses, "employee_id", "left")
+
+
+def employee_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of employee ids that are probably one person."""
+    return probable_links(current_employees(spark, tables_dir))
+
+
 # --- backfill ------------------------------------------------------------------
 
 def backfill(valid: DataFrame, curated_root: str, landed: DataFrame | None = None) -> None:
