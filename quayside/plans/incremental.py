@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from quayside.functions.dates import utc_date
 from quayside.operators import incremental as inc
 from quayside.operators import quality as q
+from quayside.operators.files import VENDOR_ZONE
+from quayside.operators.waits import long_silences
 from quayside.operators.joins import bounded_broadcast
 from quayside.plans.employee import ALL_FLAGS_PASS, EMPLOYEE_FLAGS_SQL, curated_rows_sql
 from quayside.session import fresh_dir
@@ -37,6 +39,17 @@ def new_files_since_bookmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def overdue_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Times when the employee zone or a vendor's folder stayed without a new
+    file for far longer than usual there. No schedule has to be stated."""
+    landed = read_table(spark, tables_dir, "landed_files")
+    at = F.col("modified_at").alias("at")
+    folder = F.regexp_extract("file_path", f"^({VENDOR_ZONE}[^/]+)/", 1).alias("sender")
+    employees = inc.zone_candidates(landed).select(F.lit(inc.EMPLOYEE_ZONE.rstrip("/")).alias("sender"), at)
+    events = employees.unionByName(landed.select(folder, at).where("sender != ''"))
+    return long_silences(events, landed.agg(F.max(F.unix_micros("modified_at"))).first()[0] or 0)
+
+
 def restart_pending_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files a failed or stopped run took that no successful run committed."""
     return inc.restart_pending(read_table(spark, tables_dir, "run_files"))
