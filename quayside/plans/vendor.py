@@ -15,6 +15,7 @@ from quayside.functions.dates import castable_datetime, utc_date
 from quayside.functions.text import file_name
 from quayside.operators import files as fc
 from quayside.operators import vendor_rows as vr
+from quayside.operators.header_match import matched_headers
 from quayside.operators.joins import bounded_broadcast
 from quayside.session import fresh_dir
 from quayside.sinks.files import append_error_log, read_csv, read_error_log, write_csv
@@ -187,6 +188,18 @@ def unexpected_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.where(F.size("unexpected") > 0)
 
 
+def header_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For files that lack headers and have unexpected ones: which of these is
+    probably which, so that the sender can be told."""
+    r = _readable_routed(VendorInputs(spark, tables_dir))
+    names, expected = F.col("names"), F.col("expected_headers")
+    return matched_headers(r.select(
+        "file_id",
+        fc.missing_headers(names, expected).alias("missing"),
+        fc.unexpected_columns(names, expected).alias("unexpected"),
+    ))
+
+
 def compression_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Routed vendor files whose name suffix disagrees with the rule's codec."""
     v = VendorInputs(spark, tables_dir)
