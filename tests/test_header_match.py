@@ -60,5 +60,6 @@ def test_header_repairs(spark, data_dir, folder):
             for i, c in enumerate(_all_ways(distances)):
                 if c is not None:
                     want.add((r.file_id, r.missing[i], found[c], distances[i][c]))
-    got = [tuple(r) for r in vendor.header_repairs(spark, tables).collect()]
-    assert set(got) == want and len(got) == len(want)
+    repairs = vendor.header_repairs(spark, tables)
+    got = [tuple(r) for r in repairs.collect()]
+    assert set(got) == want and len(got) == len(want) == repairs.count()
