@@ -103,6 +103,19 @@ def test_quality_count_stream_sums_partials(spark, scratch):
     assert tuple(counts) == (5, 3)
 
 
+def test_a_batch_of_files_takes_one_job_before_its_rows_are_read(spark, scratch):
+    _write(scratch, FILES)
+    stream = FlagStream(spark, scratch, ZONE, _listing(spark), f"{scratch}/ck", f"{scratch}/processed")
+    batch = list_files(spark, f"{scratch}/{ZONE}")
+    spark.sparkContext.setJobGroup("one batch", "")
+    try:
+        rows = stream.flagged(batch)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("one batch")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) == 1 and rows.count() == 5
+
+
 def test_refresh_stops_at_first_failed_stage(spark, scratch):
     layout = RefreshLayout(scratch, "landing/missing/", f"{scratch}/p", f"{scratch}/c", f"{scratch}/s")
     with pytest.raises(RefreshFailed) as err:
