@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.common import Rows, emit, read, texts
+from quayside.llm.common import SLICE_CHARS, Rows, emit, read, texts
 
 ASSIGNMENT = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -216,11 +216,18 @@ def mask_secrets(df: DataFrame, text_col: str = "text", mark: str = "[secret]")
             at = max(at, end)
         return "".join([*kept, text[at:]])
 
-    @F.arrow_udf("string")
-    def apply(column: pa.Array) -> pa.Array:
-        return pa.array([None if t is None else masked(t) for t in column.to_pylist()], pa.string())
-
-    return df.withColumn(text_col, apply(F.col(text_col)))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.schema.get_field_index(text_col)
+            # Few rows at a time, so that a batch's texts are not held thrice.
+            step = max(1, batch.num_rows * SLICE_CHARS // max(1, batch.nbytes))
+            for start in range(0, batch.num_rows, step):
+                part = batch.slice(start, step)
+                found = [None if t is None else masked(t) for t in part.column(at).to_pylist()]
+                yield part.set_column(at, part.schema.field(at), pa.array(found, part.schema.field(at).type))
+        pa.default_memory_pool().release_unused()
+
+    return df.mapInArrow(run, df.schema)
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
