@@ -34,6 +34,9 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 #: besides its letters.
 CACHE_BYTES = 48 << 20
 WORD_BYTES = 300
+#: Characters of texts whose new words are encoded together. Every merge costs
+#: about the same for one word as for thousands, so few large steps are cheap.
+STEP_CHARS = 4 << 20
 WHITE_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 SEPARATORS_ONLY_PYTHON_SPLITS = re.compile("[\x1c-\x1f]")
 # Letters and signs below this range have had fixed properties and no
@@ -115,8 +118,9 @@ class PairIndex:
             at, ranks = at[known], ranks[known]
             if not len(at):
                 return
-            order = np.argsort(ranks, kind="stable")
-            at, ranks = at[order], ranks[order]
+            if len(at) > 1:
+                order = np.argsort(ranks, kind="stable")
+                at, ranks = at[order], ranks[order]
             cuts = [0, *(np.flatnonzero(ranks[1:] != ranks[:-1]) + 1).tolist(), len(at)]
             for k, rank in enumerate(ranks[cuts[:-1]].tolist()):
                 if rank not in positions:
@@ -128,7 +132,10 @@ class PairIndex:
         while active:
             rank = heapq.heappop(active)
             found = positions.pop(rank)
-            at = np.unique(found[0] if len(found) == 1 else np.concatenate(found))
+            at = found[0] if len(found) == 1 else np.concatenate(found)
+            if len(at) > 1:
+                at = np.sort(at)
+                at = at[np.concatenate(([True], at[1:] != at[:-1]))]
             a, b = self.left[rank], self.right[rank]
             at = at[(symbols[at] == a) & (after[at] >= 0) & (symbols[after[at]] == b)]
             if not len(at):
@@ -255,7 +262,7 @@ class Encoder:
 
     def encode(self, batch: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text."""
-        for part in slices(batch):
+        for part in slices(batch, STEP_CHARS):
             if self.bytes > CACHE_BYTES:
                 self.trim()
             number = self.numbers.__getitem__
