@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quayside.operators import quality as q
 from quayside.plans.refresh import RefreshFailed, RefreshLayout, refresh_employees
 from quayside.sources import catalog
-from quayside.sources.csv_tree import list_files, read_csv_tree, relative_path
+from quayside.sources.csv_tree import batch_headers, list_files, read_csv_batch, read_csv_tree, relative_path
 from quayside.streaming.employee import FlagStream, QualityCountStream
 
 ZONE = "landing/emp/"
@@ -116,6 +116,33 @@ def test_a_batch_of_files_takes_one_job_before_its_rows_are_read(spark, scratch)
     assert len(jobs) == 1 and rows.count() == 5
 
 
+def test_a_batch_of_files_is_read_once(spark, scratch):
+    _write(scratch, FILES)
+    stream = FlagStream(spark, scratch, ZONE, _listing(spark), f"{scratch}/ck", f"{scratch}/processed")
+    batch = list_files(spark, f"{scratch}/{ZONE}")
+    spark.sparkContext.setJobGroup("whole batch", "")
+    try:
+        stream._batch(batch, 0)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("whole batch")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) == 4, "one each for the headers, the files, their listing and the rows"
+    assert stream.output().count() == 5
+
+
+def test_columns_are_bound_where_headers_order_or_lack_them(spark, scratch):
+    # Made-up deliveries whose columns drift.
+    texts = {"a.csv": "emp_id,emp_name\n1,Ann\n", "b.csv": "emp_name,x,emp_id\nBo,y,2\n", "c.csv": "emp_name\nCy\n"}
+    for name, text in texts.items():
+        with open(os.path.join(scratch, name), "w") as fh:
+            fh.write(text)
+    files = list_files(spark, scratch)
+    columns = ("emp_id", "emp_name", "salary")
+    want = [("1", "Ann", None), ("2", "Bo", None), (None, "Cy", None)]
+    for rows in (read_csv_tree(spark, scratch, columns), read_csv_batch(spark, batch_headers(files), columns)):
+        assert sorted((tuple(r) for r in rows.select(*columns).collect()), key=lambda r: r[1]) == want
+
+
 def test_refresh_stops_at_first_failed_stage(spark, scratch):
     layout = RefreshLayout(scratch, "landing/missing/", f"{scratch}/p", f"{scratch}/c", f"{scratch}/s")
     with pytest.raises(RefreshFailed) as err:
