@@ -143,6 +143,16 @@ def test_columns_are_bound_where_headers_order_or_lack_them(spark, scratch):
         assert sorted((tuple(r) for r in rows.select(*columns).collect()), key=lambda r: r[1]) == want
 
 
+def test_a_stream_looks_up_files_in_few_tasks(spark, scratch):
+    _write(scratch, FILES)
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before, seen = spark.conf.get(key), []
+    stream = FlagStream(spark, scratch, ZONE, _listing(spark), f"{scratch}/ck", f"{scratch}/processed")
+    stream.run_available(lambda batch, _: seen.extend([batch.sparkSession.conf.get(key), spark.conf.get(key)]))
+    assert seen and all(int(n) <= 4 * spark.sparkContext.defaultParallelism for n in seen)
+    assert spark.conf.get(key) == before
+
+
 def test_refresh_stops_at_first_failed_stage(spark, scratch):
     layout = RefreshLayout(scratch, "landing/missing/", f"{scratch}/p", f"{scratch}/c", f"{scratch}/s")
     with pytest.raises(RefreshFailed) as err:
