@@ -54,6 +54,8 @@ def _prepared(records: DataFrame) -> DataFrame:
         F.col("date_of_birth").alias("born"),
         text("email").alias("email"),
         F.substring(text("employee_name"), 1, START).alias("start"),
+        # Written once here and not for every pair.
+        F.col("date_of_birth").cast("string").alias("born_text"),
     )
 
 
@@ -118,12 +120,12 @@ def pattern() -> Column:
         )
 
     def few_edits(fact: str, edits: int) -> Column:
-        return F.levenshtein(F.col(f"l.{fact}").cast("string"), F.col(f"r.{fact}").cast("string"), edits) >= 0
+        return F.levenshtein(F.col(f"l.{fact}"), F.col(f"r.{fact}"), edits) >= 0
 
     next_day = F.abs(F.datediff("l.born", "r.born")) == 1
     levels = (
         level("name", few_edits("name", EDITS)),
-        level("born", next_day | few_edits("born", 1)),
+        level("born", next_day | few_edits("born_text", 1)),
         level("email", few_edits("email", EDITS)),
     )
     return levels[0] * 16 + levels[1] * 4 + levels[2]

@@ -50,5 +50,13 @@ def test_candidates_equal_all_pairs_however_blocks_are_cut(spark):
         assert sorted((r.left_id, r.right_id) for r in links.candidate_pairs(people, size).collect()) == want
 
 
+def test_pairs_compare_birth_dates_written_once_for_each_record(spark):
+    people = links._prepared(spark.createDataFrame([("a", "Ann", dt.date(1980, 5, 5), "ann@example.org"),
+                                                    ("b", "Ann", dt.date(1980, 8, 5), "ann@example.org")], SCHEMA))
+    pairs = links.candidate_pairs(people)
+    assert "born as string" not in pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert [r.pattern for r in pairs.collect()] == [links.EQUAL * 16 + links.CLOSE * 4 + links.EQUAL]
+
+
 def test_no_records(spark):
     assert links.probable_links(spark.createDataFrame([], SCHEMA)).collect() == []
